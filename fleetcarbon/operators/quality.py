@@ -25,7 +25,7 @@ ACCEPTED_TAXI_TYPES = (
 )
 
 
-def _null_counts(df: DataFrame, model: str, columns: tuple[str, ...]) -> DataFrame:
+def null_counts(df: DataFrame, model: str, columns: tuple[str, ...]) -> DataFrame:
     aggs = [F.count(F.when(F.col(c).isNull(), F.lit(1))).alias(f"_n{i}") for i, c in enumerate(columns)]
     structs = [F.struct(F.lit(model).alias("model"), F.lit(c).alias("column_name"),
                         F.col(f"_n{i}").cast("bigint").alias("null_count")) for i, c in enumerate(columns)]
@@ -38,9 +38,9 @@ def _staged_of(staged: DataFrame, label: str) -> DataFrame:
 
 def check_not_null(staged_by_model: dict[str, DataFrame], fact: DataFrame, lookup: DataFrame) -> DataFrame:
     """24 declarations: 5 per staged fleet, 12 on the fact, 2 on the lookup."""
-    parts = [_null_counts(df, model, STAGED_NOT_NULL) for model, df in staged_by_model.items()]
-    parts.append(_null_counts(fact, "fct_trips_enriched", FACT_NOT_NULL))
-    parts.append(_null_counts(lookup, "vehicle_emissions", LOOKUP_NOT_NULL))
+    parts = [null_counts(df, model, STAGED_NOT_NULL) for model, df in staged_by_model.items()]
+    parts.append(null_counts(fact, "fct_trips_enriched", FACT_NOT_NULL))
+    parts.append(null_counts(lookup, "vehicle_emissions", LOOKUP_NOT_NULL))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -327,3 +327,22 @@ latest AS (
     FROM files) WHERE r = 1
 )
 SELECT {RAW_COLS}, data_month AS source_month FROM conformed WHERE source_file IN (SELECT file_name FROM latest)"""
+
+# A finished load, then every file from 2020-01 on applied again per fleet.
+RESUME_LOAD_SQL = LOADED_ROWS_CTE + f""",
+reloaded_files AS (SELECT * FROM files WHERE data_month >= DATE '2020-01-01'),
+state AS (
+  SELECT {RAW_COLS}, CAST(0 AS BIGINT) AS load_seq FROM loaded
+  UNION ALL
+  SELECT {RAW_COLS}, load_seq FROM conformed WHERE data_month >= DATE '2020-01-01'
+),
+last_reload AS (SELECT fleet, data_month, max(load_seq) AS last_seq FROM reloaded_files GROUP BY fleet, data_month)
+SELECT s.* EXCLUDE (load_seq) FROM state s LEFT JOIN last_reload l
+  ON l.fleet = s.fleet AND l.data_month = CAST(date_trunc('month', s.pickup_datetime) AS DATE)
+WHERE l.last_seq IS NULL OR l.last_seq <= s.load_seq"""
+
+MONTHLY_COUNTS_AND_TOTALS_SQL = FACT_CTE + """
+SELECT taxi_type, date_trunc('month', pickup_ts) AS month, count(*) AS n_trips, sum(trip_co2_kgs) AS total_co2_kg
+FROM fact
+WHERE pickup_ts >= TIMESTAMP '2015-01-01 00:00:00' AND pickup_ts < TIMESTAMP '2025-01-01 00:00:00'
+GROUP BY 1, 2"""
