@@ -82,8 +82,10 @@ em AS (
   WHERE taxi_type IS NOT NULL AND co2_value IS NOT NULL GROUP BY taxi_type
 )"""
 
-FACT_CTE = LOADED_ROWS_CTE + f""",
-clean AS (SELECT {RAW_COLS} FROM loaded WHERE {_KEEP_ALL}),
+def _fact_cte(source: str) -> str:
+    """Clean, stage, window, factor match and enrich the rows of ``source``."""
+    return LOADED_ROWS_CTE + f""",
+clean AS (SELECT {RAW_COLS} FROM {source} WHERE {_KEEP_ALL}),
 staged AS (
   SELECT upper(fleet) AS taxi_type, pickup_datetime AS pickup_ts, dropoff_datetime AS dropoff_ts,
          passenger_count, trip_distance FROM clean
@@ -115,6 +117,9 @@ core AS (
   WHERE pickup_ts >= TIMESTAMP '2015-01-01 00:00:00' AND pickup_ts < TIMESTAMP '2025-01-01 00:00:00'
 )"""
 
+
+FACT_CTE = _fact_cte("loaded")
+
 LOADED_ROWS_SQL = LOADED_ROWS_CTE + f"\nSELECT {RAW_COLS} FROM loaded"
 CONFORMED_ROWS_SQL = LOADED_ROWS_CTE + f"\nSELECT {RAW_COLS} FROM conformed"
 CLEAN_TRIPS_SQL = LOADED_ROWS_CTE + f"\nSELECT {RAW_COLS} FROM loaded WHERE {_KEEP_ALL}"
@@ -346,3 +351,11 @@ SELECT taxi_type, date_trunc('month', pickup_ts) AS month, count(*) AS n_trips,
 FROM fact
 WHERE pickup_ts >= TIMESTAMP '2015-01-01 00:00:00' AND pickup_ts < TIMESTAMP '2025-01-01 00:00:00'
 GROUP BY 1, 2"""
+
+# Streaming versions work on every delivered row (no month replacement).
+STREAMING_RAW_INGEST_SQL = CONFORMED_ROWS_SQL
+STREAMING_CLEAN_APPEND_SQL = _fact_cte("conformed") + "\nSELECT * FROM fact"
+STREAMING_MONTHLY_TOTALS_SQL = _fact_cte("conformed") + """
+SELECT taxi_type, date_trunc('month', pickup_ts) AS month, count(*) AS n_trips, sum(trip_co2_kgs) AS total_co2_kg
+FROM fact GROUP BY 1, 2"""
+STREAMING_REJECTION_FUNNEL_SQL = REJECTION_FUNNEL_SQL.replace("FROM loaded", "FROM conformed")
