@@ -17,11 +17,18 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 100_000
 
 
-def bounded_broadcast(side: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(side)`` if it holds at most ``max_rows`` rows, else ``side``.
+def fits_broadcast(side: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
+    """Does ``side`` hold at most ``max_rows`` rows?  Counting stops after
+    ``max_rows + 1`` rows, so the check is cheap even when it does not."""
+    return side.limit(max_rows + 1).count() <= max_rows
+
+
+def broadcast_if(side: DataFrame, small: bool) -> DataFrame:
+    """``broadcast(side)`` when a size check passed for it (or for a table it
+    was filtered or aggregated from, which bounds it), else ``side``."""
+    return F.broadcast(side) if small else side
 
-    Counting stops after ``max_rows + 1`` rows, so the check is cheap even
-    when the side turns out large.
-    """
-    n = side.limit(max_rows + 1).count()
-    return F.broadcast(side) if n <= max_rows else side
+
+def bounded_broadcast(side: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``broadcast(side)`` if it holds at most ``max_rows`` rows, else ``side``."""
+    return broadcast_if(side, fits_broadcast(side, max_rows))

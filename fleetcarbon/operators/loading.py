@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetcarbon.operators.joins import bounded_broadcast
+from fleetcarbon.operators.joins import bounded_broadcast, broadcast_if, fits_broadcast
 from fleetcarbon.schema import FLEETS, PICKUP, RAW_COLUMNS
 from fleetcarbon.sources import landing, tables
 
@@ -33,29 +33,32 @@ def month_last_delivery(catalog: DataFrame) -> DataFrame:
     return catalog.groupBy("fleet", "data_month").agg(F.max("load_seq").alias("last_seq"))
 
 
-def survivors(rows: DataFrame, replacing_files: DataFrame) -> DataFrame:
+def survivors(rows: DataFrame, replacing_files: DataFrame, small: bool | None = None) -> DataFrame:
     """Rows not erased by a later replacement.
 
     ``rows`` carries ``fleet``, ``pickup_datetime`` and ``load_seq``;
     ``replacing_files`` are the catalog rows (``fleet``, ``data_month``,
     ``load_seq``) whose month replacement applies to them.  A row is erased
     when a replacing file of its fleet with a larger ``load_seq`` is for its
-    pickup month.
+    pickup month.  The per-month lookup is an aggregate of the file list,
+    so a size check of the file list (``small``) bounds it.
     """
+    small = fits_broadcast(replacing_files) if small is None else small
     last = month_last_delivery(replacing_files).select(
         F.col("fleet").alias("_r_fleet"), F.col("data_month").alias("_r_month"), "last_seq")
     cond = (F.col("fleet") == F.col("_r_fleet")) & (pickup_month() == F.col("_r_month"))
-    joined = rows.join(bounded_broadcast(last), cond, "left")
+    joined = rows.join(broadcast_if(last, small), cond, "left")
     keep = F.col("last_seq").isNull() | (F.col("last_seq") <= F.col("load_seq"))
     return joined.where(keep).drop("_r_fleet", "_r_month", "last_seq")
 
 
-def survival_flag(rows: DataFrame, replacing_files: DataFrame) -> DataFrame:
+def survival_flag(rows: DataFrame, replacing_files: DataFrame, small: bool | None = None) -> DataFrame:
     """``rows`` plus ``kept``: whether the row survives the replay."""
+    small = fits_broadcast(replacing_files) if small is None else small
     last = month_last_delivery(replacing_files).select(
         F.col("fleet").alias("_r_fleet"), F.col("data_month").alias("_r_month"), "last_seq")
     cond = (F.col("fleet") == F.col("_r_fleet")) & (pickup_month() == F.col("_r_month"))
-    joined = rows.join(bounded_broadcast(last), cond, "left")
+    joined = rows.join(broadcast_if(last, small), cond, "left")
     kept = F.col("last_seq").isNull() | (F.col("last_seq") <= F.col("load_seq"))
     return joined.withColumn("kept", kept).drop("_r_fleet", "_r_month", "last_seq")
 
@@ -69,16 +72,21 @@ def catalog_of(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def conformed_rows(spark: SparkSession, base_dir: str, catalog: DataFrame | None = None,
-                   keep: tuple[str, ...] = ("load_seq", "data_month")) -> DataFrame:
+                   keep: tuple[str, ...] = ("load_seq", "data_month"), small: bool | None = None) -> DataFrame:
     """Conformed rows of every readable delivered file, no replacement."""
     catalog = catalog if catalog is not None else catalog_of(spark, base_dir)
-    return landing.conform_all(trips_by_fleet(spark, base_dir), catalog, keep)
+    return landing.conform_all(trips_by_fleet(spark, base_dir), catalog, keep, small)
 
 
 def loaded_rows(spark: SparkSession, base_dir: str, keep_seq: bool = False) -> DataFrame:
-    """The raw tables after replaying every readable delivery (the loaded rows)."""
+    """The raw tables after replaying every readable delivery (the loaded rows).
+
+    The delivery list is size-checked once; every lookup derived from it
+    (per-fleet file flags, last delivery per month) is then broadcast.
+    """
     catalog = catalog_of(spark, base_dir)
-    rows = survivors(conformed_rows(spark, base_dir, catalog), catalog)
+    small = fits_broadcast(catalog)
+    rows = survivors(conformed_rows(spark, base_dir, catalog, small=small), catalog, small)
     return rows.select(*RAW_COLUMNS, *(["load_seq"] if keep_seq else []))
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetcarbon.functions.columns import round_to_int
-from fleetcarbon.operators.joins import bounded_broadcast
+from fleetcarbon.operators.joins import bounded_broadcast, broadcast_if, fits_broadcast
 from fleetcarbon.schema import (DROPOFF, FLEETS, KEPT_COLUMNS, PICKUP, RAW_COLUMNS, Fleet,
                                 target_names)
 
@@ -54,18 +54,20 @@ def delivery_catalog(listing: DataFrame, readable_only: bool = True) -> DataFram
 
 
 def conform_fleet(trips: DataFrame, fleet: Fleet, catalog: DataFrame,
-                  keep: tuple[str, ...] = ("load_seq", "data_month")) -> DataFrame:
+                  keep: tuple[str, ...] = ("load_seq", "data_month"), small: bool | None = None) -> DataFrame:
     """Conformed rows of one fleet's readable files.
 
     ``trips`` is the fleet's trip data with a ``source_file`` column;
     ``catalog`` comes from :func:`delivery_catalog`.  Rows of files that are
     not in the catalog (unreadable or unlisted) are dropped by the inner
-    match.  Catalog columns named in ``keep`` ride along.
+    match.  Catalog columns named in ``keep`` ride along.  ``small`` is the
+    result of a size check of the catalog, made here when not given.
     """
+    small = fits_broadcast(catalog) if small is None else small
     files = catalog.where(F.col("fleet") == fleet.name).select(
         F.col("file_name").alias("_file"), *keep, *[_has_column_flag(n) for n, _ in KEPT_COLUMNS])
     present = set(trips.columns)
-    joined = trips.join(bounded_broadcast(files), trips["source_file"] == files["_file"], "inner")
+    joined = trips.join(broadcast_if(files, small), trips["source_file"] == files["_file"], "inner")
 
     def kept(name: str, dtype: T.DataType) -> Column:
         if name not in present:
@@ -86,9 +88,10 @@ def conform_fleet(trips: DataFrame, fleet: Fleet, catalog: DataFrame,
 
 
 def conform_all(trips_by_fleet: dict[str, DataFrame], catalog: DataFrame,
-                keep: tuple[str, ...] = ("load_seq", "data_month")) -> DataFrame:
+                keep: tuple[str, ...] = ("load_seq", "data_month"), small: bool | None = None) -> DataFrame:
     """Conformed rows of every fleet, as one bag (fleet order: yellow, green)."""
-    parts = [conform_fleet(trips_by_fleet[f.name], f, catalog, keep) for f in FLEETS
+    small = fits_broadcast(catalog) if small is None else small
+    parts = [conform_fleet(trips_by_fleet[f.name], f, catalog, keep, small) for f in FLEETS
              if f.name in trips_by_fleet]
     out = parts[0]
     for p in parts[1:]:
