@@ -359,3 +359,149 @@ STREAMING_MONTHLY_TOTALS_SQL = _fact_cte("conformed") + """
 SELECT taxi_type, date_trunc('month', pickup_ts) AS month, count(*) AS n_trips, sum(trip_co2_kgs) AS total_co2_kg
 FROM fact GROUP BY 1, 2"""
 STREAMING_REJECTION_FUNNEL_SQL = REJECTION_FUNNEL_SQL.replace("FROM loaded", "FROM conformed")
+
+# One statement per cleaning rule and per row function, named for what it keeps or computes.
+DROP_BAD_YEARS_SQL = SINGLE_RULE_SQL["drop_bad_years"]
+DROP_NO_PASSENGERS_SQL = SINGLE_RULE_SQL["drop_no_passengers"]
+DROP_NONPOSITIVE_DISTANCE_SQL = SINGLE_RULE_SQL["drop_nonpositive_distance"]
+DROP_EXCESS_DISTANCE_SQL = SINGLE_RULE_SQL["drop_excess_distance"]
+DROP_NEGATIVE_DURATION_SQL = SINGLE_RULE_SQL["drop_negative_duration"]
+DROP_OVER_ONE_DAY_SQL = SINGLE_RULE_SQL["drop_over_one_day"]
+YEAR_BETWEEN_SQL = ROW_FUNCTION_SQL["year_between"]
+TRUNCATE_TIME_SQL = ROW_FUNCTION_SQL["truncate_time"]
+NULL_DEFAULT_SQL = ROW_FUNCTION_SQL["null_default"]
+TRIP_SECONDS_SQL = ROW_FUNCTION_SQL["trip_seconds"]
+TRIP_DURATION_SQL = ROW_FUNCTION_SQL["trip_duration"]
+AVG_MPH_SQL = ROW_FUNCTION_SQL["avg_mph"]
+HOUR_OF_DAY_SQL = ROW_FUNCTION_SQL["hour_of_day"]
+DAY_OF_WEEK_SQL = ROW_FUNCTION_SQL["day_of_week"]
+WEEK_OF_YEAR_SQL = ROW_FUNCTION_SQL["week_of_year"]
+MONTH_OF_YEAR_SQL = ROW_FUNCTION_SQL["month_of_year"]
+
+TYPED_CASTS_SQL = """
+SELECT 'yellow' AS fleet, CAST(source_file AS VARCHAR) AS source_file, CAST(VendorID AS INTEGER) AS VendorID,
+       CAST(passenger_count AS INTEGER) AS passenger_count, CAST(RatecodeID AS INTEGER) AS RatecodeID,
+       CAST(PULocationID AS INTEGER) AS PULocationID, CAST(DOLocationID AS INTEGER) AS DOLocationID,
+       CAST(payment_type AS INTEGER) AS payment_type, CAST(airport_fee AS DOUBLE) AS airport_fee
+FROM yellow_trips
+UNION ALL
+SELECT 'green', CAST(source_file AS VARCHAR), CAST(VendorID AS INTEGER), CAST(passenger_count AS INTEGER),
+       CAST(RatecodeID AS INTEGER), CAST(PULocationID AS INTEGER), CAST(DOLocationID AS INTEGER),
+       CAST(payment_type AS INTEGER), CAST(NULL AS DOUBLE)
+FROM green_trips"""
+
+TOLERANT_LOAD_SQL = """
+WITH months AS (
+  SELECT f.fleet, CAST(m AS DATE) AS month
+  FROM (VALUES ('yellow'), ('green')) f(fleet),
+       generate_series(DATE '2015-01-01', DATE '2024-12-01', INTERVAL 1 MONTH) g(m)
+),
+per_month AS (
+  SELECT fleet, data_month, count(*) AS n_files, count(*) FILTER (WHERE readable) AS n_readable
+  FROM trip_files GROUP BY fleet, data_month
+),
+rows AS (
+  SELECT source_file, count(*) AS n FROM (
+    SELECT CAST(source_file AS VARCHAR) AS source_file FROM yellow_trips
+    UNION ALL SELECT CAST(source_file AS VARCHAR) FROM green_trips) GROUP BY source_file
+),
+file_rows AS (
+  SELECT f.fleet, f.data_month, sum(coalesce(r.n, 0)) AS n
+  FROM trip_files f LEFT JOIN rows r ON r.source_file = f.file_name WHERE f.readable GROUP BY 1, 2
+)
+SELECT m.fleet, m.month,
+       CASE WHEN p.n_readable > 0 THEN 'loaded' WHEN p.n_files > 0 THEN 'unreadable' ELSE 'missing' END AS status,
+       coalesce(p.n_files, 0) AS n_files, CAST(coalesce(r.n, 0) AS BIGINT) AS n_rows
+FROM months m
+LEFT JOIN per_month p ON p.fleet = m.fleet AND p.data_month = m.month
+LEFT JOIN file_rows r ON r.fleet = m.fleet AND r.data_month = m.month"""
+
+LOAD_HISTORY_SQL = LOADED_ROWS_CTE + """,
+removal AS (
+  SELECT c.fleet, (SELECT min(g.load_seq) FROM files g
+                   WHERE g.fleet = c.fleet AND g.load_seq > c.load_seq
+                     AND g.data_month = CAST(date_trunc('month', c.pickup_datetime) AS DATE)) AS removed_by
+  FROM conformed c
+),
+removed AS (SELECT fleet, removed_by, count(*) AS n FROM removal WHERE removed_by IS NOT NULL GROUP BY 1, 2),
+added AS (SELECT fleet, load_seq, count(*) AS n FROM conformed GROUP BY 1, 2),
+steps AS (
+  SELECT f.fleet, f.file_name, f.load_seq AS seq, coalesce(r.n, 0) AS n_removed, coalesce(a.n, 0) AS n_added
+  FROM files f
+  LEFT JOIN removed r ON r.fleet = f.fleet AND r.removed_by = f.load_seq
+  LEFT JOIN added a ON a.fleet = f.fleet AND a.load_seq = f.load_seq
+)
+SELECT fleet, file_name, seq, n_removed, n_added,
+       CAST(sum(n_added - n_removed) OVER (PARTITION BY fleet ORDER BY seq) AS BIGINT) AS n_after
+FROM steps"""
+
+_TARGETS = "\nUNION ALL ".join(
+    f"SELECT '{f.name}' AS fleet, '{name}' AS column_name, {i} AS position"
+    for f in FLEETS for i, name in enumerate([f.pickup_col, f.dropoff_col] + [n for n, _ in KEPT_COLUMNS]))
+
+SCHEMA_DRIFT_REPORT_SQL = f"""
+WITH targets AS ({_TARGETS}),
+files AS (SELECT file_name, fleet, data_month, column_names FROM trip_files),
+names AS (SELECT file_name, fleet, unnest(column_names) AS name FROM files)
+SELECT f.file_name, f.fleet, f.data_month,
+  coalesce((SELECT list_sort(list(t.column_name)) FROM targets t WHERE t.fleet = f.fleet
+            AND NOT EXISTS (SELECT 1 FROM names n WHERE n.file_name = f.file_name AND lower(n.name) = lower(t.column_name))), []) AS missing_columns,
+  coalesce((SELECT list_sort(list(n.name)) FROM names n WHERE n.file_name = f.file_name
+            AND NOT EXISTS (SELECT 1 FROM targets t WHERE t.fleet = f.fleet AND lower(t.column_name) = lower(n.name))), []) AS extra_columns,
+  coalesce((SELECT list_sort(list(n.name)) FROM names n WHERE n.file_name = f.file_name
+            AND NOT EXISTS (SELECT 1 FROM targets t WHERE t.fleet = f.fleet AND t.column_name = n.name)
+            AND EXISTS (SELECT 1 FROM targets t WHERE t.fleet = f.fleet AND lower(t.column_name) = lower(n.name))), []) AS case_mismatch
+FROM files f"""
+
+EVOLVE_SCHEMA_SQL = f"""
+WITH targets AS ({_TARGETS}),
+files AS (SELECT fleet, data_month, list_transform(column_names, lambda x: lower(x)) AS lnames FROM trip_files WHERE readable)
+SELECT t.fleet, t.column_name,
+       min(f.data_month) FILTER (WHERE list_contains(f.lnames, lower(t.column_name))) AS first_month,
+       count(f.fleet) FILTER (WHERE NOT list_contains(f.lnames, lower(t.column_name))) AS n_files_missing
+FROM targets t LEFT JOIN files f ON f.fleet = t.fleet
+GROUP BY t.fleet, t.column_name"""
+
+_STAGED_NOT_NULL = ("pickup_ts", "dropoff_ts", "trip_distance", "passenger_count", "taxi_type")
+_FACT_NOT_NULL = ("taxi_type", "pickup_ts", "dropoff_ts", "passenger_count", "trip_distance",
+                  "trip_duration_minutes", "avg_mph", "trip_co2_kgs", "hour_of_day", "day_of_week",
+                  "week_of_year", "month_of_year")
+_NOT_NULL_ROWS = "\nUNION ALL ".join(
+    [f"SELECT '{m}' AS model, '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS null_count "
+     f"FROM staged WHERE taxi_type = '{label}'" for m, label in (("stg_yellow", "YELLOW"), ("stg_green", "GREEN"))
+     for c in _STAGED_NOT_NULL]
+    + [f"SELECT 'fct_trips_enriched', '{c}', count(*) FILTER (WHERE {c} IS NULL) FROM fact" for c in _FACT_NOT_NULL]
+    + [f"SELECT 'vehicle_emissions', '{c}', count(*) FILTER (WHERE {c} IS NULL) FROM em"
+       for c in ("taxi_type", "co2_grams_per_mile")])
+
+CHECK_NOT_NULL_SQL = FACT_CTE + f""",
+tests AS ({_NOT_NULL_ROWS})
+SELECT model, column_name, null_count, null_count = 0 AS passed FROM tests"""
+
+CHECK_ACCEPTED_VALUES_SQL = FACT_CTE + """,
+labelled AS (SELECT upper(fleet) AS stage_of, upper(fleet) AS taxi_type FROM clean)
+SELECT 'stg_yellow' AS model, 'taxi_type' AS column_name, taxi_type AS value, count(*) AS n_rows
+FROM labelled WHERE stage_of = 'YELLOW' AND taxi_type NOT IN ('YELLOW') GROUP BY taxi_type
+UNION ALL
+SELECT 'stg_green', 'taxi_type', taxi_type, count(*) FROM labelled
+WHERE stage_of = 'GREEN' AND taxi_type NOT IN ('GREEN') GROUP BY taxi_type
+UNION ALL
+SELECT 'fct_trips_enriched', 'taxi_type', taxi_type, count(*) FROM fact
+WHERE taxi_type IS NOT NULL AND taxi_type NOT IN ('YELLOW', 'GREEN') GROUP BY taxi_type"""
+
+DATA_QUALITY_REPORT_SQL = FACT_CTE + f""",
+verified AS (
+""" + "\n  UNION ALL\n".join(
+    f"  SELECT fleet || '_clean' AS model, '{n}' AS check_name, CAST(NULL AS VARCHAR) AS column_name, "
+    f"count(*) FILTER (WHERE coalesce({p}, false)) AS failures FROM clean GROUP BY fleet"
+    for n, p in RULE_SQL) + f"""
+),
+not_null AS ({_NOT_NULL_ROWS}),
+accepted AS (
+  SELECT 'stg_yellow' AS model, count(*) FILTER (WHERE taxi_type NOT IN ('YELLOW')) AS failures FROM staged WHERE upper(taxi_type) = 'YELLOW'
+  UNION ALL SELECT 'stg_green', count(*) FILTER (WHERE taxi_type NOT IN ('GREEN')) FROM staged WHERE upper(taxi_type) = 'GREEN'
+  UNION ALL SELECT 'fct_trips_enriched', count(*) FILTER (WHERE taxi_type IS NOT NULL AND taxi_type NOT IN ('YELLOW', 'GREEN')) FROM fact
+)
+SELECT model, check_name AS check, column_name, failures, failures = 0 AS passed FROM verified
+UNION ALL SELECT model, 'not_null', column_name, null_count, null_count = 0 FROM not_null
+UNION ALL SELECT model, 'accepted_values', 'taxi_type', failures, failures = 0 FROM accepted"""

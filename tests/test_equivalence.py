@@ -52,6 +52,12 @@ CASES = {
     "reload_erasures": (Q.reload_erasures, S.RELOAD_ERASURES_SQL),
     "schema_groups": (Q.schema_groups, S.SCHEMA_GROUPS_SQL),
     "month_range_scan": (Q.month_range_scan, S.MONTH_RANGE_SCAN_SQL),
+    "typed_casts": (Q.typed_casts, S.TYPED_CASTS_SQL),
+    "tolerant_load": (Q.tolerant_load, S.TOLERANT_LOAD_SQL),
+    "load_history": (Q.load_history, S.LOAD_HISTORY_SQL),
+    "schema_drift_report": (Q.schema_drift_report, S.SCHEMA_DRIFT_REPORT_SQL),
+    "check_not_null": (Q.check_not_null, S.CHECK_NOT_NULL_SQL),
+    "check_accepted_values": (Q.check_accepted_values, S.CHECK_ACCEPTED_VALUES_SQL),
 }
 for _name, _sql in S.SINGLE_RULE_SQL.items():
     CASES[_name] = (getattr(Q, _name), _sql)

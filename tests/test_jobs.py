@@ -29,6 +29,8 @@ JOB_CASES = {
     "streaming_clean_append": (P.clean_append, S.STREAMING_CLEAN_APPEND_SQL),
     "streaming_monthly_totals": (P.monthly_totals, S.STREAMING_MONTHLY_TOTALS_SQL),
     "streaming_rejection_funnel": (P.rejection_funnel, S.STREAMING_REJECTION_FUNNEL_SQL),
+    "evolve_schema": (J.evolve_schema, S.EVOLVE_SCHEMA_SQL),
+    "data_quality_report": (J.data_quality_report, S.DATA_QUALITY_REPORT_SQL),
 }
 
 
