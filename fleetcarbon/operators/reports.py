@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from fleetcarbon.functions.columns import month_start, weekday_label
 from fleetcarbon.operators.facts import time_window
+from fleetcarbon.operators.joins import bounded_broadcast
 
 # Calendar units of the heavy/light reports: unit name, fact column.
 BUCKET_UNITS = (
@@ -148,15 +149,41 @@ def day_sample(fact: DataFrame, day: str = "2015-01-01", n: int = 1000) -> DataF
     return rows.orderBy(*fact.columns).limit(n)
 
 
+QUANTILES = (("p50", 0.5), ("p90", 0.9), ("p99", 0.99))
+# Groups up to this many trips get exact nearest-rank quantiles from their
+# sorted values; larger groups use the sketch, whose rank error (1/accuracy
+# of the group, plus at most one rank) is then far below 1%.
+EXACT_QUANTILE_LIMIT = 10_000
+
+
 def co2_quantiles(core: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Approximate median, 90th and 99th percentile of trip CO2 per fleet and
-    month.  The sketch's rank error is at most 1/accuracy of the group."""
-    rows = core.where(F.col("trip_co2_kgs").isNotNull())
-    q = F.percentile_approx("trip_co2_kgs", [0.5, 0.9, 0.99], accuracy)
-    return (rows.groupBy("taxi_type", month_start("pickup_ts").alias("month"))
-            .agg(F.count(F.lit(1)).alias("n_trips"), q.alias("_q"))
-            .select("taxi_type", "month", "n_trips",
-                    F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99")))
+    """Median, 90th and 99th percentile of trip CO2 per fleet and month.
+
+    Large groups use ``percentile_approx`` (a mergeable sketch, built per
+    task before the shuffle).  The sketch answers with rank ceil(q * n),
+    which in a group of fewer than 100 trips can be more than 1% of the
+    ranks away from q; groups of at most ``EXACT_QUANTILE_LIMIT`` trips
+    therefore take the value at the nearest rank round(q * n) from their
+    sorted values.  A first pass counts the groups (one row per fleet and
+    month, broadcast back); only rows of small groups are gathered.
+    """
+    keys = ("taxi_type", "month")
+    rows = core.where(F.col("trip_co2_kgs").isNotNull()).select(
+        "taxi_type", month_start("pickup_ts").alias("month"), "trip_co2_kgs")
+    sizes = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    small = sizes.where(F.col("_n") <= EXACT_QUANTILE_LIMIT).select(*keys, F.lit(True).alias("_small"))
+    flagged = rows.join(bounded_broadcast(small), list(keys), "left")
+    agg = flagged.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n_trips"),
+        F.percentile_approx("trip_co2_kgs", [q for _, q in QUANTILES], accuracy).alias("_approx"),
+        F.array_sort(F.collect_list(F.when(F.col("_small"), F.col("trip_co2_kgs")))).alias("_values"))
+    n = F.col("n_trips")
+    outs = []
+    for i, (name, q) in enumerate(QUANTILES):
+        rank = F.least(F.greatest(F.round(F.lit(q) * n).cast("int"), F.lit(1)), n.cast("int"))
+        exact = F.element_at(F.col("_values"), rank)
+        outs.append(F.when(F.size("_values") > 0, exact).otherwise(F.col("_approx")[i]).alias(name))
+    return agg.select("taxi_type", "month", "n_trips", *outs)
 
 
 def fleet_monthly_kpis(fact: DataFrame) -> DataFrame:

@@ -38,5 +38,5 @@ def test_quantiles_are_values_of_the_right_rank(spark, small_dir):
                 assert any(within(k) for k in ranks), (r, q)
             else:
                 # No rank of a group this small lies within 1% of q; the
-                # nearest-rank value (rank ceil(q * n)) is then expected.
-                assert math.ceil(q * n) in ranks, (r, q)
+                # nearest-rank value (rank q * n rounded half up) is expected.
+                assert min(max(math.floor(q * n + 0.5), 1), n) in ranks, (r, q)
