@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetcarbon.functions.columns import month_start, weekday_label
+from fleetcarbon.functions.columns import month_start, trip_co2_kgs, weekday_label
 from fleetcarbon.operators.facts import time_window
 from fleetcarbon.operators.joins import bounded_broadcast
+from fleetcarbon.schema import PICKUP
 
 # Calendar units of the heavy/light reports: unit name, fact column.
 BUCKET_UNITS = (
@@ -232,3 +233,21 @@ def monthly_counts_and_totals(fact: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_trips"), F.sum("trip_co2_kgs").alias("total_co2_kg"))
 
 
+
+
+def zone_emissions(clean: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Trips and CO2 per fleet, pickup zone and pickup month.
+
+    Built from clean rows (the fact does not keep zones), inside the study
+    window and matched to the fleet factor like the fact.  A busy zone can
+    hold a large share of a fleet's trips; partial aggregation in each task
+    keeps that from reaching the shuffle as more than one row per task.
+    """
+    rows = time_window(clean, PICKUP).select(
+        F.upper("fleet").alias("taxi_type"), F.col("PULocationID").alias("zone"),
+        month_start(PICKUP).alias("month"), "trip_distance")
+    factor = lookup.select(F.upper("taxi_type").alias("_key"), "co2_grams_per_mile")
+    joined = rows.join(F.broadcast(factor), rows["taxi_type"] == factor["_key"], "inner")
+    co2 = trip_co2_kgs("trip_distance", "co2_grams_per_mile")
+    return joined.groupBy("taxi_type", "zone", "month").agg(
+        F.count(F.lit(1)).alias("n_trips"), F.sum(co2).alias("total_co2_kg"), F.avg(co2).alias("avg_co2"))

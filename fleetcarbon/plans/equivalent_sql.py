@@ -505,3 +505,11 @@ accepted AS (
 SELECT model, check_name AS check, column_name, failures, failures = 0 AS passed FROM verified
 UNION ALL SELECT model, 'not_null', column_name, null_count, null_count = 0 FROM not_null
 UNION ALL SELECT model, 'accepted_values', 'taxi_type', failures, failures = 0 FROM accepted"""
+
+ZONE_EMISSIONS_SQL = FACT_CTE + """
+SELECT upper(c.fleet) AS taxi_type, c.PULocationID AS zone, date_trunc('month', c.pickup_datetime) AS month,
+       count(*) AS n_trips, sum((c.trip_distance * e.co2_grams_per_mile) / 1000.0) AS total_co2_kg,
+       avg((c.trip_distance * e.co2_grams_per_mile) / 1000.0) AS avg_co2
+FROM clean c JOIN em e ON upper(e.taxi_type) = upper(c.fleet)
+WHERE c.pickup_datetime >= TIMESTAMP '2015-01-01 00:00:00' AND c.pickup_datetime < TIMESTAMP '2025-01-01 00:00:00'
+GROUP BY 1, 2, 3"""

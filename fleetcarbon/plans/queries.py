@@ -346,6 +346,11 @@ def hour_weekday_profile(spark, d):
     return reports.hour_weekday_profile(core(spark, d))
 
 
+def zone_emissions(spark, d):
+    """Trips and CO2 per fleet, pickup zone and month."""
+    return reports.zone_emissions(clean_rows(spark, d), factor_lookup(spark, d))
+
+
 def weekday_label(spark, d):
     return reports.weekday_labels(fact(spark, d))
 

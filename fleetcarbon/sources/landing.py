@@ -64,10 +64,14 @@ def conform_fleet(trips: DataFrame, fleet: Fleet, catalog: DataFrame,
     result of a size check of the catalog, made here when not given.
     """
     small = fits_broadcast(catalog) if small is None else small
-    files = catalog.where(F.col("fleet") == fleet.name).select(
-        F.col("file_name").alias("_file"), *keep, *[_has_column_flag(n) for n, _ in KEPT_COLUMNS])
+    # The whole catalog is broadcast once and shared by every fleet's scan;
+    # the fleet is part of the match key.
+    files = catalog.select(
+        F.col("file_name").alias("_file"), F.col("fleet").alias("_file_fleet"), *keep,
+        *[_has_column_flag(n) for n, _ in KEPT_COLUMNS])
     present = set(trips.columns)
-    joined = trips.join(broadcast_if(files, small), trips["source_file"] == files["_file"], "inner")
+    match = (trips["source_file"] == files["_file"]) & (files["_file_fleet"] == F.lit(fleet.name))
+    joined = trips.join(broadcast_if(files, small), match, "inner")
 
     def kept(name: str, dtype: T.DataType) -> Column:
         if name not in present:

@@ -53,6 +53,7 @@ CASES = {
     "schema_groups": (Q.schema_groups, S.SCHEMA_GROUPS_SQL),
     "month_range_scan": (Q.month_range_scan, S.MONTH_RANGE_SCAN_SQL),
     "typed_casts": (Q.typed_casts, S.TYPED_CASTS_SQL),
+    "zone_emissions": (Q.zone_emissions, S.ZONE_EMISSIONS_SQL),
     "tolerant_load": (Q.tolerant_load, S.TOLERANT_LOAD_SQL),
     "load_history": (Q.load_history, S.LOAD_HISTORY_SQL),
     "schema_drift_report": (Q.schema_drift_report, S.SCHEMA_DRIFT_REPORT_SQL),
