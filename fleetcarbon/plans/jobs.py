@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fleetcarbon.operators import cleaning, facts, factors, loading, quality, reports
@@ -399,16 +399,29 @@ def merge_monthly_totals(spark: SparkSession, d: str, cutoff: str = "2025-01-01
     touched = sinks.read_path(spark, touched_path)
 
     updated = loading.replay_after(base_loaded, batch_rows, after)
-    in_touched = updated.join(bounded_broadcast(touched.select(F.col("taxi_type").alias("_t_fleet"),
-                                                               F.col("month").alias("_t_month"))),
-                              (F.upper(F.col("fleet")) == F.col("_t_fleet"))
-                              & (loading.pickup_month().cast("timestamp_ntz") == F.col("_t_month")), "left_semi")
+    # The touched (fleet, month) pairs are few - bounded by fleets times
+    # calendar months - so they become pickup ranges that reach the Parquet
+    # scan: only row groups of touched months are read again.
+    pairs = touched.select("taxi_type", "month").collect()
+    in_touched = updated.where(_pickup_in_months(pairs) if pairs else F.lit(False))
     recomputed = totals_of(in_touched)
     kept = stored.join(bounded_broadcast(touched), ["taxi_type", "month"], "left_anti")
     merged = kept.unionByName(recomputed)
     return sinks.read_path(spark, sinks.write_table(merged, f"{base}/monthly_totals_v2"))
 
 
+def _pickup_in_months(pairs) -> Column:
+    """Rows whose fleet and pickup month are one of ``pairs``, as ranges."""
+    cond = None
+    for taxi_type, month in pairs:
+        start = F.lit(month).cast("timestamp_ntz")
+        nxt = F.add_months(F.lit(month).cast("date"), 1).cast("timestamp_ntz")
+        one = ((F.upper(F.col("fleet")) == F.lit(taxi_type))
+               & (F.col(PICKUP) >= start) & (F.col(PICKUP) < nxt))
+        cond = one if cond is None else cond | one
+    return cond
+
+
 def evolve_schema(spark: SparkSession, d: str, out: str | None = None) -> DataFrame:
     """Store each schema group's rows with only the columns its files have,
     group by group in month order, read the table back with schema merging
