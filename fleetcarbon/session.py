@@ -39,14 +39,26 @@ def build_session(app_name: str = "fleetcarbon", master: str | None = None,
     return builder.getOrCreate()
 
 
+class NoSharedFolder(RuntimeError):
+    """A cluster session without ``spark.checkpoint.dir``: jobs have nowhere
+    shared to write."""
+
+
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session, set locally if missing."""
+    """The shared checkpoint folder of the session.
+
+    On a local master with no folder configured, a fresh local folder is
+    chosen and registered; on a cluster the setting is required, since a
+    folder on the driver's disk is not visible to executors.
+    """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise NoSharedFolder("set spark.checkpoint.dir to a folder all executors share")
     local = tempfile.mkdtemp(prefix="fleetcarbon-checkpoints-")
     spark.sparkContext.setCheckpointDir(local)
     return local
