@@ -160,31 +160,37 @@ EXACT_QUANTILE_LIMIT = 10_000
 def co2_quantiles(core: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Median, 90th and 99th percentile of trip CO2 per fleet and month.
 
-    Large groups use ``percentile_approx`` (a mergeable sketch, built per
-    task before the shuffle).  The sketch answers with rank ceil(q * n),
-    which in a group of fewer than 100 trips can be more than 1% of the
-    ranks away from q; groups of at most ``EXACT_QUANTILE_LIMIT`` trips
-    therefore take the value at the nearest rank round(q * n) from their
-    sorted values.  A first pass counts the groups (one row per fleet and
-    month, broadcast back); only rows of small groups are gathered.
+    One pass builds, per group, the count and a ``percentile_approx``
+    sketch (mergeable, built per task before the shuffle).  The sketch
+    answers with rank ceil(q * n), which in a small group can be more than
+    1% of the ranks away from q.  So if some group has at most
+    ``EXACT_QUANTILE_LIMIT`` trips, a second pass gathers the sorted values
+    of just those groups and takes the value at the nearest rank
+    round(q * n).  At full scale every fleet-month is far larger than the
+    limit and the second pass never runs.  The per-group result (one row
+    per fleet and month) is cached so the check does not recompute it.
     """
-    keys = ("taxi_type", "month")
+    keys = ["taxi_type", "month"]
     rows = core.where(F.col("trip_co2_kgs").isNotNull()).select(
         "taxi_type", month_start("pickup_ts").alias("month"), "trip_co2_kgs")
-    sizes = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    small = sizes.where(F.col("_n") <= EXACT_QUANTILE_LIMIT).select(*keys, F.lit(True).alias("_small"))
-    flagged = rows.join(bounded_broadcast(small), list(keys), "left")
-    agg = flagged.groupBy(*keys).agg(
+    sketched = rows.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n_trips"),
-        F.percentile_approx("trip_co2_kgs", [q for _, q in QUANTILES], accuracy).alias("_approx"),
-        F.array_sort(F.collect_list(F.when(F.col("_small"), F.col("trip_co2_kgs")))).alias("_values"))
+        F.percentile_approx("trip_co2_kgs", [q for _, q in QUANTILES], accuracy).alias("_approx")).cache()
+    approx = [F.col("_approx")[i].alias(name) for i, (name, _) in enumerate(QUANTILES)]
+    small = sketched.where(F.col("n_trips") <= EXACT_QUANTILE_LIMIT).select(*keys)
+    if small.limit(1).count() == 0:
+        return sketched.select(*keys, "n_trips", *approx)
+    # ``small`` has at most one row per fleet and month of the study window.
+    exact_values = (rows.join(F.broadcast(small), keys, "left_semi")
+                    .groupBy(*keys).agg(F.array_sort(F.collect_list("trip_co2_kgs")).alias("_values")))
+    joined = sketched.join(exact_values, keys, "left")
     n = F.col("n_trips")
     outs = []
     for i, (name, q) in enumerate(QUANTILES):
         rank = F.least(F.greatest(F.round(F.lit(q) * n).cast("int"), F.lit(1)), n.cast("int"))
-        exact = F.element_at(F.col("_values"), rank)
-        outs.append(F.when(F.size("_values") > 0, exact).otherwise(F.col("_approx")[i]).alias(name))
-    return agg.select("taxi_type", "month", "n_trips", *outs)
+        outs.append(F.when(F.col("_values").isNotNull(), F.element_at(F.col("_values"), rank))
+                    .otherwise(F.col("_approx")[i]).alias(name))
+    return joined.select(*keys, "n_trips", *outs)
 
 
 def fleet_monthly_kpis(fact: DataFrame) -> DataFrame:

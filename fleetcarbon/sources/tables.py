@@ -24,6 +24,15 @@ FACTOR_SHEET_COLUMNS = (
 )
 
 
+# Fixed schemas of the listing and the factor sheet.  Declaring them skips
+# schema inference (a footer-reading job per read); the trip datasets keep
+# inference because their widest schema drifts with the deliveries.
+LISTING_SCHEMA = ("file_name string, fleet string, data_month date, delivered_at timestamp_ntz, "
+                  "size_bytes bigint, readable boolean, column_names array<string>, "
+                  "column_types array<string>")
+FACTOR_SHEET_SCHEMA = ", ".join(f"{c} string" for c in FACTOR_SHEET_COLUMNS)
+
+
 def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
@@ -39,13 +48,13 @@ def read_trips(spark: SparkSession, base_dir: str, fleet: Fleet) -> DataFrame:
 
 def read_listing(spark: SparkSession, base_dir: str) -> DataFrame:
     """The landing listing: one row per delivered monthly file."""
-    return read_table(spark, base_dir, LISTING_TABLE)
+    return spark.read.schema(LISTING_SCHEMA).parquet(table_path(base_dir, LISTING_TABLE))
 
 
 def read_factor_sheet(spark: SparkSession, base_dir: str) -> DataFrame:
     """The CO2 factor sheet as text, one row per sheet line, values untouched."""
-    sheet = read_table(spark, base_dir, FACTOR_SHEET_TABLE)
-    return sheet.select(*[F.col(c).cast("string").alias(c) for c in FACTOR_SHEET_COLUMNS])
+    sheet = spark.read.schema(FACTOR_SHEET_SCHEMA).parquet(table_path(base_dir, FACTOR_SHEET_TABLE))
+    return sheet.select(*FACTOR_SHEET_COLUMNS)
 
 
 def read_factor_csv(spark: SparkSession, path: str) -> DataFrame:
