@@ -40,9 +40,9 @@ def _lookup(spark: SparkSession, d: str) -> DataFrame:
 
 # ---------------------------------------------------------------- loading
 
-def load_emission_factors(spark: SparkSession, d: str, out: str | None = None) -> DataFrame:
+def load_emission_factors(spark: SparkSession, d: str) -> DataFrame:
     """Write the per-fleet factor lookup and test both columns for NULL."""
-    base = out or workspace(spark, "load_emission_factors")
+    base = workspace(spark, "load_emission_factors")
     path = sinks.write_table(_lookup(spark, d), f"{base}/vehicle_emissions")
     lookup = sinks.read_path(spark, path)
     nulls = lookup.agg(*[F.count(F.when(F.col(c).isNull(), F.lit(1))).alias(c)
@@ -52,7 +52,7 @@ def load_emission_factors(spark: SparkSession, d: str, out: str | None = None) -
     return lookup
 
 
-def load_raw_trips(spark: SparkSession, d: str, out: str | None = None,
+def load_raw_trips(spark: SparkSession, d: str,
                    first_month: str = "2015-01", last_month: str = "2024-12") -> DataFrame:
     """Load every readable delivery into one raw table per fleet.
 
@@ -61,7 +61,7 @@ def load_raw_trips(spark: SparkSession, d: str, out: str | None = None,
     writes ``raw_<fleet>_all`` partitioned by source month and logs the raw
     and lookup row counts.
     """
-    base = out or workspace(spark, "load_raw_trips")
+    base = workspace(spark, "load_raw_trips")
     listing = tables.read_listing(spark, d)
     trips = loading.trips_by_fleet(spark, d)
     status = loading.load_status(spark, listing, trips, first_month, last_month)
@@ -85,10 +85,10 @@ def load_raw_trips(spark: SparkSession, d: str, out: str | None = None,
     return out_df
 
 
-def append_batch(spark: SparkSession, d: str, out: str | None = None) -> DataFrame:
+def append_batch(spark: SparkSession, d: str) -> DataFrame:
     """Append every readable file's rows, unfiltered, to the fleet's raw
     table partitioned by source month; ``load_seq`` records delivery order."""
-    base = out or workspace(spark, "append_batch")
+    base = workspace(spark, "append_batch")
     catalog = loading.catalog_of(spark, d)
     rows = landing.conform_all(loading.trips_by_fleet(spark, d), catalog)
     for f in FLEETS:
@@ -102,8 +102,7 @@ def append_batch(spark: SparkSession, d: str, out: str | None = None) -> DataFra
     return out_df
 
 
-def overwrite_month_partitions(spark: SparkSession, d: str, cutoff: str = "2025-01-01 00:00:00",
-                               out: str | None = None) -> DataFrame:
+def overwrite_month_partitions(spark: SparkSession, d: str, cutoff: str = "2025-01-01 00:00:00") -> DataFrame:
     """Idempotent partitioned load: each (fleet, source month) partition holds
     the rows of that month's latest readable delivery.
 
@@ -111,7 +110,7 @@ def overwrite_month_partitions(spark: SparkSession, d: str, cutoff: str = "2025-
     written with dynamic partition overwrite, which replaces only the
     partitions they hold rows for.
     """
-    base = out or workspace(spark, "overwrite_month_partitions")
+    base = workspace(spark, "overwrite_month_partitions")
     table = f"{base}/raw_by_source_month"
     catalog = loading.catalog_of(spark, d)
     trips = loading.trips_by_fleet(spark, d)
@@ -150,11 +149,10 @@ def _replace_months(spark: SparkSession, table: str, batch_files: DataFrame, bat
     sinks.overwrite_partitions(sinks.read_path(spark, staging), table, PARTITIONS)
 
 
-def replace_month(spark: SparkSession, d: str, cutoff: str = "2025-01-01 00:00:00",
-                  out: str | None = None) -> DataFrame:
+def replace_month(spark: SparkSession, d: str, cutoff: str = "2025-01-01 00:00:00") -> DataFrame:
     """Load deliveries before ``cutoff``, then apply later deliveries as month
     replacements, rewriting only the touched partitions."""
-    base = out or workspace(spark, "replace_month")
+    base = workspace(spark, "replace_month")
     table = f"{base}/raw"
     catalog = loading.catalog_of(spark, d)
     trips = loading.trips_by_fleet(spark, d)
@@ -167,8 +165,7 @@ def replace_month(spark: SparkSession, d: str, cutoff: str = "2025-01-01 00:00:0
     return _read_raw(spark, table)
 
 
-def resume_load(spark: SparkSession, d: str, resume: dict[str, str] | None = None,
-                out: str | None = None) -> DataFrame:
+def resume_load(spark: SparkSession, d: str, resume: dict[str, str] | None = None) -> DataFrame:
     """Restart a load from a resume month per fleet over existing raw tables.
 
     The stored tables are taken to be a finished load.  Files for the resume
@@ -177,7 +174,7 @@ def resume_load(spark: SparkSession, d: str, resume: dict[str, str] | None = Non
     the resumed range are reported.
     """
     resume = resume or {f.name: "2020-01" for f in FLEETS}
-    base = out or workspace(spark, "resume_load")
+    base = workspace(spark, "resume_load")
     table = f"{base}/raw"
     listing = tables.read_listing(spark, d)
     catalog = landing.delivery_catalog(listing)
@@ -202,14 +199,14 @@ def resume_load(spark: SparkSession, d: str, resume: dict[str, str] | None = Non
 
 # ---------------------------------------------------------------- cleaning
 
-def clean_fleet_trips(spark: SparkSession, d: str, out: str | None = None) -> DataFrame:
+def clean_fleet_trips(spark: SparkSession, d: str) -> DataFrame:
     """Write the clean tables, the rejection funnel and the verification
     verdict; the raw rows are read, never removed.
 
     The funnel is observed while the clean tables are written, so the
     loaded rows are read once.
     """
-    base = out or workspace(spark, "clean_fleet_trips")
+    base = workspace(spark, "clean_fleet_trips")
     loaded = loading.loaded_rows(spark, d)
     first = cleaning.first_failing_rule()
     funnel_rows = []
@@ -240,12 +237,12 @@ def clean_fleet_trips(spark: SparkSession, d: str, out: str | None = None) -> Da
     return clean
 
 
-def quarantine_rejected_trips(spark: SparkSession, d: str, out: str | None = None) -> DataFrame:
+def quarantine_rejected_trips(spark: SparkSession, d: str) -> DataFrame:
     """Keep rejected trips: one pass writes every loaded row into a table
     partitioned by fleet and disposition ('kept' or the first failing
     rule).  The clean tables are its 'kept' partitions, the quarantine the
     others.  Checks that kept plus quarantined equals the rows read."""
-    base = out or workspace(spark, "quarantine_rejected_trips")
+    base = workspace(spark, "quarantine_rejected_trips")
     root = f"{base}/trips_by_disposition"
     loaded = loading.loaded_rows(spark, d)
     obs = Observation("quarantine_input")
@@ -271,7 +268,7 @@ def _fleet_metric(label: str, agg, expr):
     return agg(F.when(F.col("taxi_type") == label, expr))
 
 
-def build_trip_facts(spark: SparkSession, d: str, out: str | None = None,
+def build_trip_facts(spark: SparkSession, d: str,
                      sample_day: str = "2015-01-01", sample_size: int = 1000) -> DataFrame:
     """Stage, union and enrich the clean trips into the fact table.
 
@@ -280,7 +277,7 @@ def build_trip_facts(spark: SparkSession, d: str, out: str | None = None,
     results, the fleet audit and the one-day sample.  Staged not-null
     counts and the audit are observed during the fact write.
     """
-    base = out or workspace(spark, "build_trip_facts")
+    base = workspace(spark, "build_trip_facts")
     clean = cleaning.clean_trips(loading.loaded_rows(spark, d))
     staged = facts.stage_fleet(clean)
     models = {}
@@ -326,35 +323,39 @@ def build_trip_facts(spark: SparkSession, d: str, out: str | None = None,
     return stored
 
 
-def fleet_audit(spark: SparkSession, d: str, out: str | None = None) -> DataFrame:
+def fleet_audit(spark: SparkSession, d: str) -> DataFrame:
     """Write the fleet audit (trips, first and last year per fleet)."""
-    base = out or workspace(spark, "fleet_audit")
+    base = workspace(spark, "fleet_audit")
     unioned = facts.union_fleets(facts.stage_fleet(cleaning.clean_trips(loading.loaded_rows(spark, d))))
     return sinks.read_path(spark, sinks.write_table(reports.fleet_audit(unioned), f"{base}/distinct_taxi_types"))
 
 
-def day_sample(spark: SparkSession, d: str, day: str = "2015-01-01", n: int = 1000,
-               out: str | None = None) -> DataFrame:
+def day_sample(spark: SparkSession, d: str, day: str = "2015-01-01", n: int = 1000) -> DataFrame:
     """Write up to ``n`` fact rows picked up on ``day`` for inspection."""
-    base = out or workspace(spark, "day_sample")
+    base = workspace(spark, "day_sample")
     fact = facts.build_fact(cleaning.clean_trips(loading.loaded_rows(spark, d)), _lookup(spark, d))
     return sinks.read_path(spark, sinks.write_table(reports.day_sample(fact, day, n),
                                                     f"{base}/fct_trips_enriched_sample"))
 
 
-def materialize(spark: SparkSession, d: str, path: str | None = None, view: str = "fct_trips_enriched") -> DataFrame:
-    """Replace the stored fact with a fresh result and publish the same
-    query as a view; an earlier table at ``path`` is replaced whole."""
-    path = path or f"{workspace(spark, 'materialize')}/fct_trips_enriched"
+def materialize(spark: SparkSession, d: str, view: str = "fct_trips_enriched") -> DataFrame:
+    """Store a fresh fact table and publish it, and the query behind it, as
+    views; the view name then refers to this table only.
+
+    Each run writes a new table under its own folder and repoints the view,
+    so an earlier table of the same name is replaced whole for every reader
+    of the view, and no stored file is deleted.
+    """
+    path = f"{workspace(spark, 'materialize')}/{view}"
     fact = facts.build_fact(cleaning.clean_trips(loading.loaded_rows(spark, d)), _lookup(spark, d))
-    sinks.publish_view(fact, f"{view}_live")
-    sinks.write_table(fact, path, mode="overwrite")
+    sinks.publish_view(fact, f"{view}_query")
+    sinks.write_table(fact, path)
     return sinks.publish_view(sinks.read_path(spark, path), view)
 
 
-def data_quality_report(spark: SparkSession, d: str, out: str | None = None) -> DataFrame:
+def data_quality_report(spark: SparkSession, d: str) -> DataFrame:
     """Write one table holding every quality check and return it."""
-    base = out or workspace(spark, "data_quality_report")
+    base = workspace(spark, "data_quality_report")
     clean = cleaning.clean_trips(loading.loaded_rows(spark, d))
     staged = facts.stage_fleet(clean)
     models = {f"stg_{f.name}": staged.where(F.col("taxi_type") == f.label) for f in FLEETS}
@@ -364,8 +365,7 @@ def data_quality_report(spark: SparkSession, d: str, out: str | None = None) ->
     return sinks.read_path(spark, sinks.write_table(report, f"{base}/data_quality_report"))
 
 
-def merge_monthly_totals(spark: SparkSession, d: str, cutoff: str = "2025-01-01 00:00:00",
-                         out: str | None = None) -> DataFrame:
+def merge_monthly_totals(spark: SparkSession, d: str, cutoff: str = "2025-01-01 00:00:00") -> DataFrame:
     """Keep monthly fleet totals current after redeliveries.
 
     Totals are first stored from the deliveries before ``cutoff``.  The
@@ -375,7 +375,7 @@ def merge_monthly_totals(spark: SparkSession, d: str, cutoff: str = "2025-01-01
     months as a broadcast filter.  The merge updates, inserts, and deletes
     months left without trips.
     """
-    base = out or workspace(spark, "merge_monthly_totals")
+    base = workspace(spark, "merge_monthly_totals")
     catalog = loading.catalog_of(spark, d)
     trips = loading.trips_by_fleet(spark, d)
     lookup = _lookup(spark, d)
@@ -422,12 +422,12 @@ def _pickup_in_months(pairs) -> Column:
     return cond
 
 
-def evolve_schema(spark: SparkSession, d: str, out: str | None = None) -> DataFrame:
+def evolve_schema(spark: SparkSession, d: str) -> DataFrame:
     """Store each schema group's rows with only the columns its files have,
     group by group in month order, read the table back with schema merging
     (older rows read NULL for columns added later) and report per fleet and
     target column when it appeared and how many readable files lack it."""
-    base = out or workspace(spark, "evolve_schema")
+    base = workspace(spark, "evolve_schema")
     listing = tables.read_listing(spark, d)
     catalog = landing.delivery_catalog(listing)
     trips = loading.trips_by_fleet(spark, d)

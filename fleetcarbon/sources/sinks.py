@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 MAX_RECORDS_PER_FILE = 5_000_000
 
 
-def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = (), mode: str = "overwrite") -> str:
+def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = (), mode: str = "errorifexists") -> str:
+    """Write a new table (by default the path must not exist yet)."""
     writer = df.write.mode(mode).option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -26,7 +27,8 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: tuple[str, ...]
     """Replace only the partitions ``df`` has rows for; others stay as they are.
 
     A partition with no rows in ``df`` is left untouched, so an empty batch
-    never clears stored data.
+    never clears stored data.  Jobs use it only on tables they created in
+    the same run.
     """
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).partitionBy(*partition_by).parquet(path))

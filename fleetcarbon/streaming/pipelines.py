@@ -12,9 +12,11 @@ checkpoint folder, so a stopped stream resumes where it left off:
 
 * appends go to a Parquet file sink, whose commit log makes each input row
   land exactly once across restarts;
-* aggregations keep their state in the checkpoint and publish the whole
-  (small, fleet-by-month) result table on every micro-batch, an idempotent
-  overwrite.
+* aggregations keep their state in the checkpoint and append the rows each
+  micro-batch changed, tagged with the batch id, to a change log; the
+  current result is the latest logged row per key.  A replayed batch logs
+  identical rows under the same id, so reading stays exactly-once, and
+  nothing is ever deleted.
 
 No watermark is set: a row counts however late it arrives.  The state holds
 one entry per fleet and month (or fleet and rule), so it stays small.
@@ -25,6 +27,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,7 +61,7 @@ def trip_file_stream(spark: SparkSession, landing_dir: str, fleet: Fleet, file_g
     up front).  Files that cannot be read are skipped by the source; the
     listing reports them.
     """
-    glob = file_glob or f"{fleet.table}.parquet"
+    glob = file_glob or f"{fleet.table}*.parquet"
     schema = spark.read.option("pathGlobFilter", glob).parquet(landing_dir).schema
     return (spark.readStream.schema(schema)
             .option("pathGlobFilter", glob)
@@ -102,24 +105,47 @@ def run_append(stream: DataFrame, paths: StreamPaths, partition_by: tuple[str, .
     writer.start().awaitTermination()
 
 
-def run_complete(aggregated: DataFrame, paths: StreamPaths) -> None:
-    """Maintain an aggregation; each micro-batch republishes the whole result
-    table (small) from the state kept in the checkpoint."""
-    def publish(batch: DataFrame, _batch_id: int) -> None:
-        sinks.write_table(batch, paths.output, mode="overwrite")
+def run_updates(aggregated: DataFrame, paths: StreamPaths) -> None:
+    """Maintain an aggregation; every micro-batch appends the keys whose
+    values changed, with its batch id, to the change log at ``paths.output``."""
+    def log_changes(batch: DataFrame, batch_id: int) -> None:
+        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(paths.output)
 
-    (aggregated.writeStream.outputMode("complete").foreachBatch(publish)
+    (aggregated.writeStream.outputMode("update").foreachBatch(log_changes)
      .option("checkpointLocation", paths.checkpoint).trigger(availableNow=True)
      .start().awaitTermination())
 
 
+def latest_values(spark: SparkSession, paths: StreamPaths, keys: list[str], schema: str) -> DataFrame:
+    """The current aggregation result: per key, the row of its latest batch.
+
+    The log holds one row per key and batch that changed it, so it stays
+    small (keys times batches); a replayed batch's identical rows collapse.
+    Keys may be NULL (rows no rule rejects), so they match NULL-safely.
+    """
+    try:
+        log_rows = sinks.read_path(spark, paths.output)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)  # no batch has produced rows yet
+    last = log_rows.groupBy(*keys).agg(F.max("batch_id").alias("_last")).select(
+        *[F.col(k).alias(f"_k_{k}") for k in keys], "_last")
+    match = F.col("batch_id") == F.col("_last")
+    for k in keys:
+        match = match & F.col(k).eqNullSafe(F.col(f"_k_{k}"))
+    columns = [c.split()[0] for c in schema.split(",")]
+    return (log_rows.join(last, match, "left_semi")
+            .dropDuplicates([*keys, "batch_id"]).select(*columns))
+
+
 # ---------------------------------------------------------------- jobs
 
 def raw_ingest(spark: SparkSession, d: str, paths: StreamPaths | None = None) -> DataFrame:
     """Ingest landed trip files into the raw table, exactly once per row."""
     paths = paths or StreamPaths.fresh(spark, "streaming_raw_ingest")
     listing = tables.read_listing(spark, d)
-    report_unreadable(listing, f"{paths.output}_unreadable")
+    report_unreadable(listing, f"{workspace(spark, 'streaming_raw_ingest_report')}/unreadable_files")
     run_append(conformed_stream(spark, d, listing), paths, partition_by=("fleet",))
     return sinks.read_path(spark, paths.output).select(*RAW_COLUMNS)
 
@@ -141,8 +167,9 @@ def monthly_totals(spark: SparkSession, d: str, paths: StreamPaths | None = None
     fact = fact_stream(spark, d, listing, lookup)
     totals = fact.groupBy("taxi_type", month_start("pickup_ts").alias("month")).agg(
         F.count(F.lit(1)).alias("n_trips"), F.sum("trip_co2_kgs").alias("total_co2_kg"))
-    run_complete(totals, paths)
-    return sinks.read_path(spark, paths.output).select("taxi_type", "month", "n_trips", "total_co2_kg")
+    run_updates(totals, paths)
+    return latest_values(spark, paths, ["taxi_type", "month"],
+                         "taxi_type string, month timestamp_ntz, n_trips bigint, total_co2_kg double")
 
 
 def funnel_from_counts(counts: DataFrame) -> DataFrame:
@@ -171,5 +198,5 @@ def rejection_funnel(spark: SparkSession, d: str, paths: StreamPaths | None = No
     rows = conformed_stream(spark, d, listing)
     counts = (rows.select("fleet", cleaning.first_failing_rule().alias("rule"))
               .groupBy("fleet", "rule").agg(F.count(F.lit(1)).alias("n")))
-    run_complete(counts, paths)
-    return funnel_from_counts(sinks.read_path(spark, paths.output))
+    run_updates(counts, paths)
+    return funnel_from_counts(latest_values(spark, paths, ["fleet", "rule"], "fleet string, rule string, n bigint"))

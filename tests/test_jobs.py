@@ -48,20 +48,25 @@ def test_streams_resume_without_repeats(spark, small_dir):
     assert first == second > 0
 
 
-def test_materialize_twice_keeps_one_copy(spark, small_dir, tmp_path):
-    path = str(tmp_path / "fact")
-    n1 = J.materialize(spark, small_dir, path).count()
-    n2 = J.materialize(spark, small_dir, path).count()
-    assert n1 == n2 == Q.enrich_trips(spark, small_dir).count()
+def test_materialize_twice_keeps_one_copy(spark, small_dir):
+    J.materialize(spark, small_dir)
+    J.materialize(spark, small_dir)
+    assert spark.table("fct_trips_enriched").count() == Q.enrich_trips(spark, small_dir).count()
 
 
-def test_overwrite_month_partitions_is_idempotent(spark, small_dir, tmp_path):
-    out = str(tmp_path / "load")
-    once = spark_rows(J.overwrite_month_partitions(spark, small_dir, out=out))
-    twice = spark_rows(J.overwrite_month_partitions(spark, small_dir, out=out))
+def test_overwrite_month_partitions_is_idempotent(spark, small_dir):
+    once = spark_rows(J.overwrite_month_partitions(spark, small_dir))
+    twice = spark_rows(J.overwrite_month_partitions(spark, small_dir))
     assert_same_bag(twice, once)
 
 
+def test_stream_aggregates_resume_from_their_state(spark, small_dir):
+    paths = P.StreamPaths.fresh(spark, "test_totals_restart")
+    first = spark_rows(P.monthly_totals(spark, small_dir, paths))
+    again = spark_rows(P.monthly_totals(spark, small_dir, paths))
+    assert_same_bag(again, first)
+
+
 def test_quarantine_and_clean_partition_the_loaded_rows(spark, small_dir):
     loaded = Q.loaded(spark, small_dir).count()
     kept = Q.clean_trips(spark, small_dir).count()
@@ -109,3 +114,27 @@ def test_evolve_schema_reports_each_target_column(spark, small_dir):
     by_key = {(r["fleet"], r["column_name"]): r for r in rows}
     assert by_key[("yellow", "tpep_pickup_datetime")]["n_files_missing"] == 0
     assert by_key[("green", "airport_fee")]["first_month"] is None
+
+
+def test_stream_ingests_files_as_they_land(spark, small_dir, tmp_path):
+    import shutil
+
+    import pyarrow.compute as pc
+    import pyarrow.parquet as pq
+
+    landing_dir = tmp_path / "landing"
+    landing_dir.mkdir()
+    shutil.copy(f"{small_dir}/trip_files.parquet", landing_dir / "trip_files.parquet")
+    waves = {}
+    for table in ("yellow_trips", "green_trips"):
+        data = pq.read_table(f"{small_dir}/{table}.parquet")
+        early = pc.less(pc.cast(data["source_file"], "string"), "landing/2020")
+        waves[table] = (data.filter(early), data.filter(pc.invert(early)))
+        pq.write_table(waves[table][0], landing_dir / f"{table}_wave1.parquet")
+    paths = P.StreamPaths.fresh(spark, "test_stream_waves")
+    first = P.raw_ingest(spark, str(landing_dir), paths).count()
+    for table in ("yellow_trips", "green_trips"):
+        pq.write_table(waves[table][1], landing_dir / f"{table}_wave2.parquet")
+    both = P.raw_ingest(spark, str(landing_dir), paths)
+    assert 0 < first < both.count()
+    assert_same_bag(spark_rows(both), duck_rows(duck(small_dir), S.STREAMING_RAW_INGEST_SQL), both.columns)
