@@ -152,19 +152,22 @@ def day_sample(fact: DataFrame, day: str = "2015-01-01", n: int = 1000) -> DataF
 
 QUANTILES = (("p50", 0.5), ("p90", 0.9), ("p99", 0.99))
 # Groups up to this many trips get exact nearest-rank quantiles from their
-# sorted values; larger groups use the sketch, whose rank error (1/accuracy
-# of the group, plus at most one rank) is then far below 1%.
-EXACT_QUANTILE_LIMIT = 10_000
+# sorted values.  Larger groups use the sketch: its rank error is at most
+# n / accuracy plus the one rank of its ceil(q * n) convention, which stays
+# within 1% of n from n = 110 on (accuracy 10,000); the limit leaves a
+# tenfold margin.
+EXACT_QUANTILE_LIMIT = 1_000
 
 
-def co2_quantiles(core: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def co2_quantiles(core: DataFrame, accuracy: int = 10_000,
+                  exact_limit: int = EXACT_QUANTILE_LIMIT) -> DataFrame:
     """Median, 90th and 99th percentile of trip CO2 per fleet and month.
 
     One pass builds, per group, the count and a ``percentile_approx``
     sketch (mergeable, built per task before the shuffle).  The sketch
     answers with rank ceil(q * n), which in a small group can be more than
     1% of the ranks away from q.  So if some group has at most
-    ``EXACT_QUANTILE_LIMIT`` trips, a second pass gathers the sorted values
+    ``exact_limit`` trips, a second pass gathers the sorted values
     of just those groups and takes the value at the nearest rank
     round(q * n).  At full scale every fleet-month is far larger than the
     limit and the second pass never runs.  The per-group result (one row
@@ -177,7 +180,7 @@ def co2_quantiles(core: DataFrame, accuracy: int = 10_000) -> DataFrame:
         F.count(F.lit(1)).alias("n_trips"),
         F.percentile_approx("trip_co2_kgs", [q for _, q in QUANTILES], accuracy).alias("_approx")).cache()
     approx = [F.col("_approx")[i].alias(name) for i, (name, _) in enumerate(QUANTILES)]
-    small = sketched.where(F.col("n_trips") <= EXACT_QUANTILE_LIMIT).select(*keys)
+    small = sketched.where(F.col("n_trips") <= exact_limit).select(*keys)
     if small.limit(1).count() == 0:
         return sketched.select(*keys, "n_trips", *approx)
     # ``small`` has at most one row per fleet and month of the study window.
