@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from fleetcarbon.functions.columns import month_start, trip_co2_kgs, weekday_label
 from fleetcarbon.operators.facts import time_window
-from fleetcarbon.operators.joins import bounded_broadcast
 from fleetcarbon.schema import PICKUP
 
 # Calendar units of the heavy/light reports: unit name, fact column.

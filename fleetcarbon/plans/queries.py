@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from fleetcarbon.functions import columns as C
 from fleetcarbon.operators import cleaning, dedup, facts, factors, loading, quality, reports
-from fleetcarbon.schema import DROPOFF, FLEETS, KEPT_COLUMNS, PICKUP, RAW_COLUMNS, YELLOW
+from fleetcarbon.schema import (DROPOFF, FIRST_YEAR, FLEETS, KEPT_COLUMNS, LAST_YEAR, PICKUP, RAW_COLUMNS,
+                                YELLOW)
 from fleetcarbon.sources import landing, tables
 
 
@@ -157,7 +158,6 @@ def _per_row(spark: SparkSession, d: str, *cols) -> DataFrame:
 
 
 def year_between(spark, d):
-    from fleetcarbon.schema import FIRST_YEAR, LAST_YEAR
     ok = (C.year_between(PICKUP, FIRST_YEAR, LAST_YEAR) & C.year_between(DROPOFF, FIRST_YEAR, LAST_YEAR))
     return _per_row(spark, d, "fleet", PICKUP, DROPOFF, ok.alias("years_ok"))
 
@@ -212,20 +212,26 @@ def trip_co2(spark, d):
                          C.trip_co2_kgs("trip_distance", "co2_grams_per_mile").alias("trip_co2_kgs"))
 
 
+INT_CODES = ("VendorID", "passenger_count", "RatecodeID", "PULocationID", "DOLocationID", "payment_type")
+
+
+def _as_int(trips: DataFrame, name: str):
+    """A raw code or count as int: doubles rounded half to even first."""
+    if name not in trips.columns:
+        return F.lit(None).cast("int").alias(name)
+    if trips.schema[name].dataType.simpleString() in ("double", "float"):
+        return C.round_to_int(name).alias(name)
+    return F.col(name).try_cast("int").alias(name)
+
+
 def typed_casts(spark, d):
+    """Every trip row's codes and counts as ints, and the airport fee as a
+    double (NULL where the fleet has none)."""
     parts = []
     for f in FLEETS:
         t = tables.read_trips(spark, d, f)
-        def to_int(name):
-            if name not in t.columns:
-                return F.lit(None).cast("int").alias(name)
-            dt = t.schema[name].dataType.simpleString()
-            c = C.round_to_int(name) if dt in ("double", "float") else F.col(name).try_cast("int")
-            return c.alias(name)
         fee = F.col("airport_fee").cast("double") if "airport_fee" in t.columns else F.lit(None).cast("double")
-        parts.append(t.select(F.lit(f.name).alias("fleet"), "source_file",
-                              *[to_int(n) for n in ("VendorID", "passenger_count", "RatecodeID",
-                                                    "PULocationID", "DOLocationID", "payment_type")],
+        parts.append(t.select(F.lit(f.name).alias("fleet"), "source_file", *[_as_int(t, n) for n in INT_CODES],
                               fee.alias("airport_fee")))
     return parts[0].unionByName(parts[1])
 

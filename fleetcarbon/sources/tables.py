@@ -8,7 +8,6 @@ the rest at the scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fleetcarbon.schema import Fleet
 
