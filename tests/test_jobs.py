@@ -138,3 +138,37 @@ def test_stream_ingests_files_as_they_land(spark, small_dir, tmp_path):
     both = P.raw_ingest(spark, str(landing_dir), paths)
     assert 0 < first < both.count()
     assert_same_bag(spark_rows(both), duck_rows(duck(small_dir), S.STREAMING_RAW_INGEST_SQL), both.columns)
+
+
+def test_month_replacement_rewrites_only_touched_partitions(spark, small_dir, tmp_path):
+    import os
+
+    from fleetcarbon.operators import loading
+    from fleetcarbon.schema import RAW_COLUMNS
+    from fleetcarbon.sources import landing, sinks
+
+    catalog = loading.catalog_of(spark, small_dir)
+    trips = loading.trips_by_fleet(spark, small_dir)
+    at = F.lit("2025-01-01 00:00:00").cast("timestamp_ntz")
+    before, after = catalog.where(F.col("delivered_at") < at), catalog.where(F.col("delivered_at") >= at)
+    table = str(tmp_path / "raw")
+    base = loading.survivors(landing.conform_all(trips, before), before)
+    sinks.write_table(base.select(*RAW_COLUMNS, F.col("data_month").alias("source_month")), table, J.PARTITIONS)
+
+    def files_by_partition():
+        out = {}
+        for root, _, names in os.walk(table):
+            parquet = sorted(n for n in names if n.endswith(".parquet"))
+            if parquet:
+                out[os.path.relpath(root, table)] = parquet
+        return out
+
+    old = files_by_partition()
+    J._replace_months(spark, table, after, landing.conform_all(trips, after), str(tmp_path / "staging"))
+    new = files_by_partition()
+    changed = {p for p in new if old.get(p) != new[p]}
+    batch_months = {f"fleet={r['fleet']}/source_month={r['data_month']}" for r in after.collect()}
+    assert batch_months <= changed
+    assert len(changed) < len(new)
+    result = sinks.read_path(spark, table).select(*RAW_COLUMNS)
+    assert_same_bag(spark_rows(result), duck_rows(duck(small_dir), S.LOADED_ROWS_SQL), result.columns)
