@@ -42,7 +42,10 @@ def main() -> None:
     logging.basicConfig(level=logging.INFO, format="%(levelname)s %(message)s")
     spark = build_session(master=args.master)
     spark.sparkContext.setLogLevel("WARN")
-    runnables[args.name](spark, args.tables_dir).show(args.rows, truncate=False)
+    result = runnables[args.name](spark, args.tables_dir)
+    for title, df in (result.items() if isinstance(result, dict) else [(args.name, result)]):
+        print(title)
+        df.show(args.rows, truncate=False)
 
 
 if __name__ == "__main__":

@@ -446,3 +446,31 @@ def evolve_schema(spark: SparkSession, d: str) -> DataFrame:
     if missing:
         log.warning("stored table lacks columns no file carries: %s", missing)
     return landing.column_history(listing)
+
+
+REPORTS = ("largest_trip", "bucket_extremes", "monthly_totals", "monthly_pivot", "fleet_monthly_kpis")
+
+
+def publish_reports(spark: SparkSession, d: str) -> dict[str, DataFrame]:
+    """Files to reports in one call: build and store the fact once, then
+    derive every report from the stored fact.
+
+    The stored fact is read with only the columns each report needs, and
+    the four calendar units' extremes come from one aggregation.  Returns
+    each report read back from its table, by name.
+    """
+    base = workspace(spark, "publish_reports")
+    fact = build_trip_facts(spark, d)
+    core = facts.report_core(fact)
+    totals = reports.monthly_totals(core)
+    produced = {
+        "largest_trip": reports.largest_trip(core),
+        "bucket_extremes": reports.all_bucket_extremes(core),
+        "monthly_totals": totals,
+        "monthly_pivot": reports.monthly_pivot(totals),
+        "fleet_monthly_kpis": reports.fleet_monthly_kpis(fact),
+    }
+    out = {}
+    for name in REPORTS:
+        out[name] = sinks.read_path(spark, sinks.write_table(produced[name], f"{base}/{name}"))
+    return out

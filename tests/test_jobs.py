@@ -172,3 +172,14 @@ def test_month_replacement_rewrites_only_touched_partitions(spark, small_dir, tm
     assert len(changed) < len(new)
     result = sinks.read_path(spark, table).select(*RAW_COLUMNS)
     assert_same_bag(spark_rows(result), duck_rows(duck(small_dir), S.LOADED_ROWS_SQL), result.columns)
+
+
+def test_publish_reports_match_the_single_queries(spark, small_dir):
+    published = J.publish_reports(spark, small_dir)
+    assert set(published) == set(J.REPORTS)
+    con = duck(small_dir)
+    for name, sql in (("largest_trip", S.LARGEST_TRIP_SQL), ("bucket_extremes", S.ALL_BUCKET_EXTREMES_SQL),
+                      ("monthly_totals", S.MONTHLY_TOTALS_SQL), ("monthly_pivot", S.MONTHLY_PIVOT_SQL),
+                      ("fleet_monthly_kpis", S.FLEET_MONTHLY_KPIS_SQL)):
+        df = published[name]
+        assert_same_bag(spark_rows(df), duck_rows(con, sql), df.columns)
