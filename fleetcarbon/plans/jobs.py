@@ -128,21 +128,25 @@ def _replace_months(spark: SparkSession, table: str, batch_files: DataFrame, bat
     rewriting only the partitions they touch.
 
     Touched partitions are those holding rows the batch erases (pickup in a
-    batch file's month) and those of the batch files' own months; they are
-    few (bounded by fleets times months), so their keys are gathered on the
-    driver to read just those partitions.  New contents are staged first,
-    because a table cannot be overwritten while it is being read.
+    batch file's month) and those of the batch files' own months.  Batch
+    months and touched partitions are few (bounded by fleets times months),
+    so they are gathered on the driver and turned into predicates: pickup
+    ranges that skip row groups when looking for erased rows, and partition
+    filters that read only the touched partitions.  New contents are staged
+    first, because a table cannot be overwritten while it is being read.
     """
     stored = sinks.read_path(spark, table)
-    months = batch_files.select(F.col("fleet").alias("_b_fleet"), F.col("data_month").alias("_b_month")).distinct()
-    hit = (F.col("fleet") == F.col("_b_fleet")) & (loading.pickup_month() == F.col("_b_month"))
-    erased_parts = stored.join(bounded_broadcast(months), hit, "left_semi").select(*PARTITIONS)
+    months = [tuple(r) for r in batch_files.select("fleet", "data_month").distinct().collect()]
+    if not months:
+        return
+    erased_parts = stored.where(_pickup_in_months([(f.upper(), m) for f, m in months])).select(*PARTITIONS)
     own_parts = batch_files.select("fleet", F.col("data_month").alias("source_month"))
     touched = [tuple(r) for r in erased_parts.unionByName(own_parts).distinct().collect()]
-    if not touched:
-        return
-    keys = spark.createDataFrame(touched, "fleet string, source_month date")
-    old = stored.join(F.broadcast(keys), list(PARTITIONS), "left_semi").withColumn("load_seq", F.lit(0).cast("bigint"))
+    in_touched = None
+    for fleet, month in touched:
+        one = (F.col("fleet") == F.lit(fleet)) & (F.col("source_month") == F.lit(month))
+        in_touched = one if in_touched is None else in_touched | one
+    old = stored.where(in_touched).withColumn("load_seq", F.lit(0).cast("bigint"))
     new = batch_rows.select(*RAW_COLUMNS, F.col("data_month").alias("source_month"), "load_seq")
     result = loading.survivors(old.select(*RAW_COLUMNS, "source_month", "load_seq").unionByName(new), batch_files)
     sinks.write_table(result.select(*RAW_COLUMNS, "source_month"), staging, PARTITIONS)
