@@ -75,3 +75,17 @@ def test_query_matches_sql(spark, request, name, which):
     got = spark_rows(df)
     want = duck_rows(duck(tables_dir), sql)
     assert_same_bag(got, want, df.columns)
+
+
+@pytest.mark.parametrize("name", ["load_raw_trips", "enrich_trips", "monthly_totals", "fleet_audit", "truncate_time",
+                                  "late_row_report", "interval_math"])
+def test_results_do_not_depend_on_the_session_zone(spark, small_dir, name):
+    fn, sql = CASES[name]
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = fn(spark, small_dir)
+        got = spark_rows(df)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert_same_bag(got, duck_rows(duck(small_dir), sql), df.columns)
