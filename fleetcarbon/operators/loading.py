@@ -33,8 +33,8 @@ def month_last_delivery(catalog: DataFrame) -> DataFrame:
     return catalog.groupBy("fleet", "data_month").agg(F.max("load_seq").alias("last_seq"))
 
 
-def survivors(rows: DataFrame, replacing_files: DataFrame, small: bool | None = None) -> DataFrame:
-    """Rows not erased by a later replacement.
+def survival_flag(rows: DataFrame, replacing_files: DataFrame, small: bool | None = None) -> DataFrame:
+    """``rows`` plus ``kept``: whether the row survives the replay.
 
     ``rows`` carries ``fleet``, ``pickup_datetime`` and ``load_seq``;
     ``replacing_files`` are the catalog rows (``fleet``, ``data_month``,
@@ -48,21 +48,15 @@ def survivors(rows: DataFrame, replacing_files: DataFrame, small: bool | None =
         F.col("fleet").alias("_r_fleet"), F.col("data_month").alias("_r_month"), "last_seq")
     cond = (F.col("fleet") == F.col("_r_fleet")) & (pickup_month() == F.col("_r_month"))
     joined = rows.join(broadcast_if(last, small), cond, "left")
-    keep = F.col("last_seq").isNull() | (F.col("last_seq") <= F.col("load_seq"))
-    return joined.where(keep).drop("_r_fleet", "_r_month", "last_seq")
-
-
-def survival_flag(rows: DataFrame, replacing_files: DataFrame, small: bool | None = None) -> DataFrame:
-    """``rows`` plus ``kept``: whether the row survives the replay."""
-    small = fits_broadcast(replacing_files) if small is None else small
-    last = month_last_delivery(replacing_files).select(
-        F.col("fleet").alias("_r_fleet"), F.col("data_month").alias("_r_month"), "last_seq")
-    cond = (F.col("fleet") == F.col("_r_fleet")) & (pickup_month() == F.col("_r_month"))
-    joined = rows.join(broadcast_if(last, small), cond, "left")
     kept = F.col("last_seq").isNull() | (F.col("last_seq") <= F.col("load_seq"))
     return joined.withColumn("kept", kept).drop("_r_fleet", "_r_month", "last_seq")
 
 
+def survivors(rows: DataFrame, replacing_files: DataFrame, small: bool | None = None) -> DataFrame:
+    """Rows not erased by a later replacement (see :func:`survival_flag`)."""
+    return survival_flag(rows, replacing_files, small).where(F.col("kept")).drop("kept")
+
+
 def trips_by_fleet(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
     return {f.name: tables.read_trips(spark, base_dir, f) for f in FLEETS}
 

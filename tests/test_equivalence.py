@@ -89,3 +89,13 @@ def test_results_do_not_depend_on_the_session_zone(spark, small_dir, name):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert_same_bag(got, duck_rows(duck(small_dir), sql), df.columns)
+
+
+def test_lazy_replay_transforms_match_the_stored_jobs(spark, small_dir):
+    from fleetcarbon.operators import loading
+
+    con = duck(small_dir)
+    resumed = loading.resumed_rows(spark, small_dir, {"yellow": "2020-01", "green": "2020-01"})
+    assert_same_bag(spark_rows(resumed), duck_rows(con, S.RESUME_LOAD_SQL), resumed.columns)
+    replaced = loading.replaced_rows(spark, small_dir)
+    assert_same_bag(spark_rows(replaced), duck_rows(con, S.LOADED_ROWS_SQL), replaced.columns)
