@@ -183,3 +183,11 @@ def test_publish_reports_match_the_single_queries(spark, small_dir):
                       ("fleet_monthly_kpis", S.FLEET_MONTHLY_KPIS_SQL)):
         df = published[name]
         assert_same_bag(spark_rows(df), duck_rows(con, sql), df.columns)
+
+
+def test_monthly_totals_add_up_to_the_fact_total(spark, small_dir):
+    fact_total = Q.report_core(spark, small_dir).agg(F.sum("trip_co2_kgs")).first()[0]
+    months_total = Q.monthly_totals(spark, small_dir).agg(F.sum("total_co2_kg")).first()[0]
+    assert abs(fact_total - months_total) <= 1e-9 * abs(fact_total)
+    pivot = Q.monthly_pivot(spark, small_dir).agg(F.sum(F.coalesce("GREEN", F.lit(0.0)) + F.coalesce("YELLOW", F.lit(0.0)))).first()[0]
+    assert abs(pivot - fact_total) <= 1e-9 * abs(fact_total)
