@@ -149,8 +149,17 @@ def _replace_months(spark: SparkSession, table: str, batch_files: DataFrame, bat
     old = stored.where(in_touched).withColumn("load_seq", F.lit(0).cast("bigint"))
     new = batch_rows.select(*RAW_COLUMNS, F.col("data_month").alias("source_month"), "load_seq")
     result = loading.survivors(old.select(*RAW_COLUMNS, "source_month", "load_seq").unionByName(new), batch_files)
-    sinks.write_table(result.select(*RAW_COLUMNS, "source_month"), staging, PARTITIONS)
-    sinks.overwrite_partitions(sinks.read_path(spark, staging), table, PARTITIONS)
+    result = result.select(*RAW_COLUMNS, "source_month")
+    sinks.write_table(result, staging, PARTITIONS)
+    staged = spark.read.schema(result.schema).parquet(staging)
+    sinks.overwrite_partitions(staged, table, PARTITIONS)
+    # Dynamic overwrite leaves a partition alone when it gets no rows; a
+    # touched partition whose rows were all erased is emptied explicitly.
+    refilled = {tuple(r) for r in staged.select(*PARTITIONS).distinct().collect()}
+    data_columns = [c for c in RAW_COLUMNS if c not in PARTITIONS]
+    for fleet, month in sorted(set(touched) - refilled):
+        empty = stored.select(*data_columns).limit(0)
+        sinks.write_table(empty, f"{table}/fleet={fleet}/source_month={month.isoformat()}", mode="overwrite")
 
 
 def replace_month(spark: SparkSession, d: str, cutoff: str = "2025-01-01 00:00:00") -> DataFrame:

@@ -191,3 +191,33 @@ def test_monthly_totals_add_up_to_the_fact_total(spark, small_dir):
     assert abs(fact_total - months_total) <= 1e-9 * abs(fact_total)
     pivot = Q.monthly_pivot(spark, small_dir).agg(F.sum(F.coalesce("GREEN", F.lit(0.0)) + F.coalesce("YELLOW", F.lit(0.0)))).first()[0]
     assert abs(pivot - fact_total) <= 1e-9 * abs(fact_total)
+
+
+def test_month_replacement_empties_a_partition_left_without_rows(spark, tmp_path):
+    import datetime as dt
+
+    from fleetcarbon.schema import RAW_COLUMNS
+    from fleetcarbon.sources import sinks
+
+    # Made-up rows: the 2023-05 partition holds one late trip dated June; a
+    # later, empty delivery for June erases it and leaves May with no rows.
+    cols = ", ".join(f"{c} {t}" for c, t in [
+        ("fleet", "string"), ("pickup_datetime", "timestamp_ntz"), ("dropoff_datetime", "timestamp_ntz"),
+        ("VendorID", "int"), ("passenger_count", "int"), ("trip_distance", "double"), ("RatecodeID", "int"),
+        ("store_and_fwd_flag", "string"), ("PULocationID", "int"), ("DOLocationID", "int"), ("payment_type", "int"),
+        ("fare_amount", "double"), ("extra", "double"), ("mta_tax", "double"), ("tip_amount", "double"),
+        ("tolls_amount", "double"), ("improvement_surcharge", "double"), ("total_amount", "double"),
+        ("congestion_surcharge", "double"), ("airport_fee", "double"), ("source_file", "string")])
+    base_rows = [("yellow", dt.datetime(2023, 6, 2, 8), dt.datetime(2023, 6, 2, 9)) + (None,) * 17 + ("may.parquet",),
+                 ("yellow", dt.datetime(2023, 4, 2, 8), dt.datetime(2023, 4, 2, 9)) + (None,) * 17 + ("april.parquet",)]
+    base = spark.createDataFrame(base_rows, cols)
+    base = base.withColumn("source_month", F.when(F.col("source_file") == "may.parquet", F.lit("2023-05-01"))
+                           .otherwise(F.lit("2023-04-01")).cast("date"))
+    table = str(tmp_path / "raw")
+    sinks.write_table(base, table, J.PARTITIONS)
+    batch_files = spark.createDataFrame([("june.parquet", "yellow", dt.date(2023, 6, 1), 10)],
+                                        "file_name string, fleet string, data_month date, load_seq bigint")
+    batch_rows = spark.createDataFrame([], cols + ", data_month date, load_seq bigint")
+    J._replace_months(spark, table, batch_files, batch_rows, str(tmp_path / "staging"))
+    left = sinks.read_path(spark, table).select(*RAW_COLUMNS).collect()
+    assert [r["source_file"] for r in left] == ["april.parquet"]
