@@ -30,6 +30,7 @@ from dataclasses import dataclass
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fleetcarbon.functions.columns import month_start
 from fleetcarbon.operators import cleaning, facts, factors
@@ -54,15 +55,17 @@ class StreamPaths:
         return StreamPaths(f"{base}/checkpoint", f"{base}/output")
 
 
-def trip_file_stream(spark: SparkSession, landing_dir: str, fleet: Fleet, file_glob: str | None = None) -> DataFrame:
+def trip_file_stream(spark: SparkSession, landing_dir: str, fleet: Fleet, file_glob: str | None = None,
+                     schema: T.StructType | str | None = None) -> DataFrame:
     """A fleet's trip files as a stream, a bounded number of files per batch.
 
-    The schema is taken from the files already present (streams need one
-    up front).  Files that cannot be read are skipped by the source; the
-    listing reports them.
+    Streams need their schema up front: pass the fleet's widest schema, or
+    leave it to be taken from the files already landed.  Files that cannot
+    be read are skipped by the source; the listing reports them.
     """
     glob = file_glob or f"{fleet.table}*.parquet"
-    schema = spark.read.option("pathGlobFilter", glob).parquet(landing_dir).schema
+    if schema is None:
+        schema = spark.read.option("pathGlobFilter", glob).parquet(landing_dir).schema
     return (spark.readStream.schema(schema)
             .option("pathGlobFilter", glob)
             .option("maxFilesPerTrigger", FILES_PER_TRIGGER)
