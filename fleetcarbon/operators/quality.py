@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetcarbon.operators.cleaning import verify_clean
-from fleetcarbon.schema import FACT_COLUMNS
+from fleetcarbon.functions import columns as C
+from fleetcarbon.operators.cleaning import RULES
+from fleetcarbon.operators.facts import in_window
+from fleetcarbon.schema import DROPOFF, FACT_COLUMNS, FLEETS, PICKUP
 
 STAGED_NOT_NULL = ("pickup_ts", "dropoff_ts", "trip_distance", "passenger_count", "taxi_type")
 FACT_NOT_NULL = tuple(c for c in FACT_COLUMNS if c != "trip_duration_hours")
@@ -63,35 +65,55 @@ def check_accepted_values(models: dict[str, DataFrame], column: str = "taxi_type
     return out
 
 
-def accepted_value_failures(models: dict[str, DataFrame], column: str = "taxi_type") -> DataFrame:
-    """One row per declaration: rows whose non-NULL value is outside the list."""
-    parts = []
-    for model, accepted in ACCEPTED_TAXI_TYPES:
-        df = models[model]
-        bad = F.col(column).isNotNull() & ~F.col(column).isin(*accepted)
-        parts.append(df.agg(F.count(F.when(bad, F.lit(1))).alias("failures")).select(
-            F.lit(model).alias("model"), F.lit("accepted_values").alias("check"),
-            F.lit(column).alias("column_name"), F.col("failures").cast("bigint")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def quality_report(clean: DataFrame, staged_by_model: dict[str, DataFrame], fact: DataFrame,
-                   lookup: DataFrame) -> DataFrame:
-    """Rule verification of the clean rows, not-null and accepted-value tests
-    in one result: model, check, column_name, failures, passed."""
-    verified = verify_clean(clean).select(
-        F.concat(F.col("fleet"), F.lit("_clean")).alias("model"), F.col("check"),
-        F.lit(None).cast("string").alias("column_name"), F.col("violations").alias("failures"))
-    not_null = check_not_null(staged_by_model, fact, lookup).select(
+def quality_report(clean: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Rule verification of the clean rows, not-null tests and accepted-value
+    tests in one result: model, check, column_name, failures, passed.
+
+    Every trip-level check is a conditional count over the clean rows
+    matched (left) to the fleet factor, so one aggregation pass computes
+    all of them: the staged columns are the clean columns renamed, and a
+    fact row is a clean row inside the study window with a factor.  The
+    lookup's two tests are a second, tiny aggregation.
+    """
+    factor = lookup.select(F.upper("taxi_type").alias("_key"), "co2_grams_per_mile")
+    rows = clean.join(F.broadcast(factor), F.upper(F.col("fleet")) == F.col("_key"), "left")
+    label = F.upper(F.col("fleet"))
+    secs = C.trip_seconds(PICKUP, DROPOFF)
+    staged_cols = {"pickup_ts": F.col(PICKUP), "dropoff_ts": F.col(DROPOFF),
+                   "trip_distance": F.col("trip_distance"), "passenger_count": F.col("passenger_count"),
+                   "taxi_type": label}
+    fact_cols = dict(staged_cols)
+    fact_cols.update({
+        "trip_duration_minutes": C.duration_minutes(secs),
+        "avg_mph": C.avg_mph("trip_distance", secs),
+        "trip_co2_kgs": C.trip_co2_kgs("trip_distance", "co2_grams_per_mile"),
+        "hour_of_day": C.hour_of_day(PICKUP),
+        "day_of_week": C.day_of_week(PICKUP),
+        "week_of_year": C.week_of_year(PICKUP),
+        "month_of_year": C.month_of_year(PICKUP),
+    })
+    in_fact = in_window(PICKUP) & F.col("_key").isNotNull()
+    checks = []  # (model, check, column_name, condition)
+    for f in FLEETS:
+        mine = F.col("fleet") == F.lit(f.name)
+        checks += [(f"{f.name}_clean", r.name, None, mine & F.coalesce(r.violates(), F.lit(False)))
+                   for r in RULES]
+    for f in FLEETS:
+        mine = F.col("fleet") == F.lit(f.name)
+        checks += [(f"stg_{f.name}", "not_null", c, mine & staged_cols[c].isNull()) for c in STAGED_NOT_NULL]
+    checks += [("fct_trips_enriched", "not_null", c, in_fact & fact_cols[c].isNull()) for c in FACT_NOT_NULL]
+    scope = {f"stg_{f.name}": F.col("fleet") == F.lit(f.name) for f in FLEETS}
+    scope["fct_trips_enriched"] = in_fact
+    checks += [(model, "accepted_values", "taxi_type", scope[model] & label.isNotNull() & ~label.isin(*accepted))
+               for model, accepted in ACCEPTED_TAXI_TYPES]
+    counts = rows.agg(*[F.count(F.when(cond, F.lit(1))).alias(f"_c{i}") for i, (_, _, _, cond) in enumerate(checks)])
+    trip_checks = counts.select(F.inline(F.array(*[
+        F.struct(F.lit(m).alias("model"), F.lit(k).alias("check"), F.lit(c).cast("string").alias("column_name"),
+                 F.col(f"_c{i}").cast("bigint").alias("failures"))
+        for i, (m, k, c, _) in enumerate(checks)])))
+    lookup_checks = null_counts(lookup, "vehicle_emissions", LOOKUP_NOT_NULL).select(
         "model", F.lit("not_null").alias("check"), "column_name", F.col("null_count").alias("failures"))
-    models = dict(staged_by_model)
-    models["fct_trips_enriched"] = fact
-    accepted = accepted_value_failures(models)
-    return (verified.unionByName(not_null).unionByName(accepted)
-            .withColumn("passed", F.col("failures") == 0))
+    return trip_checks.unionByName(lookup_checks).withColumn("passed", F.col("failures") == 0)
 
 
 def row_counts(loaded: DataFrame, clean_flag: Column, lookup: DataFrame) -> DataFrame:

@@ -369,12 +369,7 @@ def materialize(spark: SparkSession, d: str, view: str = "fct_trips_enriched") -
 def data_quality_report(spark: SparkSession, d: str) -> DataFrame:
     """Write one table holding every quality check and return it."""
     base = workspace(spark, "data_quality_report")
-    clean = cleaning.clean_trips(loading.loaded_rows(spark, d))
-    staged = facts.stage_fleet(clean)
-    models = {f"stg_{f.name}": staged.where(F.col("taxi_type") == f.label) for f in FLEETS}
-    lookup = _lookup(spark, d)
-    fact = facts.build_fact(clean, lookup)
-    report = quality.quality_report(clean, models, fact, lookup)
+    report = quality.quality_report(cleaning.clean_trips(loading.loaded_rows(spark, d)), _lookup(spark, d))
     return sinks.read_path(spark, sinks.write_table(report, f"{base}/data_quality_report"))
 
 

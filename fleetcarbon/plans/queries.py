@@ -446,8 +446,7 @@ def check_accepted_values(spark, d):
 
 def quality_report_rows(spark, d):
     """Every quality check in one result."""
-    return quality.quality_report(clean_rows(spark, d), _staged_models(spark, d), fact(spark, d),
-                                  factor_lookup(spark, d))
+    return quality.quality_report(clean_rows(spark, d), factor_lookup(spark, d))
 
 
 def row_counts(spark, d):

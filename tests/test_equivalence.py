@@ -99,3 +99,10 @@ def test_lazy_replay_transforms_match_the_stored_jobs(spark, small_dir):
     assert_same_bag(spark_rows(resumed), duck_rows(con, S.RESUME_LOAD_SQL), resumed.columns)
     replaced = loading.replaced_rows(spark, small_dir)
     assert_same_bag(spark_rows(replaced), duck_rows(con, S.LOADED_ROWS_SQL), replaced.columns)
+
+
+def test_quality_report_query_matches_sql(spark, odd_dir):
+    df = Q.quality_report_rows(spark, odd_dir)
+    rows = spark_rows(df)
+    assert len(rows) == 39
+    assert_same_bag(rows, duck_rows(duck(odd_dir), S.DATA_QUALITY_REPORT_SQL), df.columns)
