@@ -1,8 +1,8 @@
 """Declared data tests of the models, returned as data (nothing raises).
 
 Declarations are data too: which model must have no NULL in which column,
-and which values a column accepts.  Each model's checks run as one
-aggregation pass with a conditional count per column.
+and which values a column accepts.  Checks are conditional counts, so the
+trip-level ones all run in one aggregation pass.
 """
 
 from __future__ import annotations
@@ -34,21 +34,6 @@ def null_counts(df: DataFrame, model: str, columns: tuple[str, ...]) -> DataFram
     return df.agg(*aggs).select(F.inline(F.array(*structs)))
 
 
-def _staged_of(staged: DataFrame, label: str) -> DataFrame:
-    return staged.where(F.col("taxi_type") == label)
-
-
-def check_not_null(staged_by_model: dict[str, DataFrame], fact: DataFrame, lookup: DataFrame) -> DataFrame:
-    """24 declarations: 5 per staged fleet, 12 on the fact, 2 on the lookup."""
-    parts = [null_counts(df, model, STAGED_NOT_NULL) for model, df in staged_by_model.items()]
-    parts.append(null_counts(fact, "fct_trips_enriched", FACT_NOT_NULL))
-    parts.append(null_counts(lookup, "vehicle_emissions", LOOKUP_NOT_NULL))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.withColumn("passed", F.col("null_count") == 0)
-
-
 def check_accepted_values(models: dict[str, DataFrame], column: str = "taxi_type") -> DataFrame:
     """Non-NULL values outside each declared list, with the rows holding them."""
     parts = []

@@ -433,8 +433,10 @@ def _staged_models(spark, d):
 
 
 def check_not_null(spark, d):
-    """The 24 declared not-null tests."""
-    return quality.check_not_null(_staged_models(spark, d), fact(spark, d), factor_lookup(spark, d))
+    """The 24 declared not-null tests (one aggregation pass over the trips)."""
+    report = quality.quality_report(clean_rows(spark, d), factor_lookup(spark, d))
+    return report.where(F.col("check") == "not_null").select(
+        "model", "column_name", F.col("failures").alias("null_count"), "passed")
 
 
 def check_accepted_values(spark, d):
