@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetcarbon.llm import chat, host_rules, language, mixing, personal_data, secret_scan, sharding
+from fleetcarbon.llm import (chat, decontamination, host_rules, language, mixing, near_duplicates, personal_data, secret_scan,
+                             sharding)
 from fleetcarbon.session import checkpoint_root
 from fleetcarbon.sources.tables import read_table
 
@@ -93,3 +94,15 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     placed = docs.withColumns({"shard": sharding.jump_shard(F.col("doc_id"), 16), "grown_shard": sharding.jump_shard(F.col("doc_id"), 17)})
     return sharding.number_rows(placed, "doc_id", ("text_crc32",)).select(
         "doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
+
+
+def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The class of near duplicates of every document, and how many other
+    documents it is linked to."""
+    return near_duplicates.near_duplicates(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents that hold an item of the benchmark, with that item."""
+    items = decontamination.split_items(read_table(spark, tables_dir, "benchmark"))
+    return decontamination.find_leaks(read_table(spark, tables_dir, "documents"), items)
