@@ -6,7 +6,7 @@
    whole band meet in a bucket.  Bands and rows are chosen so that a pair at the
    threshold meets with the wanted probability.
 3. Buckets with the same members are compared once.  Large ones are cut into
-   parts, and each pair of parts is a task of its own.
+   parts of one row each, and each pair of parts is compared on its own.
 4. Within a task the full n-gram sets decide.  A task returns one row per class
    with a partner: how many documents it is linked to there, and the smallest
    document of its linked group.  Pairs are never written out.
@@ -20,6 +20,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -111,11 +112,14 @@ def _shared(sets: list[np.ndarray], one: np.ndarray, two: np.ndarray) -> np.ndar
 def _compare(part: pa.Table, threshold: float) -> pa.Table:
     """The links between the classes of one part of a bucket, or between those
     of two parts."""
-    _, first = np.unique([k.hex() for k in part["key"].to_pylist()], return_index=True)
-    part = part.take(pa.array(first))
-    ids, copies, side = (part[c].to_numpy() for c in ("id", "copies", "side"))
-    sets = [np.frombuffer(g, np.uint64) for g in part["grams"].to_pylist()]
-    bands = np.stack([np.frombuffer(b, np.int64) for b in part["bands"].to_pylist()])
+    packed = part["classes"].combine_chunks()
+    side = np.repeat(part["side"].to_numpy(), pc.list_value_length(packed).to_numpy())
+    classes = pa.Table.from_struct_array(packed.flatten())
+    _, first = np.unique([k.hex() for k in classes["key"].to_pylist()], return_index=True)
+    side, classes = side[first], classes.take(pa.array(first))
+    ids, copies = classes["id"].to_numpy(), classes["copies"].to_numpy()
+    sets = [np.frombuffer(g, np.uint64) for g in classes["grams"].to_pylist()]
+    bands = np.stack([np.frombuffer(b, np.int64) for b in classes["bands"].to_pylist()])
     within = part["low"][0] == part["high"][0]
     one, two = (np.arange(len(ids)),) * 2 if within else (np.flatnonzero(side == 0), np.flatnonzero(side == 1))
     sizes, shared = np.array([len(s) for s in sets]), _shared(sets, one, two)
@@ -214,17 +218,18 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", n:
                .agg(F.count("*").alias("members"), F.sum("size").alias("grams"), F.bit_xor(member).alias("x"), F.bit_xor(F.xxhash64("key", F.lit(1))).alias("y"))
                .where("members > 1").groupBy("members", "grams", "x", "y").agg(F.min(F.struct("band", "value")).alias("bucket"))
                .select("bucket.*", F.ceil(F.greatest(F.col("members") / PART_CLASSES, F.col("grams") / PART_NGRAMS)).cast("int").alias("parts")))
-    own, other = F.pmod(F.xxhash64("key", F.lit(2)), F.col("parts")).cast("int"), F.col("other")
-    members = (met.join(buckets, ["band", "value"])
-               .withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-               .select("band", "value", F.least("own", other).alias("low"), F.greatest("own", other).alias("high"), "key",
-                       F.when(F.col("own") > other, 1).otherwise(0).alias("side"))).checkpoint()
+    members = met.join(buckets, ["band", "value"]).select(
+        "band", "value", "parts", F.pmod(F.xxhash64("key", F.lit(2)), F.col("parts")).cast("int").alias("part"), "key").checkpoint()
 
     wanted = classes.join(members.select("key").distinct(), "key", "left_semi")
     sets = (texts.join(wanted.select("id").distinct(), "id", "left_semi")
             .mapInArrow(collect_sets, "key binary, grams binary"))
     full = members.join(wanted.drop("size"), "key").join(sets, "key")
-    found = (full.groupBy("band", "value", "low", "high")
+    packed = (full.groupBy("band", "value", "parts", "part").agg(F.collect_list(F.struct("id", "copies", "key", "grams", "bands")).alias("classes"))
+              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))))
+    meetings = packed.select("band", "value", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"),
+                             (F.col("part") > F.col("other")).cast("int").alias("side"), "classes")
+    found = (meetings.groupBy("band", "value", "low", "high")
              .applyInArrow(lambda part: _compare(part, threshold), "id bigint, links bigint, nearest bigint").checkpoint())
 
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
