@@ -79,6 +79,13 @@ def _set_key(grams: np.ndarray) -> bytes:
     return np.array([grams.sum(), (grams * grams).sum()], np.uint64).tobytes()
 
 
+def _half(grams: np.ndarray) -> np.ndarray:
+    """The upper 32 bits of a set's hashes, which halve what is shuffled.  Two
+    different n-grams of a pair of 600-word texts coincide once in 10,000 pairs,
+    and then change the similarity by a thousandth."""
+    return np.unique((grams >> np.uint64(32)).astype(np.uint32))
+
+
 def _band_hashes(grams: np.ndarray, bands: int, rows: int) -> np.ndarray:
     flips, factors = _permutations(bands * rows)
     values = (grams >> np.uint64(32)).astype(np.uint32)
@@ -118,7 +125,7 @@ def _compare(part: pa.Table, threshold: float) -> pa.Table:
     _, first = np.unique([k.hex() for k in classes["key"].to_pylist()], return_index=True)
     side, classes = side[first], classes.take(pa.array(first))
     ids, copies = classes["id"].to_numpy(), classes["copies"].to_numpy()
-    sets = [np.frombuffer(g, np.uint64) for g in classes["grams"].to_pylist()]
+    sets = [np.frombuffer(g, np.uint32) for g in classes["grams"].to_pylist()]
     bands = np.stack([np.frombuffer(b, np.int64) for b in classes["bands"].to_pylist()])
     within = part["low"][0] == part["high"][0]
     one, two = (np.arange(len(ids)),) * 2 if within else (np.flatnonzero(side == 0), np.flatnonzero(side == 1))
@@ -203,7 +210,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", n:
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 sets = list(_ngram_sets(batch["text"].slice(start, 500), n))
-                yield pa.RecordBatch.from_pydict({"key": pa.array([_set_key(s) for s in sets], pa.binary()), "grams": pa.array([s.tobytes() for s in sets], pa.binary())})
+                yield pa.RecordBatch.from_pydict({"key": pa.array([_set_key(s) for s in sets], pa.binary()), "grams": pa.array([_half(s).tobytes() for s in sets], pa.binary())})
 
     texts = docs.select(F.col(key).cast("bigint").alias("id"), F.col(text).alias("text"))
     signed = texts.mapInArrow(sign, "id bigint, key binary, size bigint, bands binary").checkpoint()
