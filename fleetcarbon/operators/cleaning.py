@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetcarbon.functions.columns import passengers_or_zero, year_between
-from fleetcarbon.schema import DROPOFF, FIRST_YEAR, LAST_YEAR, PICKUP
+from fleetcarbon.schema import DROPOFF, FIRST_YEAR, FLEETS, LAST_YEAR, PICKUP
 
 ONE_DAY = "INTERVAL '1' DAY"
 MAX_MILES = 100.0
@@ -133,11 +133,11 @@ def rejection_funnel(rows: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFr
 
 def verify_clean(rows: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """Per fleet and rule: rows violating the rule, each rule counted on its
-    own, and whether the check passes.  One aggregation pass."""
-    aggs = [F.count(F.when(F.coalesce(r.violates(), F.lit(False)), F.lit(1))).alias(f"_v{i}")
-            for i, r in enumerate(rules)]
-    counts = rows.groupBy("fleet").agg(*aggs)
-    checks = [F.struct(F.lit(r.name).alias("check"), F.col(f"_v{i}").cast("bigint").alias("violations"))
-              for i, r in enumerate(rules)]
-    return counts.select("fleet", F.inline(F.array(*checks))).withColumn(
-        "passed", F.col("violations") == 0)
+    own, and whether the check passes.  One aggregation pass of conditional
+    counts, so a fleet without rows has its checks, too."""
+    checks = [(f.name, r) for f in FLEETS for r in rules]
+    counts = rows.agg(*[F.count(F.when((F.col("fleet") == fleet) & r.violates(), F.lit(1))).alias(f"_v{i}")
+                        for i, (fleet, r) in enumerate(checks)])
+    return counts.select(F.inline(F.array(*[
+        F.struct(F.lit(fleet).alias("fleet"), F.lit(r.name).alias("check"), F.col(f"_v{i}").alias("violations"))
+        for i, (fleet, r) in enumerate(checks)]))).withColumn("passed", F.col("violations") == 0)

@@ -35,14 +35,15 @@ def duplicate_summary(loaded: DataFrame) -> DataFrame:
              "n_groups")
 
 
-def approx_distinct_trips(loaded: DataFrame, rsd: float = 0.004) -> DataFrame:
-    """Per fleet: exact rows and a HyperLogLog++ estimate of distinct trips.
+def approx_distinct_trips(loaded: DataFrame, log_buckets: int = 16) -> DataFrame:
+    """Per fleet: exact rows and a HyperLogLog estimate of distinct trips.
 
-    No shuffle of trip rows: each task keeps one fixed-size sketch per
-    fleet.  ``rsd`` 0.4% keeps the estimate well inside 2% of the exact
-    count.
+    No shuffle of trip rows: each task keeps one fixed-size sketch per fleet of
+    a 64-bit hash of the trip.  The hash leaves out NULLs, so it also covers
+    which columns are NULL.  With 2^16 buckets the standard error is 0.4%.
     """
-    trip = F.struct(*[F.col(c) for c in TRIP_IDENTITY])
+    nulls = F.concat(*[F.col(c).isNull().cast("int").cast("string") for c in TRIP_IDENTITY])
+    trip = F.xxhash64(nulls, *TRIP_IDENTITY)
     return loaded.groupBy("fleet").agg(
         F.count(F.lit(1)).alias("n_rows"),
-        F.approx_count_distinct(trip, rsd).alias("approx_distinct"))
+        F.hll_sketch_estimate(F.hll_sketch_agg(trip, log_buckets)).alias("approx_distinct"))

@@ -33,28 +33,27 @@ def month_last_delivery(catalog: DataFrame) -> DataFrame:
     return catalog.groupBy("fleet", "data_month").agg(F.max("load_seq").alias("last_seq"))
 
 
-def survival_flag(rows: DataFrame, replacing_files: DataFrame, small: bool | None = None) -> DataFrame:
+def survival_flag(rows: DataFrame, replacing_files: DataFrame) -> DataFrame:
     """``rows`` plus ``kept``: whether the row survives the replay.
 
     ``rows`` carries ``fleet``, ``pickup_datetime`` and ``load_seq``;
     ``replacing_files`` are the catalog rows (``fleet``, ``data_month``,
     ``load_seq``) whose month replacement applies to them.  A row is erased
     when a replacing file of its fleet with a larger ``load_seq`` is for its
-    pickup month.  The per-month lookup is an aggregate of the file list,
-    so a size check of the file list (``small``) bounds it.
+    pickup month.  The lookup has one row per fleet and calendar month, however
+    many files there are, so it is always broadcast.
     """
-    small = fits_broadcast(replacing_files) if small is None else small
     last = month_last_delivery(replacing_files).select(
         F.col("fleet").alias("_r_fleet"), F.col("data_month").alias("_r_month"), "last_seq")
     cond = (F.col("fleet") == F.col("_r_fleet")) & (pickup_month() == F.col("_r_month"))
-    joined = rows.join(broadcast_if(last, small), cond, "left")
+    joined = rows.join(F.broadcast(last), cond, "left")
     kept = F.col("last_seq").isNull() | (F.col("last_seq") <= F.col("load_seq"))
     return joined.withColumn("kept", kept).drop("_r_fleet", "_r_month", "last_seq")
 
 
-def survivors(rows: DataFrame, replacing_files: DataFrame, small: bool | None = None) -> DataFrame:
+def survivors(rows: DataFrame, replacing_files: DataFrame) -> DataFrame:
     """Rows not erased by a later replacement (see :func:`survival_flag`)."""
-    return survival_flag(rows, replacing_files, small).where(F.col("kept")).drop("kept")
+    return survival_flag(rows, replacing_files).where(F.col("kept")).drop("kept")
 
 
 def trips_by_fleet(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
@@ -80,7 +79,7 @@ def loaded_rows(spark: SparkSession, base_dir: str, keep_seq: bool = False) -> D
     """
     catalog = catalog_of(spark, base_dir)
     small = fits_broadcast(catalog)
-    rows = survivors(conformed_rows(spark, base_dir, catalog, small=small), catalog, small)
+    rows = survivors(conformed_rows(spark, base_dir, catalog, small=small), catalog)
     return rows.select(*RAW_COLUMNS, *(["load_seq"] if keep_seq else []))
 
 

@@ -50,7 +50,7 @@ def check_accepted_values(models: dict[str, DataFrame], column: str = "taxi_type
     return out
 
 
-def quality_report(clean: DataFrame, lookup: DataFrame) -> DataFrame:
+def quality_report(clean: DataFrame, lookup: DataFrame, label: Column | None = None) -> DataFrame:
     """Rule verification of the clean rows, not-null tests and accepted-value
     tests in one result: model, check, column_name, failures, passed.
 
@@ -58,11 +58,12 @@ def quality_report(clean: DataFrame, lookup: DataFrame) -> DataFrame:
     matched (left) to the fleet factor, so one aggregation pass computes
     all of them: the staged columns are the clean columns renamed, and a
     fact row is a clean row inside the study window with a factor.  The
-    lookup's two tests are a second, tiny aggregation.
+    lookup's two tests are a second, tiny aggregation.  ``label`` is the fleet
+    label that the models give a row; rows are assigned to models by ``fleet``.
     """
     factor = lookup.select(F.upper("taxi_type").alias("_key"), "co2_grams_per_mile")
     rows = clean.join(F.broadcast(factor), F.upper(F.col("fleet")) == F.col("_key"), "left")
-    label = F.upper(F.col("fleet"))
+    label = F.upper(F.col("fleet")) if label is None else label
     secs = C.trip_seconds(PICKUP, DROPOFF)
     staged_cols = {"pickup_ts": F.col(PICKUP), "dropoff_ts": F.col(DROPOFF),
                    "trip_distance": F.col("trip_distance"), "passenger_count": F.col("passenger_count"),

@@ -8,7 +8,7 @@ report sorts or windows trip-level rows by fleet, a key with two values.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetcarbon.functions.columns import month_start, trip_co2_kgs, weekday_label
@@ -46,24 +46,20 @@ def rank_buckets(averages: DataFrame) -> DataFrame:
     )
 
 
-def _extremes(ranked: DataFrame) -> DataFrame:
-    """Heaviest and lightest bucket per fleet (and unit, if present); on a
-    tie the larger bucket value wins for both."""
-    keys = [c for c in ("taxi_type", "unit") if c in ranked.columns]
-    top = F.col("r_desc") == 1
-    low = F.col("r_asc") == 1
-    return ranked.groupBy(*keys).agg(
-        F.max(F.when(top, F.col("bucket"))).alias("heavy"),
-        F.max(F.when(top, F.col("avg_co2"))).alias("heavy_avg_co2"),
-        F.max(F.when(low, F.col("bucket"))).alias("light"),
-        F.max(F.when(low, F.col("avg_co2"))).alias("light_avg_co2"),
-    )
+def _extremes(averages: DataFrame, *keys: str) -> DataFrame:
+    """Heaviest and lightest bucket per ``keys``; on a tie the larger bucket
+    value wins for both, and a bucket without a mean never beats one with."""
+    heavy = F.max(F.struct("avg_co2", "bucket"))
+    light = F.max(F.struct((-F.col("avg_co2")).alias("less"), "bucket"))
+    return averages.groupBy(*keys).agg(heavy.alias("_heavy"), light.alias("_light")).select(
+        *keys, F.col("_heavy.bucket").alias("heavy"), F.col("_heavy.avg_co2").alias("heavy_avg_co2"),
+        F.col("_light.bucket").alias("light"), (-F.col("_light.less")).alias("light_avg_co2"))
 
 
 def bucket_extremes(core: DataFrame, bucket: str = "hour_of_day") -> DataFrame:
     """Per fleet: heavy_<unit>, its mean, light_<unit>, its mean."""
     unit = UNIT_OF_COLUMN[bucket]
-    ex = _extremes(rank_buckets(bucket_average(core, bucket)))
+    ex = _extremes(bucket_average(core, bucket), "taxi_type")
     return ex.select(
         "taxi_type",
         F.col("heavy").cast("bigint").alias(f"heavy_{unit}"),
@@ -89,13 +85,7 @@ def all_bucket_extremes(core: DataFrame) -> DataFrame:
                .agg((F.sum("_sum") / F.sum("_n")).alias("avg_co2"))
                .withColumn("unit", F.lit(unit)))
         per_unit = avg if per_unit is None else per_unit.unionByName(avg)
-    w = Window.partitionBy("taxi_type", "unit")
-    ranked = per_unit.select(
-        "taxi_type", "unit", "bucket", "avg_co2",
-        F.rank().over(w.orderBy(F.col("avg_co2").desc_nulls_last())).alias("r_desc"),
-        F.rank().over(w.orderBy(F.col("avg_co2").asc_nulls_last())).alias("r_asc"),
-    )
-    ex = _extremes(ranked)
+    ex = _extremes(per_unit, "taxi_type", "unit")
     return ex.select("taxi_type", "unit", F.col("heavy").cast("bigint"), "heavy_avg_co2",
                      F.col("light").cast("bigint"), "light_avg_co2")
 
@@ -122,22 +112,20 @@ def ordered_report(totals: DataFrame) -> DataFrame:
                          "taxi_type", "month", "total_co2_kg")
 
 
-def largest_trip(core: DataFrame) -> DataFrame:
+def largest_trip(core: DataFrame, fleets: list[str] = FLEET_LABELS) -> DataFrame:
     """Per fleet, the trip with the most CO2; earliest pickup on ties.
 
-    Two aggregation passes instead of a sort of every trip: the per-fleet
-    maximum (a hash aggregate), then, among the few trips reaching it, the
-    smallest (pickup, distance, speed) triple.  The maximum has one row per
-    fleet and is broadcast.
+    Each task keeps one trip of its fleet, and the best of these is the
+    result, so a fleet's trips are read once and never shuffled.
     """
     rows = core.where(F.col("trip_co2_kgs").isNotNull()).select(
         "taxi_type", "pickup_ts", "trip_distance", "avg_mph", "trip_co2_kgs")
-    top = rows.groupBy("taxi_type").agg(F.max("trip_co2_kgs").alias("_top"))
-    at_top = rows.join(F.broadcast(top), "taxi_type").where(F.col("trip_co2_kgs") == F.col("_top"))
-    best = at_top.groupBy("taxi_type").agg(
-        F.min(F.struct("pickup_ts", "trip_distance", "avg_mph", "trip_co2_kgs")).alias("_best"))
-    return best.select("taxi_type", "_best.pickup_ts", "_best.trip_distance", "_best.avg_mph",
-                       "_best.trip_co2_kgs")
+    best = None
+    for fleet in fleets:
+        own = (rows.where(F.col("taxi_type") == fleet)
+               .orderBy(F.desc("trip_co2_kgs"), "pickup_ts", "trip_distance", "avg_mph").limit(1))
+        best = own if best is None else best.unionByName(own)
+    return best
 
 
 def day_sample(fact: DataFrame, day: str = "2015-01-01", n: int = 1000) -> DataFrame:
@@ -150,49 +138,29 @@ def day_sample(fact: DataFrame, day: str = "2015-01-01", n: int = 1000) -> DataF
 
 
 QUANTILES = (("p50", 0.5), ("p90", 0.9), ("p99", 0.99))
-# Groups up to this many trips get exact nearest-rank quantiles from their
-# sorted values.  Larger groups use the sketch: its rank error is at most
-# n / accuracy plus the one rank of its ceil(q * n) convention, which stays
-# within 1% of n from n = 110 on (accuracy 10,000); the limit leaves a
-# tenfold margin.
-EXACT_QUANTILE_LIMIT = 1_000
 
 
-def co2_quantiles(core: DataFrame, accuracy: int = 10_000,
-                  exact_limit: int = EXACT_QUANTILE_LIMIT) -> DataFrame:
+def co2_quantiles(core: DataFrame) -> DataFrame:
     """Median, 90th and 99th percentile of trip CO2 per fleet and month.
 
-    One pass builds, per group, the count and a ``percentile_approx``
-    sketch (mergeable, built per task before the shuffle).  The sketch
-    answers with rank ceil(q * n), which in a small group can be more than
-    1% of the ranks away from q.  So if some group has at most
-    ``exact_limit`` trips, a second pass gathers the sorted values
-    of just those groups and takes the value at the nearest rank
-    round(q * n).  At full scale every fleet-month is far larger than the
-    limit and the second pass never runs.  The per-group result (one row
-    per fleet and month) is cached so the check does not recompute it.
+    The result is the value at the nearest rank, round(q * n), of each group.
+    Trips are counted by value first: distances come in hundredths of a mile,
+    so a month holds few distinct values however many trips it has, and the
+    running count over them finds every rank.
     """
     keys = ["taxi_type", "month"]
-    rows = core.where(F.col("trip_co2_kgs").isNotNull()).select(
-        "taxi_type", month_start("pickup_ts").alias("month"), "trip_co2_kgs")
-    sketched = rows.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n_trips"),
-        F.percentile_approx("trip_co2_kgs", [q for _, q in QUANTILES], accuracy).alias("_approx")).cache()
-    approx = [F.col("_approx")[i].alias(name) for i, (name, _) in enumerate(QUANTILES)]
-    small = sketched.where(F.col("n_trips") <= exact_limit).select(*keys)
-    if small.limit(1).count() == 0:
-        return sketched.select(*keys, "n_trips", *approx)
-    # ``small`` has at most one row per fleet and month of the study window.
-    exact_values = (rows.join(F.broadcast(small), keys, "left_semi")
-                    .groupBy(*keys).agg(F.array_sort(F.collect_list("trip_co2_kgs")).alias("_values")))
-    joined = sketched.join(exact_values, keys, "left")
-    n = F.col("n_trips")
-    outs = []
-    for i, (name, q) in enumerate(QUANTILES):
-        rank = F.least(F.greatest(F.round(F.lit(q) * n).cast("int"), F.lit(1)), n.cast("int"))
-        outs.append(F.when(F.col("_values").isNotNull(), F.element_at(F.col("_values"), rank))
-                    .otherwise(F.col("_approx")[i]).alias(name))
-    return joined.select(*keys, "n_trips", *outs)
+    counts = (core.where(F.col("trip_co2_kgs").isNotNull())
+              .groupBy("taxi_type", month_start("pickup_ts").alias("month"), "trip_co2_kgs")
+              .agg(F.count(F.lit(1)).alias("_trips")))
+    group = Window.partitionBy(*keys)
+    ranked = counts.withColumn("_upto", F.sum("_trips").over(group.orderBy("trip_co2_kgs"))).withColumn(
+        "n_trips", F.sum("_trips").over(group))
+
+    def at_rank(q: float) -> Column:
+        rank = F.greatest(F.round(F.lit(q) * F.col("n_trips")), F.lit(1.0))
+        return F.min(F.when(F.col("_upto") >= rank, F.col("trip_co2_kgs")))
+
+    return ranked.groupBy(*keys, "n_trips").agg(*[at_rank(q).alias(name) for name, q in QUANTILES])
 
 
 def fleet_monthly_kpis(fact: DataFrame) -> DataFrame:
@@ -241,21 +209,47 @@ def monthly_counts_and_totals(fact: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_trips"), F.sum("trip_co2_kgs").alias("total_co2_kg"))
 
 
+def _rated_trips(clean: DataFrame, lookup: DataFrame, *columns: Column) -> DataFrame:
+    """Clean rows of the study window, of fleets with a factor: ``taxi_type``,
+    ``month`` (of pickup), ``co2`` and ``columns``."""
+    factor = lookup.select(F.upper("taxi_type").alias("_key"), "co2_grams_per_mile")
+    rows = time_window(clean, PICKUP).join(F.broadcast(factor), F.upper("fleet") == F.col("_key"), "inner")
+    return rows.select(F.upper("fleet").alias("taxi_type"), month_start(PICKUP).alias("month"),
+                       trip_co2_kgs("trip_distance", "co2_grams_per_mile").alias("co2"), *columns)
 
 
 def zone_emissions(clean: DataFrame, lookup: DataFrame) -> DataFrame:
     """Trips and CO2 per fleet, pickup zone and pickup month.
 
-    Built from clean rows (the fact does not keep zones), inside the study
-    window and matched to the fleet factor like the fact.  A busy zone can
+    Built from clean rows, since the fact does not keep zones.  A busy zone can
     hold a large share of a fleet's trips; partial aggregation in each task
     keeps that from reaching the shuffle as more than one row per task.
     """
-    rows = time_window(clean, PICKUP).select(
-        F.upper("fleet").alias("taxi_type"), F.col("PULocationID").alias("zone"),
-        month_start(PICKUP).alias("month"), "trip_distance")
-    factor = lookup.select(F.upper("taxi_type").alias("_key"), "co2_grams_per_mile")
-    joined = rows.join(F.broadcast(factor), rows["taxi_type"] == factor["_key"], "inner")
-    co2 = trip_co2_kgs("trip_distance", "co2_grams_per_mile")
-    return joined.groupBy("taxi_type", "zone", "month").agg(
-        F.count(F.lit(1)).alias("n_trips"), F.sum(co2).alias("total_co2_kg"), F.avg(co2).alias("avg_co2"))
+    rows = _rated_trips(clean, lookup, F.col("PULocationID").alias("zone"))
+    return rows.groupBy("taxi_type", "zone", "month").agg(
+        F.count(F.lit(1)).alias("n_trips"), F.sum("co2").alias("total_co2_kg"), F.avg("co2").alias("avg_co2"))
+
+
+def payment_mix(clean: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Trips and CO2 per fleet, month and payment type, refunds apart.
+
+    A refund has a negative total; it counts as a trip of its own and is not
+    set off against another.  Unknown payment types and totals stay NULL.
+    """
+    rows = _rated_trips(clean, lookup, F.col("payment_type").cast("int").alias("payment_type"),
+                        (F.col("total_amount") < 0).alias("is_refund"))
+    return rows.groupBy("taxi_type", "month", "payment_type", "is_refund").agg(
+        F.count(F.lit(1)).alias("n_trips"), F.sum("co2").alias("total_co2_kg"))
+
+
+SURCHARGE_START = "2019-01-01 00:00:00"
+
+
+def congestion_exposure(clean: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Trips and CO2 of both fleets per month with and without a congestion
+    surcharge, from 2019 on.  An unknown surcharge is a group of its own, and a
+    refunded one counts as charged."""
+    since = clean.where(F.col(PICKUP) >= F.lit(SURCHARGE_START).cast("timestamp_ntz"))
+    rows = _rated_trips(since, lookup, (F.col("congestion_surcharge") != 0).alias("has_surcharge"))
+    return rows.groupBy("month", "has_surcharge").agg(
+        F.count(F.lit(1)).alias("n_trips"), F.sum("co2").alias("total_co2_kg"))

@@ -83,38 +83,26 @@ em AS (
 )"""
 
 def _fact_cte(source: str) -> str:
-    """Clean, stage, window, factor match and enrich the rows of ``source``."""
-    return LOADED_ROWS_CTE + f""",
+    """The fact from the clean rows of ``source``: ``rated`` gives every clean
+    trip its fleet's factor and seconds, ``fact`` keeps those of the decade that
+    have a factor."""
+    return LOADED_ROWS_CTE + f""",{FACTORS_CTE},
 clean AS (SELECT {RAW_COLS} FROM {source} WHERE {_KEEP_ALL}),
-staged AS (
-  SELECT upper(fleet) AS taxi_type, pickup_datetime AS pickup_ts, dropoff_datetime AS dropoff_ts,
-         passenger_count, trip_distance FROM clean
-),
-fct_trips AS (
-  SELECT taxi_type, pickup_ts, dropoff_ts, passenger_count, trip_distance FROM staged
-  WHERE pickup_ts >= TIMESTAMP '2015-01-01 00:00:00' AND pickup_ts < TIMESTAMP '2025-01-01 00:00:00'
-),{FACTORS_CTE},
-matched AS (
-  SELECT s.*, e.co2_grams_per_mile,
-         greatest(date_diff('second', s.pickup_ts, s.dropoff_ts), 0) AS secs
-  FROM fct_trips s JOIN em e ON upper(e.taxi_type) = upper(s.taxi_type)
+rated AS (
+  SELECT clean.*, upper(fleet) AS taxi_type, pickup_datetime AS pickup_ts, dropoff_datetime AS dropoff_ts,
+         (SELECT co2_grams_per_mile FROM em WHERE em.taxi_type = clean.fleet) AS co2_grams_per_mile,
+         greatest(0, date_diff('second', pickup_datetime, dropoff_datetime)) AS secs,
+         coalesce(year(pickup_datetime) BETWEEN 2015 AND 2024, false) AS in_decade
+  FROM clean
 ),
 fact AS (
   SELECT taxi_type, pickup_ts, dropoff_ts, passenger_count, trip_distance,
          secs / 60.0 AS trip_duration_minutes, secs / 3600.0 AS trip_duration_hours,
          CASE WHEN secs > 0 THEN trip_distance / (secs / 3600.0) ELSE 0.0 END AS avg_mph,
          (trip_distance * co2_grams_per_mile) / 1000.0 AS trip_co2_kgs,
-         CAST(extract('hour' FROM pickup_ts) AS BIGINT) AS hour_of_day,
-         CAST(extract('dow' FROM pickup_ts) AS BIGINT) AS day_of_week,
-         CAST(extract('week' FROM pickup_ts) AS BIGINT) AS week_of_year,
-         CAST(extract('month' FROM pickup_ts) AS BIGINT) AS month_of_year
-  FROM matched
-),
-core AS (
-  SELECT taxi_type, pickup_ts, trip_distance, avg_mph, trip_co2_kgs,
-         hour_of_day, day_of_week, week_of_year, month_of_year
-  FROM fact
-  WHERE pickup_ts >= TIMESTAMP '2015-01-01 00:00:00' AND pickup_ts < TIMESTAMP '2025-01-01 00:00:00'
+         CAST(hour(pickup_ts) AS BIGINT) AS hour_of_day, CAST(dayofweek(pickup_ts) AS BIGINT) AS day_of_week,
+         CAST(weekofyear(pickup_ts) AS BIGINT) AS week_of_year, CAST(month(pickup_ts) AS BIGINT) AS month_of_year
+  FROM rated WHERE in_decade AND co2_grams_per_mile IS NOT NULL
 )"""
 
 
@@ -146,8 +134,8 @@ SELECT r.fleet, CAST(r.step_no AS INTEGER), r.step, r.removed,
 FROM removed r JOIN fleets f USING (fleet)"""
 
 VERIFY_CLEAN_SQL = LOADED_ROWS_CTE + "\nSELECT fleet, check_name AS check, violations, violations = 0 AS passed FROM (\n" + "\nUNION ALL\n".join(
-    f"  SELECT fleet, '{n}' AS check_name, count(*) FILTER (WHERE coalesce({p}, false)) AS violations FROM loaded GROUP BY fleet"
-    for n, p in RULE_SQL) + "\n)"
+    f"  SELECT '{fleet}' AS fleet, '{n}' AS check_name, count(*) FILTER (WHERE {p}) AS violations FROM loaded WHERE fleet = '{fleet}'"
+    for fleet in ("yellow", "green") for n, p in RULE_SQL) + "\n)"
 
 _ROW_FUNCTIONS = {
     "year_between": "fleet, pickup_datetime, dropoff_datetime, (year(pickup_datetime) BETWEEN 2015 AND 2024 AND year(dropoff_datetime) BETWEEN 2015 AND 2024) AS years_ok",
@@ -171,11 +159,13 @@ TRIP_CO2_SQL = LOADED_ROWS_CTE + "," + FACTORS_CTE + """
 SELECT l.fleet, l.trip_distance, e.co2_grams_per_mile, (l.trip_distance * e.co2_grams_per_mile) / 1000.0 AS trip_co2_kgs
 FROM loaded l JOIN em e ON upper(e.taxi_type) = upper(l.fleet)"""
 
-STAGE_FLEET_SQL = FACT_CTE + "\nSELECT taxi_type, pickup_ts, dropoff_ts, passenger_count, trip_distance FROM staged"
-UNION_FLEETS_SQL = FACT_CTE + "\nSELECT * FROM fct_trips"
-JOIN_EMISSION_FACTOR_SQL = FACT_CTE + "\nSELECT taxi_type, pickup_ts, dropoff_ts, passenger_count, trip_distance, co2_grams_per_mile FROM matched"
+STAGE_FLEET_SQL = FACT_CTE + "\nSELECT taxi_type, pickup_ts, dropoff_ts, passenger_count, trip_distance FROM rated"
+UNION_FLEETS_SQL = FACT_CTE + "\nSELECT taxi_type, pickup_ts, dropoff_ts, passenger_count, trip_distance FROM rated WHERE in_decade"
+JOIN_EMISSION_FACTOR_SQL = FACT_CTE + "\nSELECT taxi_type, pickup_ts, dropoff_ts, passenger_count, trip_distance, co2_grams_per_mile FROM rated WHERE in_decade AND co2_grams_per_mile IS NOT NULL"
 ENRICH_TRIPS_SQL = FACT_CTE + "\nSELECT * FROM fact"
-REPORT_CORE_SQL = FACT_CTE + "\nSELECT * FROM core"
+REPORT_CORE_SQL = FACT_CTE + """
+SELECT taxi_type, pickup_ts, trip_distance, avg_mph, trip_co2_kgs, hour_of_day, day_of_week, week_of_year, month_of_year
+FROM fact"""
 
 EMISSION_FACTORS_SQL = "WITH " + FACTORS_CTE.strip() + "\nSELECT taxi_type, co2_grams_per_mile FROM em"
 CLASSIFY_VEHICLE_SQL = "WITH " + FACTORS_CTE.strip() + "\nSELECT vehicle_type, taxi_type FROM sheet"
@@ -187,16 +177,14 @@ _BUCKET_UNITS = (("hour", "hour_of_day"), ("dow", "day_of_week"), ("woy", "week_
 
 
 def _extremes_sql(unit: str, col: str) -> str:
+    """The largest bucket whose mean equals the fleet's highest, or lowest, mean."""
     return FACT_CTE + f""",
-stats AS (SELECT taxi_type, {col} AS b, avg(trip_co2_kgs) AS a FROM core GROUP BY 1, 2),
-ranked AS (
-  SELECT *, rank() OVER (PARTITION BY taxi_type ORDER BY a DESC NULLS LAST) AS rd,
-            rank() OVER (PARTITION BY taxi_type ORDER BY a ASC NULLS LAST) AS ra FROM stats
-)
+means AS (SELECT taxi_type, {col} AS bucket, avg(trip_co2_kgs) AS mean FROM fact GROUP BY ALL),
+ends AS (SELECT taxi_type, max(mean) AS most, min(mean) AS least FROM means GROUP BY ALL)
 SELECT taxi_type,
-       max(b) FILTER (WHERE rd = 1) AS heavy_{unit}, max(a) FILTER (WHERE rd = 1) AS heavy_{unit}_avg_co2,
-       max(b) FILTER (WHERE ra = 1) AS light_{unit}, max(a) FILTER (WHERE ra = 1) AS light_{unit}_avg_co2
-FROM ranked GROUP BY taxi_type"""
+       (SELECT max(bucket) FROM means m WHERE m.taxi_type = e.taxi_type AND mean = most) AS heavy_{unit}, most AS heavy_{unit}_avg_co2,
+       (SELECT max(bucket) FROM means m WHERE m.taxi_type = e.taxi_type AND mean = least) AS light_{unit}, least AS light_{unit}_avg_co2
+FROM ends e"""
 
 
 HOUR_EXTREMES_SQL = _extremes_sql("hour", "hour_of_day")
@@ -204,45 +192,37 @@ WEEKDAY_EXTREMES_SQL = _extremes_sql("dow", "day_of_week")
 WEEK_EXTREMES_SQL = _extremes_sql("woy", "week_of_year")
 MONTH_EXTREMES_SQL = _extremes_sql("moy", "month_of_year")
 
-ALL_BUCKET_EXTREMES_SQL = FACT_CTE + ",\n" + ",\n".join(
-    f"""s_{u} AS (SELECT taxi_type, '{u}' AS unit, {c} AS b, avg(trip_co2_kgs) AS a FROM core GROUP BY 1, 2, 3)"""
-    for u, c in _BUCKET_UNITS) + """,
-stats AS (""" + " UNION ALL ".join(f"SELECT * FROM s_{u}" for u, _ in _BUCKET_UNITS) + """),
-ranked AS (
-  SELECT *, rank() OVER (PARTITION BY taxi_type, unit ORDER BY a DESC NULLS LAST) AS rd,
-            rank() OVER (PARTITION BY taxi_type, unit ORDER BY a ASC NULLS LAST) AS ra FROM stats
-)
-SELECT taxi_type, unit, max(b) FILTER (WHERE rd = 1) AS heavy, max(a) FILTER (WHERE rd = 1) AS heavy_avg_co2,
-       max(b) FILTER (WHERE ra = 1) AS light, max(a) FILTER (WHERE ra = 1) AS light_avg_co2
-FROM ranked GROUP BY taxi_type, unit"""
+ALL_BUCKET_EXTREMES_SQL = "\nUNION ALL\n".join(
+    f"SELECT taxi_type, '{u}' AS unit, heavy_{u} AS heavy, heavy_{u}_avg_co2 AS heavy_avg_co2, "
+    f"light_{u} AS light, light_{u}_avg_co2 AS light_avg_co2 FROM ({_extremes_sql(u, c)})" for u, c in _BUCKET_UNITS)
 
 BUCKET_AVERAGE_SQL = FACT_CTE + """
-SELECT taxi_type, hour_of_day AS bucket, count(*) AS n_trips, avg(trip_co2_kgs) AS avg_co2 FROM core GROUP BY 1, 2"""
+SELECT taxi_type, hour_of_day AS bucket, count(*) AS n_trips, avg(trip_co2_kgs) AS avg_co2 FROM fact GROUP BY 1, 2"""
 
 RANK_BUCKETS_SQL = FACT_CTE + """,
-stats AS (SELECT taxi_type, hour_of_day AS bucket, avg(trip_co2_kgs) AS avg_co2 FROM core GROUP BY 1, 2)
-SELECT taxi_type, bucket, avg_co2,
-       CAST(rank() OVER (PARTITION BY taxi_type ORDER BY avg_co2 DESC NULLS LAST) AS INTEGER) AS r_desc,
-       CAST(rank() OVER (PARTITION BY taxi_type ORDER BY avg_co2 ASC NULLS LAST) AS INTEGER) AS r_asc
-FROM stats"""
+means AS (SELECT taxi_type, hour_of_day AS bucket, avg(trip_co2_kgs) AS mean FROM fact GROUP BY ALL)
+SELECT taxi_type, bucket, mean AS avg_co2,
+       CAST(1 + (SELECT count(*) FROM means o WHERE o.taxi_type = m.taxi_type AND o.mean > m.mean) AS INTEGER) AS r_desc,
+       CAST(1 + (SELECT count(*) FROM means o WHERE o.taxi_type = m.taxi_type AND o.mean < m.mean) AS INTEGER) AS r_asc
+FROM means m"""
 
 MONTHLY_TOTALS_SQL = FACT_CTE + """
-SELECT taxi_type, date_trunc('month', pickup_ts) AS month, sum(trip_co2_kgs) AS total_co2_kg FROM core GROUP BY 1, 2"""
+SELECT taxi_type, date_trunc('month', pickup_ts) AS month, sum(trip_co2_kgs) AS total_co2_kg FROM fact GROUP BY 1, 2"""
 
 MONTHLY_PIVOT_SQL = FACT_CTE + """,
-totals AS (SELECT taxi_type, date_trunc('month', pickup_ts) AS month, sum(trip_co2_kgs) AS total FROM core GROUP BY 1, 2)
+totals AS (SELECT taxi_type, date_trunc('month', pickup_ts) AS month, sum(trip_co2_kgs) AS total FROM fact GROUP BY 1, 2)
 SELECT month, max(total) FILTER (WHERE taxi_type = 'GREEN') AS GREEN, max(total) FILTER (WHERE taxi_type = 'YELLOW') AS YELLOW
 FROM totals GROUP BY month"""
 
 ORDERED_REPORT_SQL = FACT_CTE + """,
-totals AS (SELECT taxi_type, date_trunc('month', pickup_ts) AS month, sum(trip_co2_kgs) AS total_co2_kg FROM core GROUP BY 1, 2)
+totals AS (SELECT taxi_type, date_trunc('month', pickup_ts) AS month, sum(trip_co2_kgs) AS total_co2_kg FROM fact GROUP BY 1, 2)
 SELECT row_number() OVER (ORDER BY month, taxi_type) AS row_no, taxi_type, month, total_co2_kg FROM totals"""
 
 LARGEST_TRIP_SQL = FACT_CTE + """,
 ranked AS (
   SELECT *, row_number() OVER (PARTITION BY taxi_type ORDER BY trip_co2_kgs DESC, pickup_ts ASC,
                                                                trip_distance, avg_mph) AS rn
-  FROM core WHERE trip_co2_kgs IS NOT NULL
+  FROM fact WHERE trip_co2_kgs IS NOT NULL
 )
 SELECT taxi_type, pickup_ts, trip_distance, avg_mph, trip_co2_kgs FROM ranked WHERE rn = 1"""
 
@@ -256,12 +236,12 @@ GROUP BY 1, 2"""
 HOUR_WEEKDAY_PROFILE_SQL = FACT_CTE + """
 SELECT taxi_type, day_of_week, hour_of_day, count(*) AS n_trips, sum(trip_co2_kgs) AS total_co2_kg,
        avg(trip_co2_kgs) AS avg_co2
-FROM core GROUP BY 1, 2, 3"""
+FROM fact GROUP BY 1, 2, 3"""
 
 FLEET_AUDIT_SQL = FACT_CTE + """
 SELECT upper(taxi_type) AS taxi_type, count(*) AS n_trips,
        min(date_trunc('year', pickup_ts)) AS first_year_seen, max(date_trunc('year', pickup_ts)) AS last_year_seen
-FROM fct_trips GROUP BY 1"""
+FROM rated WHERE in_decade GROUP BY 1"""
 
 WEEKDAY_LABEL_SQL = FACT_CTE + """
 SELECT DISTINCT taxi_type, day_of_week,
@@ -277,6 +257,16 @@ SELECT fleet, CAST(sum(copies) AS BIGINT) AS n_rows, count(*) AS n_distinct,
        CAST(sum(copies) - count(*) AS BIGINT) AS n_repeats, count(*) FILTER (WHERE copies > 1) AS n_groups
 FROM groups GROUP BY fleet"""
 
+PAYMENT_MIX_SQL = FACT_CTE + """
+SELECT taxi_type, date_trunc('month', pickup_ts) AS month, CAST(payment_type AS INTEGER) AS payment_type, total_amount < 0 AS is_refund,
+       count(*) AS n_trips, sum(trip_distance * co2_grams_per_mile / 1000.0) AS total_co2_kg
+FROM rated WHERE in_decade AND co2_grams_per_mile IS NOT NULL GROUP BY ALL"""
+
+CONGESTION_EXPOSURE_SQL = FACT_CTE + """
+SELECT date_trunc('month', pickup_ts) AS month, congestion_surcharge <> 0 AS has_surcharge,
+       count(*) AS n_trips, sum(trip_distance * co2_grams_per_mile / 1000.0) AS total_co2_kg
+FROM rated WHERE in_decade AND year(pickup_ts) >= 2019 AND co2_grams_per_mile IS NOT NULL GROUP BY ALL"""
+
 ROW_COUNTS_SQL = FACT_CTE + """
 SELECT 'raw_yellow_all' AS table_name, (SELECT count(*) FROM loaded WHERE fleet = 'yellow') AS n_rows
 UNION ALL SELECT 'raw_green_all', (SELECT count(*) FROM loaded WHERE fleet = 'green')
@@ -468,7 +458,7 @@ _FACT_NOT_NULL = ("taxi_type", "pickup_ts", "dropoff_ts", "passenger_count", "tr
                   "week_of_year", "month_of_year")
 _NOT_NULL_ROWS = "\nUNION ALL ".join(
     [f"SELECT '{m}' AS model, '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS null_count "
-     f"FROM staged WHERE taxi_type = '{label}'" for m, label in (("stg_yellow", "YELLOW"), ("stg_green", "GREEN"))
+     f"FROM rated WHERE taxi_type = '{label}'" for m, label in (("stg_yellow", "YELLOW"), ("stg_green", "GREEN"))
      for c in _STAGED_NOT_NULL]
     + [f"SELECT 'fct_trips_enriched', '{c}', count(*) FILTER (WHERE {c} IS NULL) FROM fact" for c in _FACT_NOT_NULL]
     + [f"SELECT 'vehicle_emissions', '{c}', count(*) FILTER (WHERE {c} IS NULL) FROM em"
@@ -498,8 +488,8 @@ verified AS (
 ),
 not_null AS ({_NOT_NULL_ROWS}),
 accepted AS (
-  SELECT 'stg_yellow' AS model, count(*) FILTER (WHERE taxi_type NOT IN ('YELLOW')) AS failures FROM staged WHERE upper(taxi_type) = 'YELLOW'
-  UNION ALL SELECT 'stg_green', count(*) FILTER (WHERE taxi_type NOT IN ('GREEN')) FROM staged WHERE upper(taxi_type) = 'GREEN'
+  SELECT 'stg_yellow' AS model, count(*) FILTER (WHERE taxi_type NOT IN ('YELLOW')) AS failures FROM rated WHERE upper(taxi_type) = 'YELLOW'
+  UNION ALL SELECT 'stg_green', count(*) FILTER (WHERE taxi_type NOT IN ('GREEN')) FROM rated WHERE upper(taxi_type) = 'GREEN'
   UNION ALL SELECT 'fct_trips_enriched', count(*) FILTER (WHERE taxi_type IS NOT NULL AND taxi_type NOT IN ('YELLOW', 'GREEN')) FROM fact
 )
 SELECT model, check_name AS check, column_name, failures, failures = 0 AS passed FROM verified

@@ -402,7 +402,7 @@ def merge_monthly_totals(spark: SparkSession, d: str, cutoff: str = "2025-01-01
     touched = (after.select(F.upper("fleet").alias("taxi_type"), F.col("data_month").cast("timestamp_ntz").alias("month"))
                .unionByName(batch_rows.select(F.upper("fleet").alias("taxi_type"),
                                               loading.pickup_month().cast("timestamp_ntz").alias("month")))
-               .where(F.col("month").isNotNull()).distinct())
+               .where(facts.in_window("month")).distinct())
     touched_path = sinks.write_table(touched, f"{base}/touched_months")
     touched = sinks.read_path(spark, touched_path)
 

@@ -419,6 +419,16 @@ def zone_emissions(spark, d):
     return reports.zone_emissions(clean_rows(spark, d), factor_lookup(spark, d))
 
 
+def payment_mix(spark, d):
+    """Trips and CO2 per fleet, month and payment type, refunds apart."""
+    return reports.payment_mix(clean_rows(spark, d), factor_lookup(spark, d))
+
+
+def congestion_exposure(spark, d):
+    """Trips and CO2 per month with and without a congestion surcharge."""
+    return reports.congestion_exposure(clean_rows(spark, d), factor_lookup(spark, d))
+
+
 def weekday_label(spark, d):
     """Each fleet's weekday numbers with three-letter names."""
     return reports.weekday_labels(fact(spark, d))
@@ -427,9 +437,9 @@ def weekday_label(spark, d):
 # ---------------------------------------------------------------- quality
 
 def _staged_models(spark, d):
-    s = staged(spark, d)
-    return {"stg_yellow": s.where(F.col("taxi_type") == "YELLOW"),
-            "stg_green": s.where(F.col("taxi_type") == "GREEN")}
+    """Each fleet's staged rows, chosen by the fleet they were loaded for."""
+    clean = clean_rows(spark, d)
+    return {f"stg_{f.name}": facts.stage_fleet(clean.where(F.col("fleet") == f.name)) for f in FLEETS}
 
 
 def check_not_null(spark, d):

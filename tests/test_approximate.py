@@ -49,10 +49,10 @@ def test_quantiles_are_values_of_the_right_rank(spark, small_dir):
                 assert min(max(math.floor(q * n + 0.5), 1), n) in ranks, (r, q)
 
 
-def test_sketch_quantiles_meet_the_bound_in_large_groups(spark, odd_dir):
+def test_quantiles_meet_the_bound_in_large_groups(spark, odd_dir):
     core = Q.core(spark, odd_dir)
     by_group = _groups(core)
-    rows = reports.co2_quantiles(core, exact_limit=0).collect()
+    rows = reports.co2_quantiles(core).collect()
     checked = 0
     for r in rows:
         values = sorted(by_group[(r["taxi_type"], r["month"].date())])

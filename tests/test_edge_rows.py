@@ -79,8 +79,10 @@ def test_funnel_counts_first_failing_rule_only(spark):
         [("yellow", dt.datetime(2024, 3, 4, 10), dt.datetime(2024, 3, 4, 10, 30), 0, 0.0, "both")], SCHEMA)
     funnel = {r["step"]: r["removed"] for r in cleaning.rejection_funnel(rows).collect()}
     assert funnel["drop_no_passengers"] == 1 and funnel["drop_nonpositive_distance"] == 0
-    checks = {r["check"]: r["violations"] for r in cleaning.verify_clean(rows).collect()}
-    assert checks["drop_no_passengers"] == 1 and checks["drop_nonpositive_distance"] == 1
+    # Both fleets have all six checks, also the one without rows.
+    checks = {(r["fleet"], r["check"]): r["violations"] for r in cleaning.verify_clean(rows).collect()}
+    assert len(checks) == 12 and not any(n for (fleet, _), n in checks.items() if fleet == "green")
+    assert checks["yellow", "drop_no_passengers"] == 1 and checks["yellow", "drop_nonpositive_distance"] == 1
 
 
 def _fact(spark, edge_rows, grams=380.0):

@@ -38,6 +38,8 @@ CASES = {
     "monthly_pivot": (Q.monthly_pivot, S.MONTHLY_PIVOT_SQL),
     "ordered_report": (Q.ordered_report, S.ORDERED_REPORT_SQL),
     "largest_trip": (Q.largest_trip, S.LARGEST_TRIP_SQL),
+    "payment_mix": (Q.payment_mix, S.PAYMENT_MIX_SQL),
+    "congestion_exposure": (Q.congestion_exposure, S.CONGESTION_EXPOSURE_SQL),
     "fleet_monthly_kpis": (Q.fleet_monthly_kpis, S.FLEET_MONTHLY_KPIS_SQL),
     "hour_weekday_profile": (Q.hour_weekday_profile, S.HOUR_WEEKDAY_PROFILE_SQL),
     "fleet_audit": (Q.fleet_audit, S.FLEET_AUDIT_SQL),
