@@ -69,16 +69,16 @@ def conform_fleet(trips: DataFrame, fleet: Fleet, catalog: DataFrame,
     files = catalog.select(
         F.col("file_name").alias("_file"), F.col("fleet").alias("_file_fleet"), *keep,
         *[_has_column_flag(n) for n, _ in KEPT_COLUMNS])
-    present = set(trips.columns)
+    present = {c.lower(): c for c in trips.columns}  # a file may spell Airport_fee
     match = (trips["source_file"] == files["_file"]) & (files["_file_fleet"] == F.lit(fleet.name))
     joined = trips.join(broadcast_if(files, small), match, "inner")
 
     def kept(name: str, dtype: T.DataType) -> Column:
-        if name not in present:
+        if name.lower() not in present:
             return F.lit(None).cast(dtype).alias(name)
         raw = F.col(name)
         value = round_to_int(raw) if isinstance(dtype, T.IntegerType) and isinstance(
-            trips.schema[name].dataType, (T.DoubleType, T.FloatType)) else raw.cast(dtype)
+            trips.schema[present[name.lower()]].dataType, (T.DoubleType, T.FloatType)) else raw.cast(dtype)
         return F.when(F.col(_has_column_flag(name)), value).alias(name)
 
     return joined.select(

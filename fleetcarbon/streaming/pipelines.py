@@ -1,39 +1,35 @@
 """Streaming ingest, cleaning, monthly totals and rejection counts.
 
-Trip files are read as a file stream as they land in the landing folder
-(files are picked up in arrival order, a bounded number per micro-batch).
-Rows are conformed against the delivery listing (a static, size-checked
-broadcast side), so rows of unreadable or unlisted files never enter.
-There is no month replacement here: a redelivered month appears once per
-delivery.
-
-Every query keeps its progress in a checkpoint under the session's shared
-checkpoint folder, so a stopped stream resumes where it left off:
-
-* appends go to a Parquet file sink, whose commit log makes each input row
-  land exactly once across restarts;
-* aggregations keep their state in the checkpoint and append the rows each
-  micro-batch changed, tagged with the batch id, to a change log; the
-  current result is the latest logged row per key.  A replayed batch logs
-  identical rows under the same id, so reading stays exactly-once, and
-  nothing is ever deleted.
-
-No watermark is set: a row counts however late it arrives.  The state holds
-one entry per fleet and month (or fleet and rule), so it stays small.
+The stream is the names of trip files as they land, a bounded number per
+micro-batch.  Each file is then read with its own schema and conformed against
+the delivery listing, so files that differ in columns and types need no common
+schema beforehand.  Rows of unlisted files never enter.  There is no month
+replacement here: a redelivered month appears once per delivery.
+
+What a job keeps of a file (its rows, or counts over them) is written to a new
+folder, and a log names the folders of each micro-batch once all are written.
+After a restart, a micro-batch that was cut off is done anew under new folders;
+readers take one complete attempt of each, so every file counts exactly once and
+nothing is deleted.  A file that can't be read is logged with its error, and
+taken in when it is delivered again under a new name.
+
+Totals are sums over the counts kept per file, so a row counts however late it
+arrives, and no state is held between micro-batches.
 """
 
 from __future__ import annotations
 
 import logging
+import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from fleetcarbon.functions.columns import month_start
-from fleetcarbon.operators import cleaning, facts, factors
+from fleetcarbon.operators import cleaning, facts, factors, reports
 from fleetcarbon.schema import FACT_COLUMNS, FLEETS, RAW_COLUMNS, Fleet
 from fleetcarbon.session import workspace
 from fleetcarbon.sources import landing, sinks, tables
@@ -41,6 +37,11 @@ from fleetcarbon.sources import landing, sinks, tables
 log = logging.getLogger("fleetcarbon")
 
 FILES_PER_TRIGGER = 16
+LOG_SCHEMA = "batch_id bigint, attempt string, file string, folder string, error string"
+FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+# What Spark says of a file that is no readable Parquet; any other failure
+# stops the stream, which then repeats the micro-batch.
+UNREADABLE = ("FAILED_READ_FILE", "CANNOT_READ_FILE_FOOTER", "UNABLE_TO_INFER_SCHEMA", "is not a Parquet file")
 
 
 @dataclass(frozen=True)
@@ -55,124 +56,91 @@ class StreamPaths:
         return StreamPaths(f"{base}/checkpoint", f"{base}/output")
 
 
-def trip_file_stream(spark: SparkSession, landing_dir: str, fleet: Fleet, file_glob: str | None = None,
-                     schema: T.StructType | str | None = None) -> DataFrame:
-    """A fleet's trip files as a stream, a bounded number of files per batch.
-
-    Streams need their schema up front: pass the fleet's widest schema, or
-    leave it to be taken from the files already landed.  Files that cannot
-    be read are skipped by the source; the listing reports them.
-    """
-    glob = file_glob or f"{fleet.table}*.parquet"
-    if schema is None:
-        schema = spark.read.option("pathGlobFilter", glob).parquet(landing_dir).schema
-    return (spark.readStream.schema(schema)
-            .option("pathGlobFilter", glob)
-            .option("maxFilesPerTrigger", FILES_PER_TRIGGER)
-            .option("ignoreCorruptFiles", "true")
-            .parquet(landing_dir))
-
-
-def conformed_stream(spark: SparkSession, landing_dir: str, listing: DataFrame) -> DataFrame:
-    """Conformed rows of every fleet's landed files (no replacement)."""
-    catalog = landing.delivery_catalog(listing)
-    parts = [landing.conform_fleet(trip_file_stream(spark, landing_dir, f), f, catalog, keep=())
-             for f in FLEETS]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select(*RAW_COLUMNS)
-
-
-def fact_stream(spark: SparkSession, landing_dir: str, listing: DataFrame, lookup: DataFrame) -> DataFrame:
-    """The enriched fact computed continuously from landed rows."""
-    clean = cleaning.clean_trips(conformed_stream(spark, landing_dir, listing))
-    return facts.build_fact(clean, lookup).select(*FACT_COLUMNS)
+def _fleet_of(file: str) -> Fleet:
+    return next(f for f in FLEETS if file.rpartition("/")[2].startswith(f.table))
+
+
+def take_landed_files(spark: SparkSession, d: str, paths: StreamPaths, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Take in the files landed in ``d`` since the last run, and return what
+    ``keep`` makes of the conformed rows of every file so far."""
+    catalog = landing.delivery_catalog(tables.read_listing(spark, d))
+
+    def kept(rows: DataFrame, fleet: Fleet) -> DataFrame:
+        return keep(landing.conform_fleet(rows, fleet, catalog, keep=()))
+
+    def take(batch: DataFrame, batch_id: int) -> None:
+        attempt, entries = uuid.uuid4().hex, []
+        for number, (file,) in enumerate(batch.collect()):  # FILES_PER_TRIGGER names at most
+            folder, error = f"{paths.output}/data/{attempt}/{number}", None
+            try:
+                kept(spark.read.parquet(file), _fleet_of(file)).write.parquet(folder)
+            except (PySparkException, Py4JJavaError) as failure:
+                if not any(sign in str(failure) for sign in UNREADABLE):
+                    raise
+                folder, error = None, str(failure).splitlines()[0]
+                log.warning("skipped unreadable file %s: %s", file, error)
+            entries.append((batch_id, attempt, file, folder, error))
+        spark.createDataFrame(entries, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{paths.output}/files")
+
+    names = ",".join(f"{f.table}*.parquet" for f in FLEETS)
+    (spark.readStream.format("binaryFile").schema(FILE_SCHEMA).option("pathGlobFilter", f"{{{names}}}")
+     .option("maxFilesPerTrigger", FILES_PER_TRIGGER).load(d).select("path")
+     .writeStream.foreachBatch(take).option("checkpointLocation", paths.checkpoint)
+     .trigger(availableNow=True).start().awaitTermination())
+
+    first = FLEETS[0]
+    nothing = spark.createDataFrame([], f"{first.pickup_col} timestamp_ntz, {first.dropoff_col} timestamp_ntz, source_file string")
+    schema = kept(nothing, first).schema
+    folders = [r["folder"] for r in file_log(spark, paths).where("folder is not null").select("folder").collect()]
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+
+
+def file_log(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """One row per file taken in: ``batch_id``, ``attempt``, ``file``, the
+    ``folder`` of what was kept of it, or the ``error`` that made it unreadable."""
+    try:
+        entries = sinks.read_path(spark, f"{paths.output}/files")
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], LOG_SCHEMA)  # no file has landed yet
+    return entries.join(entries.groupBy("batch_id").agg(F.min("attempt").alias("attempt")), ["batch_id", "attempt"])
 
 
 def report_unreadable(listing: DataFrame, path: str) -> None:
-    """Write the listing's unreadable files, the files the stream skips."""
+    """Write the files that the listing calls unreadable."""
     bad = listing.where(~F.col("readable")).select("file_name", "fleet", "data_month", "delivered_at")
     sinks.write_table(bad, path)
     for r in sinks.read_path(listing.sparkSession, path).collect():
         log.warning("skipped unreadable delivery %s", r["file_name"])
 
 
-def run_append(stream: DataFrame, paths: StreamPaths, partition_by: tuple[str, ...] = ()) -> None:
-    """Append a stream to a Parquet table until the landed files are done."""
-    writer = (stream.writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", paths.checkpoint).option("path", paths.output)
-              .trigger(availableNow=True))
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.start().awaitTermination()
-
-
-def run_updates(aggregated: DataFrame, paths: StreamPaths) -> None:
-    """Maintain an aggregation; every micro-batch appends the keys whose
-    values changed, with its batch id, to the change log at ``paths.output``."""
-    def log_changes(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(paths.output)
-
-    (aggregated.writeStream.outputMode("update").foreachBatch(log_changes)
-     .option("checkpointLocation", paths.checkpoint).trigger(availableNow=True)
-     .start().awaitTermination())
-
-
-def latest_values(spark: SparkSession, paths: StreamPaths, keys: list[str], schema: str) -> DataFrame:
-    """The current aggregation result: per key, the row of its latest batch.
-
-    The log holds one row per key and batch that changed it, so it stays
-    small (keys times batches); a replayed batch's identical rows collapse.
-    Keys may be NULL (rows no rule rejects), so they match NULL-safely.
-    """
-    try:
-        log_rows = sinks.read_path(spark, paths.output)
-    except AnalysisException as missing:
-        if missing.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], schema)  # no batch has produced rows yet
-    last = log_rows.groupBy(*keys).agg(F.max("batch_id").alias("_last")).select(
-        *[F.col(k).alias(f"_k_{k}") for k in keys], "_last")
-    match = F.col("batch_id") == F.col("_last")
-    for k in keys:
-        match = match & F.col(k).eqNullSafe(F.col(f"_k_{k}"))
-    columns = [c.split()[0] for c in schema.split(",")]
-    return (log_rows.join(last, match, "left_semi")
-            .dropDuplicates([*keys, "batch_id"]).select(*columns))
-
-
 # ---------------------------------------------------------------- jobs
 
 def raw_ingest(spark: SparkSession, d: str, paths: StreamPaths | None = None) -> DataFrame:
     """Ingest landed trip files into the raw table, exactly once per row."""
     paths = paths or StreamPaths.fresh(spark, "streaming_raw_ingest")
-    listing = tables.read_listing(spark, d)
-    report_unreadable(listing, f"{workspace(spark, 'streaming_raw_ingest_report')}/unreadable_files")
-    run_append(conformed_stream(spark, d, listing), paths, partition_by=("fleet",))
-    return sinks.read_path(spark, paths.output).select(*RAW_COLUMNS)
+    report_unreadable(tables.read_listing(spark, d), f"{workspace(spark, 'streaming_raw_ingest_report')}/unreadable_files")
+    return take_landed_files(spark, d, paths, lambda rows: rows.select(*RAW_COLUMNS))
+
+
+def _enriched(spark: SparkSession, d: str) -> Callable[[DataFrame], DataFrame]:
+    lookup = factors.emission_factors(tables.read_factor_sheet(spark, d))
+    return lambda rows: facts.build_fact(cleaning.clean_trips(rows), lookup).select(*FACT_COLUMNS)
 
 
 def clean_append(spark: SparkSession, d: str, paths: StreamPaths | None = None) -> DataFrame:
     """Clean, stage and enrich landed rows continuously into the fact table."""
-    paths = paths or StreamPaths.fresh(spark, "streaming_clean_append")
-    listing = tables.read_listing(spark, d)
-    lookup = factors.emission_factors(tables.read_factor_sheet(spark, d))
-    run_append(fact_stream(spark, d, listing, lookup), paths)
-    return sinks.read_path(spark, paths.output).select(*FACT_COLUMNS)
+    return take_landed_files(spark, d, paths or StreamPaths.fresh(spark, "streaming_clean_append"), _enriched(spark, d))
 
 
 def monthly_totals(spark: SparkSession, d: str, paths: StreamPaths | None = None) -> DataFrame:
-    """Trips and CO2 per fleet and pickup month over the fact stream."""
-    paths = paths or StreamPaths.fresh(spark, "streaming_monthly_totals")
-    listing = tables.read_listing(spark, d)
-    lookup = factors.emission_factors(tables.read_factor_sheet(spark, d))
-    fact = fact_stream(spark, d, listing, lookup)
-    totals = fact.groupBy("taxi_type", month_start("pickup_ts").alias("month")).agg(
-        F.count(F.lit(1)).alias("n_trips"), F.sum("trip_co2_kgs").alias("total_co2_kg"))
-    run_updates(totals, paths)
-    return latest_values(spark, paths, ["taxi_type", "month"],
-                         "taxi_type string, month timestamp_ntz, n_trips bigint, total_co2_kg double")
+    """Trips and CO2 per fleet and pickup month over the landed rows."""
+    enriched = _enriched(spark, d)
+    per_file = take_landed_files(spark, d, paths or StreamPaths.fresh(spark, "streaming_monthly_totals"),
+                                 lambda rows: reports.monthly_counts_and_totals(enriched(rows)))
+    return per_file.groupBy("taxi_type", "month").agg(
+        F.sum("n_trips").alias("n_trips"), F.sum("total_co2_kg").alias("total_co2_kg"))
 
 
 def funnel_from_counts(counts: DataFrame) -> DataFrame:
@@ -196,10 +164,8 @@ def funnel_from_counts(counts: DataFrame) -> DataFrame:
 
 def rejection_funnel(spark: SparkSession, d: str, paths: StreamPaths | None = None) -> DataFrame:
     """Running per-rule rejection counts over the landed rows."""
-    paths = paths or StreamPaths.fresh(spark, "streaming_rejection_funnel")
-    listing = tables.read_listing(spark, d)
-    rows = conformed_stream(spark, d, listing)
-    counts = (rows.select("fleet", cleaning.first_failing_rule().alias("rule"))
-              .groupBy("fleet", "rule").agg(F.count(F.lit(1)).alias("n")))
-    run_updates(counts, paths)
-    return funnel_from_counts(latest_values(spark, paths, ["fleet", "rule"], "fleet string, rule string, n bigint"))
+    def counts(rows: DataFrame) -> DataFrame:
+        return (rows.select("fleet", cleaning.first_failing_rule().alias("rule"))
+                .groupBy("fleet", "rule").agg(F.count(F.lit(1)).alias("n")))
+
+    return funnel_from_counts(take_landed_files(spark, d, paths or StreamPaths.fresh(spark, "streaming_rejection_funnel"), counts))
