@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetcarbon.operators.joins import bounded_broadcast, broadcast_if, fits_broadcast
+from fleetcarbon.operators.joins import bounded_broadcast, fits_broadcast
 from fleetcarbon.schema import FLEETS, PICKUP, RAW_COLUMNS
 from fleetcarbon.sources import landing, tables
 
