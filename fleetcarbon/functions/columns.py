@@ -24,6 +24,7 @@ __all__ = [
     "week_of_year",
     "month_of_year",
     "year_between",
+    "hour_start",
     "month_start",
     "year_start",
     "next_month_start",
@@ -127,6 +128,11 @@ def year_between(ts: Column | str, first: int, last: int) -> Column:
     return (t >= ntz(f"{first:04d}-01-01 00:00:00")) & (t < ntz(f"{last + 1:04d}-01-01 00:00:00"))
 
 
+def hour_start(hours: Column | str) -> Column:
+    """First instant, zone-free, of an hour counted from 0001-01-01 00:00."""
+    return F.expr(_EPOCH_ORIGIN) + F.make_dt_interval(hours=as_col(hours).cast("int"))
+
+
 def month_start(ts: Column | str) -> Column:
     """First instant of the month, zone-free."""
     return F.trunc(as_col(ts).cast("date"), "month").cast("timestamp_ntz")

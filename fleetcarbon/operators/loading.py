@@ -241,10 +241,9 @@ class NoMonthLoaded(RuntimeError):
     """Months were requested and not one of them had a readable file."""
 
 
-def load_status(spark: SparkSession, listing: DataFrame, trips_by: dict[str, DataFrame],
-                first_month: str = "2015-01", last_month: str = "2024-12") -> DataFrame:
-    """Per requested fleet-month: 'loaded', 'unreadable' or 'missing', the
-    number of files delivered for it and the rows of its readable files.
+def month_status(spark: SparkSession, listing: DataFrame, first_month: str = "2015-01", last_month: str = "2024-12") -> DataFrame:
+    """Per requested fleet-month: 'loaded', 'unreadable' or 'missing', and the
+    number of files delivered for it.
 
     Raises :class:`NoMonthLoaded` when months were requested and none has a
     readable file (checked on the listing, which is small).
@@ -253,17 +252,19 @@ def load_status(spark: SparkSession, listing: DataFrame, trips_by: dict[str, Dat
     per_month = listing.groupBy("fleet", F.col("data_month").alias("month")).agg(
         F.count(F.lit(1)).alias("n_files"),
         F.count(F.when(F.col("readable"), F.lit(1))).alias("n_readable"))
-    status_rows = wanted.join(per_month, ["fleet", "month"], "left")
-    n_wanted_loaded = status_rows.where(F.col("n_readable") > 0).limit(1).count()
-    if wanted.limit(1).count() > 0 and n_wanted_loaded == 0:
+    found = wanted.join(per_month, ["fleet", "month"], "left")
+    if wanted.limit(1).count() > 0 and found.where(F.col("n_readable") > 0).limit(1).count() == 0:
         raise NoMonthLoaded(f"no readable file for any month {first_month}..{last_month}")
-    catalog = landing.delivery_catalog(listing)
-    rows = late_rows(trips_by, catalog).groupBy("fleet", F.col("data_month").alias("month")).agg(
-        F.sum("n_rows").alias("n_rows"))
     status = (F.when(F.col("n_readable") > 0, F.lit("loaded"))
               .when(F.col("n_files") > 0, F.lit("unreadable"))
               .otherwise(F.lit("missing")))
-    return status_rows.join(rows, ["fleet", "month"], "left").select(
-        "fleet", "month", status.alias("status"),
-        F.coalesce("n_files", F.lit(0)).cast("bigint").alias("n_files"),
-        F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows"))
+    return found.select("fleet", "month", status.alias("status"), F.coalesce("n_files", F.lit(0)).cast("bigint").alias("n_files"))
+
+
+def load_status(spark: SparkSession, listing: DataFrame, trips_by: dict[str, DataFrame],
+                first_month: str = "2015-01", last_month: str = "2024-12") -> DataFrame:
+    """:func:`month_status` with ``n_rows``, the rows of the readable files."""
+    status = month_status(spark, listing, first_month, last_month)
+    rows = late_rows(trips_by, landing.delivery_catalog(listing)).groupBy("fleet", F.col("data_month").alias("month")).agg(
+        F.sum("n_rows").alias("n_rows"))
+    return status.join(rows, ["fleet", "month"], "left").withColumn("n_rows", F.coalesce("n_rows", F.lit(0)).cast("bigint"))

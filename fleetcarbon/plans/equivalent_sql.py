@@ -503,3 +503,57 @@ SELECT upper(c.fleet) AS taxi_type, c.PULocationID AS zone, date_trunc('month',
 FROM clean c JOIN em e ON upper(e.taxi_type) = upper(c.fleet)
 WHERE c.pickup_datetime >= TIMESTAMP '2015-01-01 00:00:00' AND c.pickup_datetime < TIMESTAMP '2025-01-01 00:00:00'
 GROUP BY 1, 2, 3"""
+
+# Every hour of a trip is listed, then the seconds it shares with the trip.
+HOURLY_EMISSION_INVENTORY_SQL = FACT_CTE + """,
+runs AS (
+  SELECT taxi_type, trip_co2_kgs, pickup_ts AS a, greatest(pickup_ts, coalesce(dropoff_ts, pickup_ts)) AS b FROM fact
+),
+hours AS (
+  SELECT *, unnest(generate_series(date_trunc('hour', a), b, INTERVAL 1 HOUR)) AS hour FROM runs
+)
+SELECT taxi_type, hour, count(*) AS n_trips,
+       sum(trip_co2_kgs * CASE WHEN a = b THEN 1.0
+           ELSE date_diff('microsecond', greatest(a, hour), least(b, hour + INTERVAL 1 HOUR)) / date_diff('microsecond', a, b) END) AS co2_kg
+FROM hours WHERE hour < b OR a = b GROUP BY taxi_type, hour"""
+
+MONTHLY_TREND_SQL = FACT_CTE + """,
+months AS (
+  SELECT taxi_type, month,
+         coalesce((SELECT sum(trip_co2_kgs) FROM fact f WHERE f.taxi_type = g.taxi_type AND date_trunc('month', f.pickup_ts) = g.month), 0) AS total,
+         EXISTS (SELECT 1 FROM trip_files t WHERE t.readable AND upper(t.fleet) = g.taxi_type AND t.data_month = g.month) AS has_file
+  FROM (SELECT * FROM (VALUES ('YELLOW'), ('GREEN')) f(taxi_type),
+          (SELECT unnest(generate_series(TIMESTAMP '2015-01-01', TIMESTAMP '2024-12-01', INTERVAL 1 MONTH)) AS month)) g
+)
+SELECT m.taxi_type, m.month, m.total AS total_co2_kg, m.has_file,
+       (SELECT m.total / o.total FROM months o WHERE o.taxi_type = m.taxi_type AND o.month = m.month - INTERVAL 1 YEAR
+          AND o.has_file AND m.has_file AND o.total <> 0) AS ratio_to_year_ago,
+       (SELECT CASE WHEN count(*) FILTER (WHERE o.has_file) = 12 THEN sum(o.total) END FROM months o
+        WHERE o.taxi_type = m.taxi_type AND o.month <= m.month AND o.month > m.month - INTERVAL 1 YEAR) AS twelve_month_co2_kg
+FROM months m"""
+
+HALF_CO2_ROUTES_SQL = FACT_CTE + """,
+routes AS (
+  SELECT taxi_type, PULocationID, DOLocationID, count(*) AS n_trips, CAST(round(sum(trip_distance) * 1000) AS BIGINT) AS miles,
+         sum(trip_distance * co2_grams_per_mile / 1000.0) AS co2
+  FROM rated
+  WHERE in_decade AND co2_grams_per_mile IS NOT NULL AND PULocationID IS NOT NULL AND DOLocationID IS NOT NULL AND trip_distance IS NOT NULL
+  GROUP BY ALL
+),
+compared AS (
+  SELECT r.*, (SELECT coalesce(sum(o.miles), 0) FROM routes o WHERE o.taxi_type = r.taxi_type AND o.miles > r.miles) AS longer,
+         (SELECT sum(o.miles) FROM routes o WHERE o.taxi_type = r.taxi_type) AS everything,
+         (SELECT sum(o.co2) FILTER (WHERE o.miles >= r.miles) / sum(o.co2) FROM routes o WHERE o.taxi_type = r.taxi_type) AS share
+  FROM routes r
+)
+SELECT taxi_type, PULocationID, DOLocationID, n_trips, co2 AS total_co2_kg, share AS cumulative_share
+FROM compared WHERE 2 * longer < everything"""
+
+FLEET_SWITCH_SCENARIOS_SQL = FACT_CTE + r""",
+vehicles AS (
+  SELECT lower(regexp_replace(vehicle_type, '^\s+|\s+$', '', 'g')) AS vehicle, avg(co2_value) AS factor
+  FROM sheet WHERE co2_value IS NOT NULL GROUP BY 1
+)
+SELECT f.taxi_type, CAST(year(f.pickup_ts) AS INTEGER) AS year, v.vehicle, v.factor AS co2_grams_per_mile,
+       sum(f.trip_co2_kgs) AS actual_co2_kg, sum(f.trip_distance * v.factor) / 1000 AS scenario_co2_kg
+FROM fact f, vehicles v WHERE v.vehicle <> '' GROUP BY ALL"""

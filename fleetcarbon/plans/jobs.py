@@ -23,7 +23,7 @@ from fleetcarbon.operators import cleaning, facts, factors, loading, quality, re
 from fleetcarbon.operators.joins import bounded_broadcast
 from fleetcarbon.schema import FLEETS, PICKUP, RAW_COLUMNS
 from fleetcarbon.session import workspace
-from fleetcarbon.sources import landing, sinks, tables
+from fleetcarbon.sources import landing, monthly_store, sinks, tables
 
 log = logging.getLogger("fleetcarbon")
 
@@ -85,6 +85,35 @@ def load_raw_trips(spark: SparkSession, d: str,
     return out_df
 
 
+def extend_raw_table(spark: SparkSession, listing: DataFrame, folder: str, table: str,
+                     first_month: str = "2015-01", last_month: str = "2024-12") -> DataFrame:
+    """Load the files delivered for a range of months into ``table``, on top of
+    what earlier runs stored there, and return all of it.
+
+    ``folder`` holds the files under their listed names; they may differ in
+    columns and types, and those of other months are not opened.  Each file
+    replaces its month, in delivery order.  Only months (of source files) that
+    lose or gain trips are written.  Requested months without a readable file
+    are logged.
+    """
+    status = loading.month_status(spark, listing, first_month, last_month)
+    for r in status.where("status <> 'loaded'").orderBy("fleet", "month").collect():
+        log.warning("%s %s: %s (%d files)", r["fleet"], r["month"], r["status"], r["n_files"])
+    files = loading.month_range(listing, first_month, last_month)
+    catalog, before = landing.delivery_catalog(files), F.lit(0).cast("bigint")
+    start, end = F.lit(f"{first_month}-01").cast("date"), F.lit(f"{last_month}-01").cast("date")
+    dated = (F.col(PICKUP) >= start.cast("timestamp_ntz")) & (F.col(PICKUP) < F.add_months(end, 1).cast("timestamp_ntz"))
+    replaced = loading.survival_flag(monthly_store.read_months(spark, table).where(dated).withColumn("load_seq", before), catalog)
+    # At most one per fleet and calendar month.
+    changed = {tuple(r) for r in replaced.where(~F.col("kept")).select("fleet", "source_month")
+               .union(catalog.select("fleet", "data_month")).distinct().collect()}
+    old = monthly_store.read_months(spark, table, changed).withColumn("load_seq", before)
+    new = landing.conform_delivered(files, folder).withColumnRenamed("data_month", "source_month")
+    rows = loading.survivors(old.unionByName(new), catalog)
+    monthly_store.replace_months(rows.select(*RAW_COLUMNS, "source_month"), table, changed)
+    return monthly_store.read_months(spark, table).select(*RAW_COLUMNS)
+
+
 def append_batch(spark: SparkSession, d: str) -> DataFrame:
     """Append every readable file's rows, unfiltered, to the fleet's raw
     table partitioned by source month; ``load_seq`` records delivery order."""

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetcarbon.functions import columns as C
-from fleetcarbon.operators import cleaning, dedup, facts, factors, loading, quality, reports
+from fleetcarbon.operators import cleaning, dedup, emissions, facts, factors, loading, quality, reports
 from fleetcarbon.schema import (DROPOFF, FIRST_YEAR, FLEETS, KEPT_COLUMNS, LAST_YEAR, PICKUP, RAW_COLUMNS,
                                 YELLOW)
 from fleetcarbon.sources import landing, tables
@@ -429,6 +429,30 @@ def congestion_exposure(spark, d):
     return reports.congestion_exposure(clean_rows(spark, d), factor_lookup(spark, d))
 
 
+def hourly_emission_inventory(spark, d):
+    """Trips and CO2 per fleet and clock hour, trips spread over their hours."""
+    return emissions.hourly_inventory(fact(spark, d))
+
+
+def monthly_trend(spark, d, first_month: str = "2015-01", last_month: str = "2024-12"):
+    """Monthly CO2 per fleet against the year before and over twelve months."""
+    months = loading.requested_months(spark, first_month, last_month)
+    return emissions.monthly_trend(monthly_totals(spark, d), months, tables.read_listing(spark, d))
+
+
+def half_co2_routes(spark, d):
+    """The fewest routes that cause half of each fleet's CO2."""
+    return emissions.half_co2_routes(clean_rows(spark, d), factor_lookup(spark, d))
+
+
+def fleet_switch_scenarios(spark, d, factor_csv: str):
+    """Yearly CO2 per fleet, had it used another vehicle; all factors come from
+    the CSV file ``factor_csv``."""
+    sheet = tables.read_factor_csv(spark, factor_csv)
+    trips = facts.build_fact(clean_rows(spark, d), factors.emission_factors(sheet))
+    return emissions.vehicle_scenarios(trips, sheet)
+
+
 def weekday_label(spark, d):
     """Each fleet's weekday numbers with three-letter names."""
     return reports.weekday_labels(fact(spark, d))

@@ -13,13 +13,15 @@ and doubles going to integer columns are rounded half to even.
 
 from __future__ import annotations
 
+from urllib.parse import urlsplit
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetcarbon.functions.columns import round_to_int
 from fleetcarbon.operators.joins import bounded_broadcast, broadcast_if, fits_broadcast
-from fleetcarbon.schema import (DROPOFF, FLEETS, KEPT_COLUMNS, PICKUP, RAW_COLUMNS, Fleet,
+from fleetcarbon.schema import (DROPOFF, FLEET_BY_NAME, FLEETS, KEPT_COLUMNS, PICKUP, RAW_COLUMNS, Fleet,
                                 target_names)
 
 
@@ -103,6 +105,29 @@ def conform_all(trips_by_fleet: dict[str, DataFrame], catalog: DataFrame,
     return out
 
 
+def conform_delivered(files: DataFrame, folder: str, keep: tuple[str, ...] = ("load_seq", "data_month")) -> DataFrame:
+    """Conformed rows of the readable ones of ``files`` (rows of the listing),
+    which lie in ``folder`` under their listed names.
+
+    Files with the same columns and types are read together, others apart, so
+    they need no common schema.  Only the given files are opened.  A delivered
+    file may also be a folder of part files.
+    """
+    catalog, spark = delivery_catalog(files), files.sparkSession
+    small = fits_broadcast(catalog)
+    groups = (files.where("readable").groupBy("fleet", "column_names", "column_types")
+              .agg(F.collect_set("file_name").alias("names")).collect())
+    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    below = F.substring_index(path, urlsplit(folder).path.rstrip("/") + "/", -1)
+    rows = None
+    for group in groups:
+        trips = spark.read.parquet(*[f"{folder.rstrip('/')}/{name}" for name in group["names"]])
+        named = trips.withColumn("source_file", F.regexp_extract(below, r"^.*?\.parquet", 0))
+        part = conform_fleet(named, FLEET_BY_NAME[group["fleet"]], catalog, keep, small)
+        rows = part if rows is None else rows.unionByName(part)
+    return rows
+
+
 def raw_projection(df: DataFrame) -> DataFrame:
     return df.select(*RAW_COLUMNS)
 

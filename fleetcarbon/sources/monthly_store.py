@@ -1,0 +1,57 @@
+"""A raw trip table that later runs extend.
+
+Trips are stored by fleet and source month.  A run writes the months it changes
+into a folder of its own, and only then names them in the table's log; readers
+take each month from the last run that names it.  So the months a run doesn't
+change keep their files, a run that is cut off changes nothing, and no stored
+file is deleted.  One run at a time may write a table.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import uuid
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+
+from fleetcarbon.schema import DROPOFF, KEPT_COLUMNS, PICKUP
+from fleetcarbon.sources import sinks
+
+LOG_SCHEMA = "run bigint, folder string, fleet string, source_month date, filled boolean"
+ROW_SCHEMA = ", ".join([f"{PICKUP} timestamp_ntz", f"{DROPOFF} timestamp_ntz", *[f"{n} {t.simpleString()}" for n, t in KEPT_COLUMNS],
+                        "source_file string", "fleet string", "source_month date"])
+PARTITIONS = ("fleet", "source_month")
+Months = set[tuple[str, dt.date]]
+
+
+def month_log(spark: SparkSession, table: str) -> list[Row]:
+    """The last entry of each fleet and month: the run, its folder, and whether
+    it left the month any trips."""
+    try:
+        log = spark.read.schema(LOG_SCHEMA).parquet(f"{table}/log")
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return []  # nothing is stored yet
+    return log.groupBy(*PARTITIONS).agg(F.max(F.struct("run", "folder", "filled")).alias("last")).select(*PARTITIONS, "last.*").collect()
+
+
+def read_months(spark: SparkSession, table: str, months: Months | None = None) -> DataFrame:
+    """The stored trips, of all months or of some."""
+    folders = [f"{table}/data/run={m['folder']}/fleet={m['fleet']}/source_month={m['source_month']}" for m in month_log(spark, table)
+               if m["filled"] and (months is None or (m["fleet"], m["source_month"]) in months)]
+    if not folders:
+        return spark.createDataFrame([], ROW_SCHEMA)
+    return spark.read.schema(ROW_SCHEMA).option("basePath", f"{table}/data").parquet(*folders).drop("run")
+
+
+def replace_months(rows: DataFrame, table: str, months: Months) -> None:
+    """Store ``rows`` as all there is of ``months``; other months stay."""
+    spark, folder = rows.sparkSession, f"r{uuid.uuid4().hex}"
+    run = max((m["run"] for m in month_log(spark, table)), default=0) + 1
+    path = sinks.write_table(rows, f"{table}/data/run={folder}", PARTITIONS)
+    filled = {tuple(r) for r in spark.read.schema(ROW_SCHEMA).parquet(path).select(*PARTITIONS).distinct().collect()}
+    entries = [(run, folder, *month, month in filled) for month in sorted(months)]
+    sinks.write_table(spark.createDataFrame(entries, LOG_SCHEMA).coalesce(1), f"{table}/log", mode="append")

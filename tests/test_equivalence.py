@@ -42,6 +42,9 @@ CASES = {
     "congestion_exposure": (Q.congestion_exposure, S.CONGESTION_EXPOSURE_SQL),
     "fleet_monthly_kpis": (Q.fleet_monthly_kpis, S.FLEET_MONTHLY_KPIS_SQL),
     "hour_weekday_profile": (Q.hour_weekday_profile, S.HOUR_WEEKDAY_PROFILE_SQL),
+    "hourly_emission_inventory": (Q.hourly_emission_inventory, S.HOURLY_EMISSION_INVENTORY_SQL),
+    "monthly_trend": (Q.monthly_trend, S.MONTHLY_TREND_SQL),
+    "half_co2_routes": (Q.half_co2_routes, S.HALF_CO2_ROUTES_SQL),
     "fleet_audit": (Q.fleet_audit, S.FLEET_AUDIT_SQL),
     "weekday_label": (Q.weekday_label, S.WEEKDAY_LABEL_SQL),
     "dedup_trips": (Q.dedup_trips, S.DEDUP_TRIPS_SQL),
