@@ -3,18 +3,29 @@
 Each source's words are counted, its target share follows from the weights,
 and the ratio of the two is how often each of its documents is taken: the
 whole part for certain, and once more with a probability equal to the rest.
+
+A few long documents can hold most of a source's words, and whether they are
+drawn would then decide how many words it gives.  So the longest documents are
+drawn first, and the shorter ones with the probability that makes up for them.
 """
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fleetcarbon.operators.joins import bounded_broadcast
+from fleetcarbon.session import checkpoint_root
 
 MAX_REPEATS = 3
 WORD = r"[^\x20\x09-\x0D]+"
-_DRAWS = 1 << 52
+# A document draws one of so many numbers; probabilities are multiples of their share.
+DRAWS = 256
 
 
 def word_count(text: Column | str) -> Column:
@@ -52,11 +63,25 @@ def source_targets(sizes: DataFrame, max_repeats: int = MAX_REPEATS) -> DataFram
             .withColumn("target", F.least(limit.cast("double"), F.col("weight") * F.col("_level"))).drop("_level"))
 
 
-def repetitions(key: Column, rate: Column, seed: int = 0) -> Column:
-    """How often a document is taken at ``rate``: its whole part, plus one with
-    a probability equal to the fraction, drawn from a hash of ``key``."""
-    draw = F.pmod(F.xxhash64(key, F.lit(seed)), F.lit(_DRAWS)) / F.lit(float(_DRAWS))
-    return (F.floor(rate) + F.when(draw < rate - F.floor(rate), 1).otherwise(0)).cast("int")
+def drawn_rates(classes: pd.DataFrame) -> pd.DataFrame:
+    """``classes`` of one source with ``sure``, the copies each document gets,
+    and ``below``: those that drew a smaller number get one more.
+
+    A row is one size class: ``size_class``, ``words`` (for each number drawn,
+    the words of its documents), ``source_size`` and ``target``.  The first class
+    is drawn at the fraction of the source's rate, each later one at what is still
+    missing, divided by the words still to come.
+    """
+    classes = classes.sort_values("size_class", ascending=False)
+    to_come, target = int(classes["source_size"].iloc[0]), classes["target"].iloc[0]
+    sure = math.floor(target / to_come) if to_come else 0
+    missing, below = target - sure * to_come, []
+    for words in classes["words"]:
+        chance = min(max(missing / to_come, 0.0), 1.0) if to_come else 0.0
+        below.append(round(chance * DRAWS))
+        missing -= int(np.sum(words[:below[-1]]))
+        to_come -= int(np.sum(words))
+    return classes.drop(columns="words").assign(sure=sure, below=below)
 
 
 def mix_sources(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source",
@@ -65,16 +90,29 @@ def mix_sources(docs: DataFrame, key: str = "doc_id", text: str = "text", source
     ``repeats``, the number of copies the mix takes of the row.
 
     Rows without a source form a source of their own; rows without a text have
-    size 0.  Rows with equal keys are drawn alike.  A source without any word
-    has the target 0 and is taken 0 times.  Columns of these names are replaced.
+    size 0.  Draws are hashes of ``key`` and ``seed``: rows with equal keys draw
+    alike, and so do reruns.  A source without any word has the target 0 and is
+    taken 0 times.  Columns of these names are replaced.
     """
-    sized = docs.drop("source_size", "target", "repeats").withColumn("size", word_count(text))
-    sizes = sized.groupBy(F.col(source).alias("source")).agg(F.sum("size").alias("source_size"))
-    targets = source_targets(cycled_weights(sizes, weights), max_repeats).select(
-        F.col("source").alias("_source"), "source_size", "target")
-    rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
-    return (sized.join(bounded_broadcast(targets), F.col(source).eqNullSafe(F.col("_source"))).drop("_source")
-            .withColumn("repeats", repetitions(F.col(key), rate, seed)))
+    checkpoint_root(docs.sparkSession)
+    sized = docs.drop("source_size", "target", "repeats").withColumn("size", word_count(text)).withColumns({
+        "_class": F.floor(F.log2(F.col("size") + 1)).cast("int"), "_draw": F.pmod(F.xxhash64(F.col(key), F.lit(seed)), F.lit(DRAWS)).cast("int")})
+    drawn = sized.groupBy(F.col(source).alias("source"), F.col("_class").alias("size_class"), "_draw").agg(F.sum("size").alias("words"))
+    by_number = F.map_from_entries(F.collect_list(F.struct("_draw", "words")))
+    classes = (drawn.groupBy("source", "size_class").agg(by_number.alias("_words"), F.sum("words").alias("class_size"))
+               .select("source", "size_class", "class_size", F.transform(
+                   F.sequence(F.lit(0), F.lit(DRAWS - 1)), lambda n: F.coalesce(F.col("_words")[n], F.lit(0))).alias("words")).checkpoint())
+
+    sizes = classes.groupBy("source").agg(F.sum("class_size").alias("source_size"))
+    targets = source_targets(cycled_weights(sizes, weights), max_repeats).select(F.col("source").alias("_source"), "source_size", "target")
+    schema = T.StructType([classes.schema["source"], *[T.StructField(name, kind) for name, kind in (
+        ("size_class", T.IntegerType()), ("source_size", T.LongType()), ("target", T.DoubleType()), ("sure", T.IntegerType()), ("below", T.IntegerType()))]])
+    rates = (classes.join(targets, F.col("source").eqNullSafe(F.col("_source"))).drop("_source", "class_size")
+             .groupBy("source").applyInPandas(drawn_rates, schema).withColumnsRenamed({n: f"_{n}" for n in ("source", "size_class", "sure", "below")}))
+    own = F.col(source).eqNullSafe(F.col("_source")) & (F.col("_class") == F.col("_size_class"))
+    return (sized.join(bounded_broadcast(rates), own)
+            .withColumn("repeats", F.col("_sure") + (F.col("_draw") < F.col("_below")).cast("int"))
+            .drop("_source", "_size_class", "_class", "_draw", "_sure", "_below"))
 
 
 def repeat_rows(docs: DataFrame, repeats: str = "repeats") -> DataFrame:

@@ -80,6 +80,22 @@ def test_mix_repeats_documents(spark):
     assert sorted(mixed.collect()) == sorted(mixing.mix_sources(docs.repartition(5)).collect())
 
 
+def test_short_documents_make_up_for_long_ones(spark):
+    """About a fifth of the words of source b are in one
+    document; extra columns keep their names and values."""
+    docs = spark.createDataFrame([(i, "w " * (2000 if i == 1 else i % 90), "ab"[i % 2], i) for i in range(400)] + [(900, None, None, 900)],
+                                 "doc_id bigint, text string, source string, below int")
+    for seed in range(4):
+        mixed = mixing.mix_sources(docs, seed=seed)
+        assert mixed.where("below = doc_id").count() == 401
+        taken = mixed.where("source is not null").groupBy("source").agg(F.sum(F.col("size") * F.col("repeats")).alias("taken"), F.first("target").alias("target"))
+        assert all(abs(r["taken"] / r["target"] - 1) < 0.02 for r in taken.collect())
+
+
+def test_mix_of_no_rows(spark):
+    assert mixing.mix_sources(spark.createDataFrame([], "doc_id bigint, text string, source string")).count() == 0
+
+
 def test_one_more_shard_takes_its_share_only(spark):
     keys = spark.range(20_000).select(F.when(F.col("id") > 5, F.col("id")).alias("doc_id"))
     placed = keys.withColumns({"shard": sharding.jump_shard(F.col("doc_id"), 16), "grown": sharding.jump_shard(F.col("doc_id"), 17)})
