@@ -5,6 +5,9 @@ host, each host's failure rate is drawn towards the rate of all hosts by a
 beta prior fitted to them, and a host whose rate stays too high takes all of
 its texts with it.  The prior keeps a host with two texts, both bad, from
 being judged like one with two thousand.
+
+The rate can also tighten the limits of :func:`quality_rules` for the texts of
+a host.  Then clean texts of a bad host stay, and doubtful ones go.
 """
 
 from __future__ import annotations
@@ -21,7 +24,7 @@ SYMBOLS = "#*$%&|<>"
 MAX_HOST_RATE = 0.6
 
 _IS_SYMBOL = np.isin(np.arange(256), list(SYMBOLS.encode()))
-_MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+_MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines")
 
 
 def _measure(texts: pa.Array) -> np.ndarray:
@@ -52,7 +55,8 @@ def _measure(texts: pa.Array) -> np.ndarray:
 
         out[:, block.first_row:block.first_row + n] = [
             np.bincount(rows, minlength=n), per_text(character & ~IS_SPACE[block.data]), per_text(_IS_SYMBOL[block.data]),
-            np.bincount(line_rows[again], minlength=n), np.bincount(rows[covered], minlength=n)]
+            np.bincount(line_rows[again], minlength=n), np.bincount(rows[covered], minlength=n),
+            np.bincount(line_rows, minlength=n)]
     return out
 
 
@@ -62,7 +66,7 @@ def measure_texts(docs: DataFrame, text: str = "text") -> DataFrame:
     ``n_words``; ``word_chars``, the characters of its words; ``n_symbols``,
     those among ``#*$%&|<>``; ``n_dup_lines``, lines with a word that equal an
     earlier line; ``n_repeat_words``, words inside a window of three words that
-    occurs at least twice.  Columns of these names are replaced.
+    occurs at least twice; ``n_lines``, lines with a word.  Columns of these names are replaced.
     """
 
     @F.arrow_udf("struct<" + ", ".join(f"{m}: bigint" for m in _MEASURES) + ">")
@@ -73,6 +77,28 @@ def measure_texts(docs: DataFrame, text: str = "text") -> DataFrame:
     return measured.withColumns({m: F.col("_measures")[m] for m in _MEASURES}).drop("_measures")
 
 
+def quality_rules(doubt: Column | float = 0.0) -> dict[str, Column]:
+    """Conditions on the measures of a text, by name, each true where it fails.
+
+    ``doubt`` (0 to 1) moves every limit from the one that any text must keep to
+    the one for texts of a host without a good one.  A table whose cells are
+    parted by ``|`` has about one symbol for two words and keeps both.
+    """
+    doubt = doubt if isinstance(doubt, Column) else F.lit(doubt)
+
+    def limit(any_text: float, doubtful: float) -> Column:
+        return F.lit(any_text) + doubt * (doubtful - any_text)
+
+    words = F.col("n_words")
+    return {
+        "short": words < limit(50, 75),
+        "repetitive": F.col("n_repeat_words") > limit(0.5, 0.35) * words,
+        "symbols": F.col("n_symbols") > limit(1.0, 0.6) * words,
+        "repeated lines": F.col("n_dup_lines") > limit(0.5, 0.35) * F.col("n_lines"),
+        "word length": (F.col("word_chars") < limit(3.0, 3.5) * words) | (F.col("word_chars") > limit(10.0, 8.0) * words),
+    }
+
+
 def host_verdicts(judged: DataFrame, host: str, rules: dict[str, Column], max_rate: float = MAX_HOST_RATE) -> DataFrame:
     """One row per host: ``host``, ``n_docs``, ``host_rate`` (the largest of
     its shrunk failure rates), ``worst_rule`` and ``host_rejected``.

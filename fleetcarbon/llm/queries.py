@@ -6,6 +6,9 @@ its production settings, to the whole table it is meant for.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,16 +67,18 @@ def chat_digests(turns: DataFrame) -> DataFrame:
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Measures every document, fails short and repetitive ones, and rejects
-    all documents of a source whose failure rate is too high."""
+    """Measures every document and keeps those within the limits, which are
+    tighter for a source most of whose documents fail.  ``base_failed`` tells
+    the short and repetitive ones."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "source", "text")
     checkpoint_root(spark)
     measured = host_rules.measure_texts(docs).drop("text").checkpoint()
-    rules = {"short": F.col("n_words") < 50, "repetitive": 100 * F.col("n_repeat_words") > 50 * F.col("n_words")}
-    judged = measured.withColumn("base_failed", rules["short"] | rules["repetitive"])
-    verdicts = host_rules.host_verdicts(judged, "source", rules)
-    return (host_rules.apply_host_verdicts(judged, verdicts, "source")
-            .withColumn("kept", ~F.col("base_failed") & ~F.col("host_rejected"))
+    rules = host_rules.quality_rules()
+    verdicts = host_rules.host_verdicts(measured, "source", rules)
+    judged = host_rules.apply_host_verdicts(measured, verdicts, "source")
+    # Only a host most of whose documents fail casts doubt on the others.
+    strict = host_rules.quality_rules(F.greatest(F.lit(0.0), 2 * F.col("host_rate") - 1))
+    return (judged.withColumns({"base_failed": rules["short"] | rules["repetitive"], "kept": ~reduce(or_, strict.values())})
             .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "host_rate"))
 
 

@@ -10,7 +10,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from fleetcarbon.llm import host_rules, language, personal_data, secret_scan
+from fleetcarbon.llm import host_rules, language, personal_data, queries, secret_scan
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 TEXTS = [
@@ -97,3 +97,20 @@ def test_hosts_are_judged_with_a_prior(spark):
     kept = host_rules.apply_host_verdicts(judged, verdicts, "host")
     assert kept.count() == judged.count() and not kept.where("host is null").first()["host_rejected"]
     assert host_rules.host_verdicts(judged.limit(0), "host", {"rule": F.col("failed")}).count() == 0
+
+
+def test_junk_goes_and_clean_documents_stay_whatever_their_host(spark, tmp_path):
+    def prose(n):
+        return " ".join(f"word{i}" for i in range(n))
+
+    texts = {
+        "clean": prose(200), "table": " | ".join(prose(200).split()), "edge": prose(55), "symbols": prose(200).replace(" ", "### "),
+        "lines": "\n".join([prose(60)] + ["once more"] * 9), "long": " ".join(f"{i}" + "x" * 20 for i in range(99)), "short": "too short",
+    }
+    rows = [("good", "clean")] * 60 + [("bad", "short")] * 60 + [(host, kind) for host in ("good", "bad", None) for kind in texts]
+    docs = [(i, host, kind, texts[kind]) for i, (host, kind) in enumerate(rows)]
+    frame = spark.createDataFrame(docs, "doc_id bigint, source string, kind string, text string")
+    frame.write.parquet(f"{tmp_path}/documents.parquet")
+    judged = queries.document_quality(spark, str(tmp_path)).join(frame, "doc_id")
+    kept = {(r["source"], r["kind"]) for r in judged.where("kept").collect()}
+    assert kept == {(host, kind) for host in ("good", "bad", None) for kind in ("clean", "table", "edge")} - {("bad", "edge")}
