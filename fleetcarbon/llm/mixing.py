@@ -24,8 +24,11 @@ from fleetcarbon.session import checkpoint_root
 
 MAX_REPEATS = 3
 WORD = r"[^\x20\x09-\x0D]+"
-# A document draws one of so many numbers; probabilities are multiples of their share.
-DRAWS = 256
+# Words are summed by cells of the numbers drawn, to tell what a probability gives.
+# Cell i begins at (i / CELLS) squared, so small probabilities span several cells too.
+CELLS = 512
+# From this cell on, an edge is within 3% of any probability near it.
+EXACT_CELLS = 32
 
 
 def word_count(text: Column | str) -> Column:
@@ -65,21 +68,26 @@ def source_targets(sizes: DataFrame, max_repeats: int = MAX_REPEATS) -> DataFram
 
 def drawn_rates(classes: pd.DataFrame) -> pd.DataFrame:
     """``classes`` of one source with ``sure``, the copies each document gets,
-    and ``below``: those that drew a smaller number get one more.
+    and ``below``: those that drew a smaller number (0 to 1) get one more.
 
-    A row is one size class: ``size_class``, ``words`` (for each number drawn,
+    A row is one size class: ``size_class``, ``words`` (for each cell of numbers,
     the words of its documents), ``source_size`` and ``target``.  The first class
     is drawn at the fraction of the source's rate, each later one at what is still
-    missing, divided by the words still to come.
+    missing, divided by the words still to come.  A probability moves to the next
+    edge of a cell, so that its words are known exactly; one too small for that
+    stays as it is, and the words of the cell it ends in count in part.
     """
     classes = classes.sort_values("size_class", ascending=False)
     to_come, target = int(classes["source_size"].iloc[0]), classes["target"].iloc[0]
     sure = math.floor(target / to_come) if to_come else 0
     missing, below = target - sure * to_come, []
+    edges = (np.arange(CELLS + 1) / CELLS) ** 2
     for words in classes["words"]:
         chance = min(max(missing / to_come, 0.0), 1.0) if to_come else 0.0
-        below.append(round(chance * DRAWS))
-        missing -= int(np.sum(words[:below[-1]]))
+        edge = round(math.sqrt(chance) * CELLS)
+        chance = float(edges[edge]) if edge >= EXACT_CELLS else chance
+        below.append(chance)
+        missing -= float(np.interp(chance, edges, np.concatenate([[0], np.cumsum(words)])))
         to_come -= int(np.sum(words))
     return classes.drop(columns="words").assign(sure=sure, below=below)
 
@@ -96,17 +104,20 @@ def mix_sources(docs: DataFrame, key: str = "doc_id", text: str = "text", source
     """
     checkpoint_root(docs.sparkSession)
     sized = docs.drop("source_size", "target", "repeats").withColumn("size", word_count(text)).withColumns({
-        "_class": F.floor(F.log2(F.col("size") + 1)).cast("int"), "_draw": F.pmod(F.xxhash64(F.col(key), F.lit(seed)), F.lit(DRAWS)).cast("int")})
-    drawn = sized.groupBy(F.col(source).alias("source"), F.col("_class").alias("size_class"), "_draw").agg(F.sum("size").alias("words"))
-    by_number = F.map_from_entries(F.collect_list(F.struct("_draw", "words")))
+        "_class": F.floor(F.log2(F.col("size") + 1)).cast("int"),
+        "_draw": F.shiftrightunsigned(F.xxhash64(F.col(key), F.lit(seed)), 11) / F.lit(float(1 << 53))})
+    cell = F.floor(F.sqrt("_draw") * CELLS).cast("int")
+    drawn = (sized.groupBy(F.col(source).alias("source"), F.col("_class").alias("size_class"), F.least(cell, F.lit(CELLS - 1)).alias("_cell"))
+             .agg(F.sum("size").alias("words")))
+    by_number = F.map_from_entries(F.collect_list(F.struct("_cell", "words")))
     classes = (drawn.groupBy("source", "size_class").agg(by_number.alias("_words"), F.sum("words").alias("class_size"))
                .select("source", "size_class", "class_size", F.transform(
-                   F.sequence(F.lit(0), F.lit(DRAWS - 1)), lambda n: F.coalesce(F.col("_words")[n], F.lit(0))).alias("words")).checkpoint())
+                   F.sequence(F.lit(0), F.lit(CELLS - 1)), lambda n: F.coalesce(F.col("_words")[n], F.lit(0))).alias("words")).checkpoint())
 
     sizes = classes.groupBy("source").agg(F.sum("class_size").alias("source_size"))
     targets = source_targets(cycled_weights(sizes, weights), max_repeats).select(F.col("source").alias("_source"), "source_size", "target")
     schema = T.StructType([classes.schema["source"], *[T.StructField(name, kind) for name, kind in (
-        ("size_class", T.IntegerType()), ("source_size", T.LongType()), ("target", T.DoubleType()), ("sure", T.IntegerType()), ("below", T.IntegerType()))]])
+        ("size_class", T.IntegerType()), ("source_size", T.LongType()), ("target", T.DoubleType()), ("sure", T.IntegerType()), ("below", T.DoubleType()))]])
     rates = (classes.join(targets, F.col("source").eqNullSafe(F.col("_source"))).drop("_source", "class_size")
              .groupBy("source").applyInPandas(drawn_rates, schema).withColumnsRenamed({n: f"_{n}" for n in ("source", "size_class", "sure", "below")}))
     own = F.col(source).eqNullSafe(F.col("_source")) & (F.col("_class") == F.col("_size_class"))

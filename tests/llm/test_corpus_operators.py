@@ -92,6 +92,19 @@ def test_short_documents_make_up_for_long_ones(spark):
         assert all(abs(r["taken"] / r["target"] - 1) < 0.02 for r in taken.collect())
 
 
+def test_a_large_source_among_many_gives_its_small_share(spark):
+    """Half of the words are in one of 1,001 sources, which gives one document in 500."""
+    half = 150_000
+    docs = spark.range(2 * half).select(
+        F.col("id").alias("doc_id"), F.lit("w w w w").alias("text"),
+        F.when(F.col("id") < half, "big").otherwise(F.concat(F.lit("s"), F.col("id") % 1000)).alias("source"))
+    taken = mixing.mix_sources(docs, weights=(1,)).where("source = 'big'").agg(F.sum(F.col("size") * F.col("repeats")), F.first("target")).first()
+    assert abs(taken[0] / taken[1] - 1) < 0.25
+    long = spark.range(half).select(F.col("id").alias("doc_id"), F.lit("big").alias("source"), F.when(F.col("id") % 2 == 0, "w " * 40).otherwise("w").alias("text"))
+    mixed = mixing.mix_sources(long.unionByName(docs.where(f"doc_id >= {half}")), weights=(1,))
+    assert mixed.where("source = 'big' and size = 40 and repeats > 0").count() > 0
+
+
 def test_mix_of_no_rows(spark):
     assert mixing.mix_sources(spark.createDataFrame([], "doc_id bigint, text string, source string")).count() == 0
 
