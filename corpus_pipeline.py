@@ -15,16 +15,21 @@ from fleetcarbon.llm import decontamination, language, mixing, near_duplicates,
 from fleetcarbon.session import workspace
 from fleetcarbon.sources.tables import read_table
 
-# A text this far from every language (one standard deviation of the cosine of
-# unrelated vectors) is no prose.
-MIN_LANGUAGE_SCORE = 0.03
+# A text this far from every language is in none of them: five standard deviations
+# of the cosine of unrelated vectors.  Texts of few trigrams can't reach it reliably.
+MIN_LANGUAGE_SCORE = 5 / language.DIMENSIONS**0.5
+MIN_TRIGRAMS = 50
 SHARDS = 16
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents without letters and those that resemble no language."""
-    found = language.identify_language(docs, language.learn_profiles(docs))
-    return found.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= MIN_LANGUAGE_SCORE)).select(docs.columns)
+    """Drops documents without letters, and those long enough to be judged that
+    resemble no labelled language.  Without any label, all with letters stay."""
+    profiles = language.learn_profiles(docs)
+    found = language.identify_language(docs, profiles).where("n_trigrams > 0")
+    if len(profiles):
+        found = found.where((F.col("n_trigrams") < MIN_TRIGRAMS) | (F.col("score") >= MIN_LANGUAGE_SCORE))
+    return found.select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -76,9 +76,12 @@ def _grams(text: str) -> tuple[np.ndarray, np.ndarray]:
 def text_vectors(texts: list[str | None], dimensions: int = DIMENSIONS) -> np.ndarray:
     """The bundled vector of each text, scaled to length 1; zeros for a text
     without letters."""
-    found = [_grams(t or "") for t in texts]
-    out = np.zeros((len(texts), dimensions), np.float32)
-    row = np.repeat(np.arange(len(texts)), [len(g) for g, _ in found])
+    return _bundled([_grams(t or "") for t in texts], dimensions)
+
+
+def _bundled(found: list[tuple[np.ndarray, np.ndarray]], dimensions: int) -> np.ndarray:
+    out = np.zeros((len(found), dimensions), np.float32)
+    row = np.repeat(np.arange(len(found)), [len(g) for g, _ in found])
     grams = np.concatenate([g for g, _ in found]) if found else np.zeros(0, np.int64)
     counts = np.concatenate([c for _, c in found]) if found else grams
     distinct, column = np.unique(grams, return_inverse=True)
@@ -87,7 +90,7 @@ def text_vectors(texts: list[str | None], dimensions: int = DIMENSIONS) -> np.nd
     for start in range(0, len(distinct), _GRAM_BLOCK):
         vectors = _gram_vectors(distinct[start:start + _GRAM_BLOCK], dimensions)
         own = slice(*np.searchsorted(column, [start, start + _GRAM_BLOCK]))
-        weights = np.zeros((len(texts), len(vectors)), np.float32)
+        weights = np.zeros((len(found), len(vectors)), np.float32)
         weights[row[own], column[own] - start] = counts[own]
         out += weights @ vectors
     lengths = np.linalg.norm(out, axis=1, keepdims=True)
@@ -139,8 +142,9 @@ def learn_profiles(labelled: DataFrame, text: str = "text", lang: str = "lang",
 
 
 def identify_language(docs: DataFrame, profiles: pd.DataFrame, text: str = "text") -> DataFrame:
-    """``docs`` with ``lang_pred`` and ``score``, the cosine (0 to 1) with that
-    language's profile.  Columns of these names are replaced.
+    """``docs`` with ``lang_pred``, ``score``, the cosine (0 to 1) with that
+    language's profile, and ``n_trigrams``, how many different ones the text has
+    (0: no letters).  Columns of these names are replaced.
 
     A null text, one without any letter, and every text if no profile was
     learned get ``und`` and 0.  Of equally near languages the first by name wins.
@@ -148,14 +152,19 @@ def identify_language(docs: DataFrame, profiles: pd.DataFrame, text: str = "text
     names = np.array([*profiles["lang"], UNKNOWN], object)
     weights = np.stack([*profiles["profile"]]).astype(np.float32) if len(profiles) else np.zeros((0, DIMENSIONS), np.float32)
 
-    @F.arrow_udf("struct<lang: string, score: double>")
+    @F.arrow_udf("struct<lang: string, score: double, trigrams: int>")
     def nearest(texts: pa.Array) -> pa.Array:
-        best, score = np.full(len(texts), len(names) - 1), np.zeros(len(texts))
-        for start in range(0, len(texts) if len(weights) else 0, _TEXTS_AT_ONCE):
-            vectors = text_vectors(texts.slice(start, _TEXTS_AT_ONCE).to_pylist(), weights.shape[1])
+        best, score, trigrams = np.full(len(texts), len(names) - 1), np.zeros(len(texts)), np.zeros(len(texts), np.int32)
+        for start in range(0, len(texts), _TEXTS_AT_ONCE):
+            grams = [_grams(t or "") for t in texts.slice(start, _TEXTS_AT_ONCE).to_pylist()]
+            trigrams[start:start + len(grams)] = [len(g) for g, _ in grams]
+            if not len(weights):
+                continue
+            vectors = _bundled(grams, weights.shape[1])
             cosines, own = vectors @ weights.T, start + np.flatnonzero(vectors.any(axis=1))
             best[own], score[own] = cosines.argmax(axis=1)[own - start], cosines.max(axis=1)[own - start]
-        return pa.StructArray.from_arrays([pa.array(names[best], pa.string()), pa.array(np.clip(score, 0, 1), pa.float64())], ["lang", "score"])
+        return pa.StructArray.from_arrays([pa.array(names[best], pa.string()), pa.array(np.clip(score, 0, 1), pa.float64()), pa.array(trigrams)],
+                                          ["lang", "score", "trigrams"])
 
-    found = docs.drop("lang_pred", "score").withColumn("_nearest", nearest(text))
-    return found.withColumns({"lang_pred": F.col("_nearest.lang"), "score": F.col("_nearest.score")}).drop("_nearest")
+    found = docs.drop("lang_pred", "score", "n_trigrams").withColumn("_nearest", nearest(text))
+    return found.withColumns({"lang_pred": F.col("_nearest.lang"), "score": F.col("_nearest.score"), "n_trigrams": F.col("_nearest.trigrams")}).drop("_nearest")

@@ -10,6 +10,7 @@ import random
 
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from fleetcarbon.llm import chat, decontamination, mixing, near_duplicates, revisits, sharding
 
 
@@ -105,6 +106,16 @@ def test_a_large_source_among_many_gives_its_small_share(spark):
     assert mixed.where("source = 'big' and size = 40 and repeats > 0").count() > 0
 
 
+def test_clean_texts_stay_whatever_is_labelled(spark):
+    prose = "the weather was fine and nobody in the village had expected that the old bridge would hold for another winter"
+    texts = [prose, "Yes.", "A.", "12 + 3", None, "".join(random.Random(1).choices("абвгдежзиклмнопрст", k=150))]
+    docs = spark.createDataFrame([(i, t, "en" if i == 0 else None) for i, t in enumerate(texts)], "doc_id bigint, text string, lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert {r["doc_id"] for r in kept.collect()} == {0, 1, 2} and kept.columns == docs.columns
+    unlabelled = corpus_pipeline.keep_known_languages(spark, docs.withColumn("lang", F.lit(None).cast("string")), "")
+    assert {r["doc_id"] for r in unlabelled.collect()} == {0, 1, 2, 5}
+
+
 def test_mix_of_no_rows(spark):
     assert mixing.mix_sources(spark.createDataFrame([], "doc_id bigint, text string, source string")).count() == 0
 
