@@ -32,16 +32,29 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return found.select(docs.columns)
 
 
+def with_row_keys(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs`` with ``_row``, a number of its own for each row, since ids may
+    repeat or be null.  The rows are stored, so that the numbers stay."""
+    folder = workspace(spark, "corpus-rows")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps one document of each group of near duplicates, the smallest id."""
-    repeated = near_duplicates.near_duplicates(docs).where("doc_id <> class_id").select("doc_id")
-    return docs.join(repeated, "doc_id", "left_anti").select(docs.columns)
+    """Keeps one row of each group of near duplicates, one with the smallest id."""
+    rows = with_row_keys(spark, docs)
+    linked = near_duplicates.near_duplicates(rows, key="_row").where("n_links > 0").select("_row", "class_id")
+    linked = linked.join(rows.select("_row", "doc_id"), "_row").checkpoint()
+    first = linked.groupBy("class_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("first")).select("first._row")
+    repeated = linked.select("_row").join(first, "_row", "left_anti")
+    return rows.join(repeated, "_row", "left_anti").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that hold an item of the benchmark."""
     items = decontamination.split_items(read_table(spark, sf_dir, "benchmark"))
-    return docs.join(decontamination.find_leaks(docs, items).select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    rows = with_row_keys(spark, docs)
+    return rows.join(decontamination.find_leaks(rows, items, key="_row").select("_row"), "_row", "left_anti").select(docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -116,6 +116,17 @@ def test_clean_texts_stay_whatever_is_labelled(spark):
     assert {r["doc_id"] for r in unlabelled.collect()} == {0, 1, 2, 5}
 
 
+def test_rows_that_share_an_id_are_judged_on_their_own(spark, tmp_path):
+    a, b, c, leak = (" ".join(words(seed, 40)) for seed in (21, 22, 23, 24))
+    spark.createDataFrame([(1, leak)], "item_id int, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = [(5, a), (5, a), (None, a), (3, b), (7, b), (7, c), (None, leak), (3, leak + " more")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    once = corpus_pipeline.drop_near_duplicates(spark, docs, str(tmp_path))
+    assert sorted(map(tuple, once.collect())) == sorted([(5, a), (3, b), (7, c), (3, leak + " more")])
+    clean = corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path))
+    assert sorted(map(str, clean.collect())) == sorted(map(str, docs.limit(6).collect()))
+
+
 def test_mix_of_no_rows(spark):
     assert mixing.mix_sources(spark.createDataFrame([], "doc_id bigint, text string, source string")).count() == 0
 
