@@ -13,8 +13,9 @@ All items above the threshold are found, in the manner of block-max WAND:
   Passages that got so far are dropped unless the sum of some block reaches the
   threshold.  Only the rest are scored in full.
 
-A scored item counts as leaked if the passage also holds enough of the runs of
-three words in its question and answer.
+A scored item counts as leaked if a stretch of about its own length also holds
+enough of the runs of three words in its question and answer.  Items are searched
+by length, each class in passages of its own size.
 
 Words are compared in lower case and without punctuation.
 """
@@ -41,6 +42,8 @@ RUN_WORDS = 3
 # One pass over the corpus compares it with items of so many words in all.
 WORDS_PER_PASS = 250_000
 ITEM_BLOCKS = 64
+# Shorter items are searched together with those of this many words.
+SHORT_WORDS = 31
 
 _K1, _B = 1.2, 0.75
 _SEPARATOR = np.array([c < 128 and not chr(c).isalnum() for c in range(256)])
@@ -74,7 +77,8 @@ class _Index:
     block_most: np.ndarray  # the same by block of items
     runs: list[np.ndarray]  # for each item, the hashes of its word runs
     question_runs: np.ndarray  # how many of these are the question's
-    cell_words: int  # words of the longest item
+    lengths: np.ndarray  # words of each item
+    cell_words: int  # words of the stretch for the longest item
 
 
 def _word_runs(words: np.ndarray) -> np.ndarray:
@@ -82,7 +86,14 @@ def _word_runs(words: np.ndarray) -> np.ndarray:
     return ngrams(words, np.zeros(len(words), np.int64), max(1, min(RUN_WORDS, len(words))))[0]
 
 
-def _index(items: pa.Table) -> _Index:
+def _stretch(length: int) -> int:
+    """Words among which the runs of an item of ``length`` words may lie."""
+    return length + length // 4 + RUN_WORDS
+
+
+def _indexes(items: pa.Table) -> list[_Index]:
+    """One index for each class of lengths, which differ by a factor of 2 at
+    most, with the document frequencies of all items."""
     n, parts = len(items), {}
     for part in ("question", "answer"):
         found = parts[part] = []
@@ -96,21 +107,34 @@ def _index(items: pa.Table) -> _Index:
     terms, term = np.unique(pairs[0], return_inverse=True)
     df = np.bincount(term)
     idf = np.log1p((n - df + 0.5) / (df + 0.5))
-    weight = idf[term] * tf * (_K1 + 1) / (tf + _K1 * (1 - _B + _B * lengths[item] / lengths.mean()))
+    runs = [(np.unique(_word_runs(q)), np.unique(_word_runs(a))) for q, a in zip(parts["question"], parts["answer"])]
+    size_class, found = np.frexp(np.maximum(lengths, SHORT_WORDS))[1], []
+    for one in np.unique(size_class[lengths > 0]):
+        members, own = np.flatnonzero(size_class == one), size_class[item] == one
+        known, place = np.unique(term[own], return_inverse=True)
+        found.append(_index(items["item"].combine_chunks().take(pa.array(members)), terms[known], place, np.searchsorted(members, item[own]),
+                            idf[term[own]], tf[own], lengths[members], [runs[i] for i in members]))
+    return found
+
+
+def _index(ids: pa.Array, terms: np.ndarray, term: np.ndarray, item: np.ndarray, idf: np.ndarray, tf: np.ndarray,
+           lengths: np.ndarray, runs: list[tuple[np.ndarray, np.ndarray]]) -> _Index:
+    n = len(ids)
+    weight = idf * tf * (_K1 + 1) / (tf + _K1 * (1 - _B + _B * lengths[item] / lengths.mean()))
     weight /= np.bincount(item, weight, minlength=n)[item]
     blocks = min(ITEM_BLOCKS, n)
     block_most = np.zeros((len(terms), blocks), np.float32)
     np.maximum.at(block_most, (term, item * blocks // n), weight)
-    runs = [(np.unique(_word_runs(q)), np.unique(_word_runs(a))) for q, a in zip(parts["question"], parts["answer"])]
-    return _Index(items["item"].combine_chunks(), terms, np.searchsorted(term, np.arange(len(terms) + 1)), item, weight, block_most.max(axis=1), block_most,
-                  [np.concatenate(r) for r in runs], np.array([len(q) for q, _ in runs]), int(lengths.max(initial=1)))
+    return _Index(ids, terms, np.searchsorted(term, np.arange(len(terms) + 1)), item, weight, block_most.max(axis=1), block_most,
+                  [np.concatenate(r) for r in runs], np.array([len(q) for q, _ in runs]), lengths,
+                  _stretch(max(int(lengths.max()), SHORT_WORDS)))
 
 
 def _leaks(index: _Index, words: np.ndarray, rows: np.ndarray, texts: int, min_score: float, min_overlap: float) -> dict:
     """(text, item) -> (score, question overlap, answer overlap).
 
-    Texts are cut into cells as long as the longest item; a passage is two
-    neighbouring cells, so every item is wholly inside one.
+    Texts are cut into cells as long as the stretch for the longest item; a passage
+    is two neighbouring cells, so every stretch is wholly inside one.
     """
     if not len(index.terms):
         return {}
@@ -137,6 +161,26 @@ def _leaks(index: _Index, words: np.ndarray, rows: np.ndarray, texts: int, min_s
     return found
 
 
+def _held_runs(own: np.ndarray, runs: np.ndarray, at: np.ndarray, stretch: int) -> np.ndarray:
+    """Which of an item's runs ``own`` are in the stretch that holds most of
+    them, given the ``runs`` of a passage and the word each begins ``at``."""
+    order = np.argsort(own)
+    near = order[np.minimum(np.searchsorted(own, runs, sorter=order), len(own) - 1)]
+    hit = own[near] == runs
+    near, at = near[hit], at[hit]
+    counts, held, most, best, begin = np.zeros(len(own), np.int64), 0, 0, (0, 0), 0
+    for end, run in enumerate(near):
+        held += counts[run] == 0
+        counts[run] += 1
+        while at[end] - at[begin] >= stretch:
+            counts[near[begin]] -= 1
+            held -= counts[near[begin]] == 0
+            begin += 1
+        if held > most:
+            most, best = held, (begin, end + 1)
+    return np.isin(own, own[near[slice(*best)]])
+
+
 def _score_passage(index: _Index, terms: np.ndarray, words: np.ndarray, word_at: np.ndarray, cell_at: np.ndarray,
                    passage: int, least: float, min_overlap: float, found: dict) -> None:
     """Add the leaks of one passage to ``found`` unless a better one is there."""
@@ -145,9 +189,14 @@ def _score_passage(index: _Index, terms: np.ndarray, words: np.ndarray, word_at:
     text = np.searchsorted(cell_at, passage, side="right") - 1
     start = word_at[text] + (passage - cell_at[text]) * index.cell_words
     held_words = words[start:min(start + 2 * index.cell_words, word_at[text + 1])]
-    held_runs = np.concatenate([ngrams(held_words, np.zeros(len(held_words), np.int64), n)[0] for n in range(1, RUN_WORDS + 1)])
+    runs, at = map(np.concatenate, zip(*[ngrams(held_words, np.zeros(len(held_words), np.int64), n) for n in range(1, RUN_WORDS + 1)]))
+    order = np.argsort(at, kind="stable")
+    runs, at = runs[order], at[order]
     for item in np.flatnonzero(scores >= least):
-        split, held = index.question_runs[item], np.isin(index.runs[item], held_runs)
+        length = index.lengths[item]
+        if length < RUN_WORDS and word_at[text + 1] - word_at[text] != length:
+            continue
+        split, held = index.question_runs[item], _held_runs(index.runs[item], runs, at, _stretch(length))
         if held.mean() >= min_overlap:
             leak = (scores[item], held[:split].mean() if split else 1.0, held[split:].mean() if split < len(held) else 1.0)
             found[text, item] = max(found.get((text, item), leak), leak)
@@ -161,7 +210,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str
 
     ``items`` has the columns ``item``, ``question`` and ``answer``; a null is an
     empty text, and an item without any word is never found.  An item without an
-    answer has the answer overlap 1.  Documents without a text hold no leak.
+    answer has the answer overlap 1.  An item of one or two words is found only in
+    a text of nothing else.  Documents without a text hold no leak.
     Items too many for one pass over ``docs`` are taken in several, each an index
     with its own word statistics.
     """
@@ -175,20 +225,21 @@ def find_leaks(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str
     for number in range(passes):
         own = kept.where(F.pmod(F.xxhash64("question", "answer"), F.lit(passes)) == number).toArrow()
         if len(own):
-            index = context.broadcast(_index(own))
+            index = context.broadcast(_indexes(own))
             found = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).mapInArrow(_search(index, schema.names, min_score, min_overlap), schema)
             leaks = found if passes == 1 else leaks.unionAll(found)
     return leaks
 
 
-def _search(index: Broadcast[_Index], names: list[str], min_score: float, min_overlap: float) -> Callable:
+def _search(indexes: Broadcast[list[_Index]], names: list[str], min_score: float, min_overlap: float) -> Callable:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first_row, words, rows, texts in _terms(batch["text"]):
-                if found := _leaks(index.value, words, rows, texts, min_score, min_overlap):
-                    at, items = (pa.array(np.array(x)) for x in zip(*found))
-                    yield pa.RecordBatch.from_arrays([
-                        batch["key"].take(pc.add(at, first_row)), index.value.items.take(items),
-                        *map(pa.array, np.array([*found.values()], float).T)], names=names)
+                for index in indexes.value:
+                    if found := _leaks(index, words, rows, texts, min_score, min_overlap):
+                        at, items = (pa.array(np.array(x)) for x in zip(*found))
+                        yield pa.RecordBatch.from_arrays([
+                            batch["key"].take(pc.add(at, first_row)), index.items.take(items),
+                            *map(pa.array, np.array([*found.values()], float).T)], names=names)
 
     return search

@@ -61,6 +61,16 @@ def test_leaks_are_found_and_verified(spark):
     assert decontamination.find_leaks(docs, decontamination.split_items(items.limit(0))).count() == 0
 
 
+def test_leaks_of_short_items_beside_a_long_one(spark):
+    short, filler = words(31, 7), words(32, 3000)
+    scattered = filler[:500] + short[:3] + filler[500:1000] + short[2:5] + filler[1000:1500] + short[4:] + filler[1500:]
+    items = [(1, " ".join(short)), (2, " ".join(words(33, 5000))), (3, filler[0])]
+    texts = [" ".join(scattered), " ".join(filler + short), filler[0] + "!", items[1][1]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    leaks = decontamination.find_leaks(docs, decontamination.split_items(spark.createDataFrame(items, "item_id int, text string")))
+    assert {(r["doc_id"], r["item_id"]) for r in leaks.collect()} == {(1, 1), (2, 3), (3, 2)}
+
+
 def test_targets_are_shared_by_weight_up_to_the_limit(spark):
     sizes = {"a": 100, "b": 10, "c": 500, None: 0}
     rows = [(s, n) for s, n in sizes.items()]
