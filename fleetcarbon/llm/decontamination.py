@@ -17,7 +17,8 @@ A scored item counts as leaked if a stretch of about its own length also holds
 enough of the runs of three words in its question and answer.  Items are searched
 by length, each class in passages of its own size.
 
-Words are compared in lower case and without punctuation.
+Words are compared in lower case and without punctuation.  In scripts that don't
+part words by spaces, each character is a word.
 """
 
 from __future__ import annotations
@@ -47,12 +48,18 @@ SHORT_WORDS = 31
 
 _K1, _B = 1.2, 0.75
 _SEPARATOR = np.array([c < 128 and not chr(c).isalnum() for c in range(256)])
+_INVISIBLE = r"[\x{AD}\x{200C}-\x{200F}\x{2060}\x{FEFF}]"
+_WIDE_SEPARATOR = r"[^\x00-\x7F\pL\pM\pN]+"
+_UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Bopomofo}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Javanese}\p{Balinese}])"
 
 
 def _terms(texts: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, np.ndarray, np.ndarray, int]]:
     """First row, word hashes, the text of each and the number of texts, for
     some successive texts at a time."""
-    for block in text_blocks(pc.utf8_lower(texts)):
+    texts = pc.utf8_lower(texts)
+    for pattern, blank in ((_INVISIBLE, ""), (_WIDE_SEPARATOR, " "), (_UNSPACED, r" \1 ")):
+        texts = pc.replace_substring_regex(texts, pattern, blank)
+    for block in text_blocks(texts):
         starts, ends = block.words(_SEPARATOR)
         yield block.first_row, block.span_hashes(starts, ends), block.row_of(starts), len(block)
 
@@ -219,7 +226,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str
     schema = T.StructType([docs.schema[key], T.StructField(item, item_type), *[
         T.StructField(name, T.DoubleType()) for name in ("score", "question_overlap", "answer_overlap")]])
     kept = items.select(F.col(item).alias("item"), *[F.coalesce(part, F.lit("")).alias(part) for part in ("question", "answer")])
-    words = kept.agg(F.sum(word_count("question") + word_count("answer"))).first()[0] or 0
+    unspaced = F.regexp_count(F.concat("question", "answer"), F.lit(_UNSPACED.replace(r"\p{", r"\p{Is")))
+    words = kept.agg(F.sum(word_count("question") + word_count("answer") + unspaced)).first()[0] or 0
     passes = -(-words // WORDS_PER_PASS)
     context, leaks = docs.sparkSession.sparkContext, docs.sparkSession.createDataFrame([], schema)
     for number in range(passes):

@@ -71,6 +71,15 @@ def test_leaks_of_short_items_beside_a_long_one(spark):
     assert {(r["doc_id"], r["item_id"]) for r in leaks.collect()} == {(1, 1), (2, 3), (3, 2)}
 
 
+def test_leaks_in_any_script_and_punctuation(spark):
+    chinese, quoted = "\u6625\u5929\u7684\u6cb3\u6c34\u6162\u6162\u5730\u6d41\u8fc7\u6751\u5e84", "it\u2019s the miller\u2019s dog \u2014 isn\u2019t it"
+    items = spark.createDataFrame([(1, chinese), (2, quoted)], "item_id int, text string")
+    texts = ["\u4eca\u65e5\uff0c" + chinese + "\u3002\u660e\u65e5", "So: it's the miller's dog - isn't it?"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    leaks = decontamination.find_leaks(docs, decontamination.split_items(items))
+    assert {(r["doc_id"], r["item_id"]) for r in leaks.collect()} == {(0, 1), (1, 2)}
+
+
 def test_targets_are_shared_by_weight_up_to_the_limit(spark):
     sizes = {"a": 100, "b": 10, "c": 500, None: 0}
     rows = [(s, n) for s, n in sizes.items()]
