@@ -6,14 +6,17 @@ its production settings, to the whole table it is meant for.
 
 from __future__ import annotations
 
+import os
 from functools import reduce
 from operator import or_
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetcarbon.llm import (chat, decontamination, host_rules, language, mixing, near_duplicates, personal_data, secret_scan,
-                             sharding)
+from fleetcarbon.llm import (chat, decontamination, host_rules, language, mixing, near_duplicates, personal_data, resampling,
+                             secret_scan, sharding, subwords)
+from fleetcarbon.llm.repetitions import collapse_repetitions
 from fleetcarbon.session import checkpoint_root
 from fleetcarbon.sources.tables import read_table
 
@@ -111,3 +114,34 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The documents that hold an item of the benchmark, with that item."""
     items = decontamination.split_items(read_table(spark, tables_dir, "benchmark"))
     return decontamination.find_leaks(read_table(spark, tables_dir, "documents"), items)
+
+
+def document_pieces(spark: SparkSession, tables_dir: str, model_file: str | None = None) -> DataFrame:
+    """Encodes every document with a SentencePiece model and decodes it again, as
+    counts and digests.  The model is ``piece_bpe_32k.model`` in the folder that
+    TOKENIZER_DIR names, unless a file is given."""
+    model = Path(model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")).read_bytes()
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    encoded = subwords.encode_texts(docs, model).drop("text")
+    return subwords.decode_ids(encoded, model).select(
+        "doc_id", F.size("ids").cast("bigint").alias("n_tokens"), F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def repetition_digests(docs: DataFrame) -> DataFrame:
+    """The periodic runs of every document's words: their number, the longest one,
+    and digests of all runs and of the text without repeated words."""
+    found = collapse_repetitions(docs.select("doc_id", "text")).select("doc_id", "repetitions.*")
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(
+        r["length"].alias("length"), (-r["start"]).alias("before"), (-r["period"]).alias("shorter"))))
+    found = found.withColumn("_best", longest)
+    length, period = F.col("_best.length"), -F.col("_best.shorter")
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.select("doc_id", F.size("runs").cast("bigint").alias("n_runs"), (-F.col("_best.before")).alias("start"), length.alias("length"),
+                        period.alias("period"), F.floor(1000 * length / period).alias("exponent_milli"),
+                        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def resampled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Draws a tenth of the documents so that they resemble the benchmark's texts."""
+    return resampling.resample(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
