@@ -57,7 +57,8 @@ class StreamPaths:
 
 
 def _fleet_of(file: str) -> Fleet:
-    return next(f for f in FLEETS if file.rpartition("/")[2].startswith(f.table))
+    """The fleet whose table the file is, or is a part of."""
+    return max(FLEETS, key=lambda f: file.rfind(f"/{f.table}"))
 
 
 def take_landed_files(spark: SparkSession, d: str, paths: StreamPaths, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -82,9 +83,10 @@ def take_landed_files(spark: SparkSession, d: str, paths: StreamPaths, keep: Cal
             entries.append((batch_id, attempt, file, folder, error))
         spark.createDataFrame(entries, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{paths.output}/files")
 
+    # A landed table may be one file or a folder of part files.
     names = ",".join(f"{f.table}*.parquet" for f in FLEETS)
-    (spark.readStream.format("binaryFile").schema(FILE_SCHEMA).option("pathGlobFilter", f"{{{names}}}")
-     .option("maxFilesPerTrigger", FILES_PER_TRIGGER).load(d).select("path")
+    (spark.readStream.format("binaryFile").schema(FILE_SCHEMA).option("pathGlobFilter", "*.parquet")
+     .option("maxFilesPerTrigger", FILES_PER_TRIGGER).load(f"{d.rstrip('/')}/{{{names}}}").select("path")
      .writeStream.foreachBatch(take).option("checkpointLocation", paths.checkpoint)
      .trigger(availableNow=True).start().awaitTermination())
 

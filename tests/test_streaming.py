@@ -7,6 +7,7 @@ import datetime as dt
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from fleetcarbon.plans import jobs
 from fleetcarbon.sources.tables import LISTING_SCHEMA
 from fleetcarbon.streaming import pipelines
 
@@ -36,3 +37,14 @@ def test_every_readable_row_arrives_once(spark, tmp_path):
         assert sorted((r["passenger_count"], r["airport_fee"] or 0) for r in rows) == [(1, 0), (1, 1.25), (2, 0), (2, 0)]
     failed = pipelines.file_log(spark, paths).where("error is not null").collect()
     assert [r["file"].rpartition("/")[2] for r in failed] == ["yellow_trips_3.parquet"]
+
+
+def test_tables_of_part_files_arrive_like_single_files(spark, small_dir, tmp_path):
+    for name in ("yellow_trips", "green_trips", "trip_files"):
+        table = spark.read.parquet(f"{small_dir}/{name}.parquet")
+        table.repartition(3).write.parquet(str(tmp_path / f"{name}.parquet"))
+    paths = pipelines.StreamPaths(str(tmp_path / "checkpoint"), str(tmp_path / "output"))
+    for _ in range(2):  # also after a restart
+        rows = pipelines.raw_ingest(spark, str(tmp_path), paths)
+        loaded = jobs.append_batch(spark, small_dir).drop("load_seq")
+        assert rows.count() == loaded.count() and rows.exceptAll(loaded).isEmpty()
