@@ -13,8 +13,11 @@ and doubles going to integer columns are rounded half to even.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import urlsplit
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,6 +28,11 @@ from fleetcarbon.schema import (DROPOFF, FLEET_BY_NAME, FLEETS, KEPT_COLUMNS, PI
                                 target_names)
 
 
+# What Spark says of a file that is not there or no readable Parquet.
+UNREADABLE = ("PATH_NOT_FOUND", "FAILED_READ_FILE", "CANNOT_READ_FILE_FOOTER", "UNABLE_TO_INFER_SCHEMA", "is not a Parquet file")
+FOOTERS_AT_ONCE = 8
+
+
 def _has_column_flag(name: str) -> str:
     return f"has_{name.lower()}"
 
@@ -105,6 +113,40 @@ def conform_all(trips_by_fleet: dict[str, DataFrame], catalog: DataFrame,
     return out
 
 
+def _delivered_name(folder: str) -> Column:
+    """The listed name of the file in ``folder`` that a row is read from."""
+    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    below = F.substring_index(path, urlsplit(folder).path.rstrip("/") + "/", -1)
+    return F.regexp_extract(below, r"^.*?\.parquet", 0)
+
+
+def find_damaged(files: DataFrame, folder: str) -> set[str]:
+    """Names of those ``files`` (rows of the listing) that can't be read from
+    ``folder``, whatever the listing says: damaged, cut off or not there.
+
+    Tasks open all footers in one pass, which reads no column.  Only files that
+    seem to have no rows are then looked at one by one, to tell the empty ones.
+    """
+    spark, folder = files.sparkSession, folder.rstrip("/")
+    names = {r["file_name"] for r in files.select("file_name").distinct().collect()}
+    # No schema is asked for, so that a damaged file can't spoil the others.
+    rows = (spark.read.schema("source_file string").option("recursiveFileLookup", True).option("pathGlobFilter", "*.parquet")
+            .option("ignoreCorruptFiles", True).parquet(folder))
+    filled = {r["name"] for r in rows.select(_delivered_name(folder).alias("name")).distinct().collect()}
+
+    def opens(name: str) -> bool:
+        try:
+            return bool(spark.read.parquet(f"{folder}/{name}").columns)
+        except (PySparkException, Py4JJavaError) as failure:
+            if not any(sign in str(failure) for sign in UNREADABLE):
+                raise
+            return False
+
+    doubtful = sorted(names - filled)
+    with ThreadPoolExecutor(FOOTERS_AT_ONCE) as pool:
+        return {name for name, readable in zip(doubtful, pool.map(opens, doubtful)) if not readable}
+
+
 def conform_delivered(files: DataFrame, folder: str, keep: tuple[str, ...] = ("load_seq", "data_month")) -> DataFrame:
     """Conformed rows of the readable ones of ``files`` (rows of the listing),
     which lie in ``folder`` under their listed names.
@@ -117,12 +159,10 @@ def conform_delivered(files: DataFrame, folder: str, keep: tuple[str, ...] = ("l
     small = fits_broadcast(catalog)
     groups = (files.where("readable").groupBy("fleet", "column_names", "column_types")
               .agg(F.collect_set("file_name").alias("names")).collect())
-    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    below = F.substring_index(path, urlsplit(folder).path.rstrip("/") + "/", -1)
     rows = None
     for group in groups:
         trips = spark.read.parquet(*[f"{folder.rstrip('/')}/{name}" for name in group["names"]])
-        named = trips.withColumn("source_file", F.regexp_extract(below, r"^.*?\.parquet", 0))
+        named = trips.withColumn("source_file", _delivered_name(folder))
         part = conform_fleet(named, FLEET_BY_NAME[group["fleet"]], catalog, keep, small)
         rows = part if rows is None else rows.unionByName(part)
     return rows

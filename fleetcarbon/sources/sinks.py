@@ -7,7 +7,12 @@ partition overwrite, so partitions a batch does not write are untouched.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterable
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # Upper bound on rows per written file, so a hot partition (one month may
 # hold far more trips than another) is split into several files.
@@ -39,6 +44,40 @@ def read_path(spark: SparkSession, path: str, merge_schema: bool = False) -> Dat
     return spark.read.option("mergeSchema", str(merge_schema).lower()).parquet(path)
 
 
+def read_stored(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
+    """The table at ``path``, or no rows if none is stored there yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def replace_partitions(rows: DataFrame, path: str, partition_by: tuple[str, ...], changed: Iterable[tuple[str, ...]]) -> None:
+    """Make ``rows`` all there is of the partitions ``changed``; others stay.
+
+    Partition columns are strings without ``/`` or ``,``.  ``rows`` must not read
+    the table itself.  A changed partition that was stored and has no rows now is
+    overwritten with an empty file, since dynamic overwriting would leave it.
+    """
+    spark, written = rows.sparkSession, Observation()
+    filled = F.array_join(F.collect_set(F.concat_ws("/", *partition_by)), ",").alias("filled")
+    before = {tuple(r) for r in read_stored(spark, path, rows.schema).select(*partition_by).distinct().collect()}
+    overwrite_partitions(rows.observe(written, filled), path, partition_by)
+    emptied = before & set(changed) - {tuple(names.split("/")) for names in written.get["filled"].split(",")}
+    nothing = spark.createDataFrame([], rows.drop(*partition_by).schema).coalesce(1)
+    for values in sorted(emptied):
+        folder = "/".join(f"{column}={value}" for column, value in zip(partition_by, values))
+        write_table(nothing, f"{path}/{folder}", mode="overwrite")
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the calling job has written in the same run."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def publish_view(df: DataFrame, name: str) -> DataFrame:
     df.createOrReplaceTempView(name)
     return df

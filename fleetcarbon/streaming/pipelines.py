@@ -39,9 +39,6 @@ log = logging.getLogger("fleetcarbon")
 FILES_PER_TRIGGER = 16
 LOG_SCHEMA = "batch_id bigint, attempt string, file string, folder string, error string"
 FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-# What Spark says of a file that is no readable Parquet; any other failure
-# stops the stream, which then repeats the micro-batch.
-UNREADABLE = ("FAILED_READ_FILE", "CANNOT_READ_FILE_FOOTER", "UNABLE_TO_INFER_SCHEMA", "is not a Parquet file")
 
 
 @dataclass(frozen=True)
@@ -76,7 +73,7 @@ def take_landed_files(spark: SparkSession, d: str, paths: StreamPaths, keep: Cal
             try:
                 kept(spark.read.parquet(file), _fleet_of(file)).write.parquet(folder)
             except (PySparkException, Py4JJavaError) as failure:
-                if not any(sign in str(failure) for sign in UNREADABLE):
+                if not any(sign in str(failure) for sign in landing.UNREADABLE):
                     raise
                 folder, error = None, str(failure).splitlines()[0]
                 log.warning("skipped unreadable file %s: %s", file, error)
