@@ -95,7 +95,7 @@ def month_range_rows(spark: SparkSession, base_dir: str, first_month: str = "201
     """Conformed rows of the readable files for a range of months, labelled
     with ``source_month``; no replacement, so redeliveries appear each time."""
     catalog = month_range(catalog_of(spark, base_dir), first_month, last_month)
-    rows = landing.conform_all(trips_by_fleet(spark, base_dir), catalog, keep=("data_month",))
+    rows = landing.conform_all(trips_by_fleet(spark, base_dir), catalog, keep=("data_month",), some_files=True)
     return rows.select(*RAW_COLUMNS, F.col("data_month").alias("source_month"))
 
 

@@ -146,7 +146,7 @@ def overwrite_month_partitions(spark: SparkSession, d: str, cutoff: str = "2025-
     at = F.lit(cutoff).cast("timestamp_ntz")
     for batch in (catalog.where(F.col("delivered_at") < at), catalog.where(F.col("delivered_at") >= at)):
         winners = loading.latest_delivery_per_month(batch)
-        rows = landing.conform_all(trips, winners).select(*RAW_COLUMNS, F.col("data_month").alias("source_month"))
+        rows = landing.conform_all(trips, winners, some_files=True).select(*RAW_COLUMNS, F.col("data_month").alias("source_month"))
         sinks.overwrite_partitions(rows, table, PARTITIONS)
     return _read_raw(spark, table, ("source_month",))
 
@@ -203,7 +203,7 @@ def replace_month(spark: SparkSession, d: str, cutoff: str = "2025-01-01 00:00:0
     after = catalog.where(F.col("delivered_at") >= at)
     first = loading.survivors(landing.conform_all(trips, before), before)
     sinks.write_table(first.select(*RAW_COLUMNS, F.col("data_month").alias("source_month")), table, PARTITIONS)
-    _replace_months(spark, table, after, landing.conform_all(trips, after), f"{base}/staging")
+    _replace_months(spark, table, after, landing.conform_all(trips, after, some_files=True), f"{base}/staging")
     return _read_raw(spark, table)
 
 
@@ -235,7 +235,7 @@ def resume_load(spark: SparkSession, d: str, resume: dict[str, str] | None = Non
         for r in status.where(f"fleet = '{f.name}' AND status <> 'loaded'").collect():
             log.warning("%s %s: %s", r["fleet"], r["month"], r["status"])
     if chosen is not None:
-        _replace_months(spark, table, chosen, landing.conform_all(trips, chosen), f"{base}/staging")
+        _replace_months(spark, table, chosen, landing.conform_all(trips, chosen, some_files=True), f"{base}/staging")
     return _read_raw(spark, table)
 
 
@@ -427,7 +427,7 @@ def merge_monthly_totals(spark: SparkSession, d: str, cutoff: str = "2025-01-01
     stored_path = sinks.write_table(totals_of(base_loaded), f"{base}/monthly_totals_v1")
     stored = sinks.read_path(spark, stored_path)
 
-    batch_rows = landing.conform_all(trips, after)
+    batch_rows = landing.conform_all(trips, after, some_files=True)
     touched = (after.select(F.upper("fleet").alias("taxi_type"), F.col("data_month").cast("timestamp_ntz").alias("month"))
                .unionByName(batch_rows.select(F.upper("fleet").alias("taxi_type"),
                                               loading.pickup_month().cast("timestamp_ntz").alias("month")))

@@ -31,6 +31,7 @@ from fleetcarbon.schema import (DROPOFF, FLEET_BY_NAME, FLEETS, KEPT_COLUMNS, PI
 # What Spark says of a file that is not there or no readable Parquet.
 UNREADABLE = ("PATH_NOT_FOUND", "FAILED_READ_FILE", "CANNOT_READ_FILE_FOOTER", "UNABLE_TO_INFER_SCHEMA", "is not a Parquet file")
 FOOTERS_AT_ONCE = 8
+MAX_LISTED_NAMES = 1000
 
 
 def _has_column_flag(name: str) -> str:
@@ -63,6 +64,20 @@ def delivery_catalog(listing: DataFrame, readable_only: bool = True) -> DataFram
     )
 
 
+def only_files(trips: DataFrame, fleet: Fleet, catalog: DataFrame) -> DataFrame:
+    """The rows of a fleet's files in ``catalog``, which is one of few files.
+
+    The names become a literal filter, which reaches the Parquet scan: it skips
+    row groups that hold other files only.  A long list is given as a range of
+    names, for the match with the catalog to narrow down.
+    """
+    names = sorted(r["file_name"] for r in catalog.where(F.col("fleet") == fleet.name).select("file_name").collect())
+    if not names:
+        return trips.where(F.lit(False))
+    within = trips.where(F.col("source_file").between(names[0], names[-1]))
+    return within.where(F.col("source_file").isin(names)) if len(names) <= MAX_LISTED_NAMES else within
+
+
 def conform_fleet(trips: DataFrame, fleet: Fleet, catalog: DataFrame,
                   keep: tuple[str, ...] = ("load_seq", "data_month"), small: bool | None = None) -> DataFrame:
     """Conformed rows of one fleet's readable files.
@@ -102,9 +117,13 @@ def conform_fleet(trips: DataFrame, fleet: Fleet, catalog: DataFrame,
 
 
 def conform_all(trips_by_fleet: dict[str, DataFrame], catalog: DataFrame,
-                keep: tuple[str, ...] = ("load_seq", "data_month"), small: bool | None = None) -> DataFrame:
-    """Conformed rows of every fleet, as one bag (fleet order: yellow, green)."""
+                keep: tuple[str, ...] = ("load_seq", "data_month"), small: bool | None = None, some_files: bool = False) -> DataFrame:
+    """Conformed rows of every fleet, as one bag (fleet order: yellow, green).
+    ``some_files`` says that the catalog holds a part of the files only; the scan
+    then skips the others."""
     small = fits_broadcast(catalog) if small is None else small
+    if some_files and small:
+        trips_by_fleet = {name: only_files(trips, FLEET_BY_NAME[name], catalog) for name, trips in trips_by_fleet.items()}
     parts = [conform_fleet(trips_by_fleet[f.name], f, catalog, keep, small) for f in FLEETS
              if f.name in trips_by_fleet]
     out = parts[0]

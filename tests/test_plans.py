@@ -42,3 +42,17 @@ def test_reports_aggregate_before_the_shuffle(spark, small_dir):
 def test_largest_trip_does_not_rank_trip_rows(spark, small_dir):
     text = _formatted(Q.largest_trip(spark, small_dir))
     assert not re.search(r"windowspecdefinition\(taxi_type", text)
+
+
+def test_month_range_skips_other_files(spark, small_dir, tmp_path):
+    for name in ("yellow_trips", "green_trips", "trip_files"):
+        table = spark.read.parquet(f"{small_dir}/{name}.parquet")
+        if name != "trip_files":  # a table in file order, in many parts
+            table = table.repartitionByRange(20, "source_file")
+        table.write.parquet(str(tmp_path / f"{name}.parquet"))
+    rows = Q.month_range_scan(spark, str(tmp_path), "2018-01", "2018-12")
+    pushed = re.findall(r"PushedFilters: \[.*", _formatted(rows))
+    assert sum("In(source_file, [landing/201" in filters for filters in pushed) == 2
+    every = Q.month_range_scan(spark, small_dir)
+    year = every.where("source_month between '2018-01-01' and '2018-12-01'")
+    assert rows.count() == year.count() > 0 and rows.exceptAll(year).isEmpty()
