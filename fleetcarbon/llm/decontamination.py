@@ -36,6 +36,7 @@ from pyspark.sql import types as T
 
 from fleetcarbon.llm.mixing import word_count
 from fleetcarbon.llm.words import ngrams, text_blocks
+from fleetcarbon.session import checkpoint_root
 
 MIN_SCORE = 0.6
 MIN_OVERLAP = 0.6
@@ -98,36 +99,70 @@ def _stretch(length: int) -> int:
     return length + length // 4 + RUN_WORDS
 
 
-def _indexes(items: pa.Table) -> list[_Index]:
-    """One index for each class of lengths, which differ by a factor of 2 at
-    most, with the document frequencies of all items."""
-    n, parts = len(items), {}
-    for part in ("question", "answer"):
-        found = parts[part] = []
+def _words_of(items: pa.Table | pa.RecordBatch) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """The words of each item's question, and of each one's answer."""
+    parts = [], []
+    for part, found in zip(("question", "answer"), parts):
         for _, words, rows, size in _terms(items[part]):
             found += np.split(words, np.searchsorted(rows, np.arange(1, size)))
-    words = [np.concatenate(both) for both in zip(parts["question"], parts["answer"])]
+    return parts
+
+
+def _size_classes(lengths: np.ndarray) -> np.ndarray:
+    return np.frexp(np.maximum(lengths, SHORT_WORDS))[1]
+
+
+@dataclass
+class _Statistics:
+    """What the weight of a term depends on besides its item."""
+
+    items: int
+    mean_lengths: dict[int, float]  # by size class
+    frequencies: pa.Table  # the number of items that hold each term
+
+
+def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each item, with its size class and words, and one for each of
+    its different terms."""
+    for batch in batches:
+        words = [np.concatenate(both) for both in zip(*_words_of(batch))]
+        lengths = np.array([len(w) for w in words], np.int64)
+        yield pa.RecordBatch.from_pydict({
+            "pass": batch["pass"], "size_class": pa.array(_size_classes(lengths), pa.int32()), "words": lengths, "term": pa.nulls(len(words), pa.int64())})
+        terms = [np.unique(w).view(np.int64) for w in words]
+        numbers = np.repeat(batch["pass"].to_numpy(), [len(t) for t in terms])
+        nothing = np.zeros(0, np.int64)
+        yield pa.RecordBatch.from_pydict({
+            "pass": numbers, "size_class": pa.nulls(len(numbers), pa.int32()), "words": pa.nulls(len(numbers), pa.int64()), "term": np.concatenate([nothing, *terms])})
+
+
+def _indexes(items: pa.Table, known: _Statistics) -> list[_Index]:
+    """One index for each class of lengths, which differ by a factor of 2 at
+    most, with the word statistics of all items."""
+    n, (questions, answers) = len(items), _words_of(items)
+    words = [np.concatenate(both) for both in zip(questions, answers)]
     lengths = np.array([len(w) for w in words])
     item = np.repeat(np.arange(n), lengths)
     pairs, tf = np.unique(np.stack([np.concatenate(words), item.astype(np.uint64)]), axis=1, return_counts=True)
     item = pairs[1].astype(np.int64)
     terms, term = np.unique(pairs[0], return_inverse=True)
-    df = np.bincount(term)
-    idf = np.log1p((n - df + 0.5) / (df + 0.5))
-    runs = [(np.unique(_word_runs(q)), np.unique(_word_runs(a))) for q, a in zip(parts["question"], parts["answer"])]
-    size_class, found = np.frexp(np.maximum(lengths, SHORT_WORDS))[1], []
+    # The frequencies are of just these terms.
+    df = known.frequencies["items"].to_numpy()[np.argsort(known.frequencies["term"].to_numpy().view(np.uint64))]
+    idf = np.log1p((known.items - df + 0.5) / (df + 0.5))
+    runs = [(np.unique(_word_runs(q)), np.unique(_word_runs(a))) for q, a in zip(questions, answers)]
+    size_class, found = _size_classes(lengths), []
     for one in np.unique(size_class[lengths > 0]):
         members, own = np.flatnonzero(size_class == one), size_class[item] == one
-        known, place = np.unique(term[own], return_inverse=True)
-        found.append(_index(items["item"].combine_chunks().take(pa.array(members)), terms[known], place, np.searchsorted(members, item[own]),
-                            idf[term[own]], tf[own], lengths[members], [runs[i] for i in members]))
+        held, place = np.unique(term[own], return_inverse=True)
+        found.append(_index(items["item"].combine_chunks().take(pa.array(members)), terms[held], place, np.searchsorted(members, item[own]),
+                            idf[term[own]], tf[own], lengths[members], known.mean_lengths[int(one)], [runs[i] for i in members]))
     return found
 
 
 def _index(ids: pa.Array, terms: np.ndarray, term: np.ndarray, item: np.ndarray, idf: np.ndarray, tf: np.ndarray,
-           lengths: np.ndarray, runs: list[tuple[np.ndarray, np.ndarray]]) -> _Index:
+           lengths: np.ndarray, mean_length: float, runs: list[tuple[np.ndarray, np.ndarray]]) -> _Index:
     n = len(ids)
-    weight = idf * tf * (_K1 + 1) / (tf + _K1 * (1 - _B + _B * lengths[item] / lengths.mean()))
+    weight = idf * tf * (_K1 + 1) / (tf + _K1 * (1 - _B + _B * lengths[item] / mean_length))
     weight /= np.bincount(item, weight, minlength=n)[item]
     blocks = min(ITEM_BLOCKS, n)
     block_most = np.zeros((len(terms), blocks), np.float32)
@@ -219,8 +254,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str
     empty text, and an item without any word is never found.  An item without an
     answer has the answer overlap 1.  An item of one or two words is found only in
     a text of nothing else.  Documents without a text hold no leak.
-    Items too many for one pass over ``docs`` are taken in several, each an index
-    with its own word statistics.
+    Items too many for one pass over ``docs`` are taken in several.  The word
+    statistics are those of all items, so the result is the same.
     """
     item_type = items.schema[item].dataType
     schema = T.StructType([docs.schema[key], T.StructField(item, item_type), *[
@@ -229,11 +264,18 @@ def find_leaks(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str
     unspaced = F.regexp_count(F.concat("question", "answer"), F.lit(_UNSPACED.replace(r"\p{", r"\p{Is")))
     words = kept.agg(F.sum(word_count("question") + word_count("answer") + unspaced)).first()[0] or 0
     passes = -(-words // WORDS_PER_PASS)
+    kept = kept.withColumn("pass", F.pmod(F.xxhash64("item", "question", "answer"), F.lit(max(passes, 1))).cast("int"))
+    checkpoint_root(docs.sparkSession)
+    counted = kept.mapInArrow(_count_terms, "pass int, size_class int, words bigint, term bigint")
+    sizes = counted.where("term is null").groupBy("size_class").agg(F.count("*").alias("items"), F.avg("words").alias("mean")).collect()
+    terms = counted.where("term is not null").groupBy("term").agg(F.count("*").alias("items"), F.collect_set("pass").alias("passes")).checkpoint()
     context, leaks = docs.sparkSession.sparkContext, docs.sparkSession.createDataFrame([], schema)
     for number in range(passes):
-        own = kept.where(F.pmod(F.xxhash64("question", "answer"), F.lit(passes)) == number).toArrow()
+        own = kept.where(F.col("pass") == number).toArrow()
         if len(own):
-            index = context.broadcast(_indexes(own))
+            frequencies = terms.where(F.array_contains("passes", number)).select("term", "items").toArrow()
+            known = _Statistics(sum(r["items"] for r in sizes), {r["size_class"]: r["mean"] for r in sizes}, frequencies)
+            index = context.broadcast(_indexes(own, known))
             found = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).mapInArrow(_search(index, schema.names, min_score, min_overlap), schema)
             leaks = found if passes == 1 else leaks.unionAll(found)
     return leaks

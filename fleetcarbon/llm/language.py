@@ -31,6 +31,7 @@ MAX_TRAINING_TEXTS = 10_000
 MAX_LANGUAGES = 5_000
 
 _GRAM_BLOCK = 4096
+_PLACES = 1 << 20  # of texts, by hash
 _TEXTS_AT_ONCE = 512
 _FIXED_POINT = 1 << 20
 
@@ -109,17 +110,19 @@ def learn_profiles(labelled: DataFrame, text: str = "text", lang: str = "lang",
 
     Rows without a text or a language teach nothing.  Of a language with more
     than ``max_texts`` rows, a share chosen by a hash of the text is used, so
-    that about ``max_texts`` remain.  Partial profiles are summed as whole
+    that about ``max_texts`` remain.  The text with the smallest hash is always
+    used, so no language is lost if its rows repeat a few texts.  Partial profiles are summed as whole
     numbers: the result doesn't depend on how the rows are spread.
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where("text is not null and lang is not null")
-    sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect()}
+    place = F.pmod(F.xxhash64("text"), F.lit(_PLACES))
+    sizes = {r["lang"]: r for r in rows.groupBy("lang").agg(F.count("*").alias("rows"), F.min(place).alias("first")).limit(MAX_LANGUAGES + 1).collect()}
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"more than {MAX_LANGUAGES} languages in column {lang}")
     if not sizes:
         return pd.DataFrame({"lang": [], "profile": []})
-    shares = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, max_texts / n))])
-    sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < shares[F.col("lang")] * (1 << 20))
+    ends = {name: max(min(1.0, max_texts / r["rows"]) * _PLACES, r["first"] + 1.0) for name, r in sizes.items()}
+    sample = rows.where(place < F.create_map(*[F.lit(x) for pair in ends.items() for x in pair])[F.col("lang")])
 
     def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}

@@ -11,7 +11,7 @@ import random
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from fleetcarbon.llm import chat, decontamination, mixing, near_duplicates, revisits, sharding
+from fleetcarbon.llm import chat, decontamination, language, mixing, near_duplicates, revisits, sharding
 
 
 def words(seed, n):
@@ -195,3 +195,27 @@ def test_revisits_take_the_latest_earlier_response(spark):
     assert {k: (r["outcome"], r["refers_to"]) for k, r in found.items()} == {
         3: ("resolved", 1), 4: ("changed", None), 5: ("resolved", 1), 6: ("missing", None), 7: ("missing", None), 8: ("missing", None)}
     assert found[3]["headers"] == {"etag": 'W/"1"', "content-type": "text/html", "age": "9"}
+
+
+def test_leaks_are_the_same_in_any_number_of_passes(spark, monkeypatch):
+    rng = random.Random(4)
+    words = ["".join(rng.choices("abcdefghij", k=5)) for _ in range(300)]
+    items = [(i, " ".join(rng.choices(words, k=rng.randint(12, 60))), " ".join(rng.choices(words, k=3))) for i in range(40)]
+    items += [(90, *items[3][1:]), (91, *items[3][1:]), (92, None, "")]
+    docs = []
+    for i, question, answer in items[:40]:
+        held = f"{question} {answer}".split()
+        held = held[:len(held) * rng.randint(60, 100) // 100]  # partly copied
+        docs.append((i, " ".join([*rng.choices(words, k=50), *held, *rng.choices(words, k=50)])))
+    docs = spark.createDataFrame(docs, "doc_id bigint, text string")
+    table = spark.createDataFrame(items, "item_id bigint, question string, answer string")
+    one = {tuple(r) for r in decontamination.find_leaks(docs, table).collect()}
+    monkeypatch.setattr(decontamination, "WORDS_PER_PASS", 400)
+    several = {tuple(r) for r in decontamination.find_leaks(docs, table).collect()}
+    assert one == several and 20 < len(one) and {90, 91} <= {r[1] for r in one}
+
+
+def test_a_language_of_one_repeated_text_is_learned(spark):
+    rows = [("hello there, how are you", "en")] * 40 + [("guten tag, wie geht es", "de")] * 40 + [("bonjour, comment vas tu", "fr")] * 2
+    labelled = spark.createDataFrame(rows, "text string, lang string")
+    assert [*language.learn_profiles(labelled, max_texts=1)["lang"]] == ["de", "en", "fr"]
