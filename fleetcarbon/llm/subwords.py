@@ -4,8 +4,7 @@ Such a model merges neighbouring characters and pieces, the pair with the best
 score first, until no pair is a piece.  The same result is found here from left
 to right, without a queue of merges:
 
-* An Aho-Corasick pass over the reversed word finds the longest piece that
-  starts at each character.
+* An Aho-Corasick automaton finds the longest piece that starts at a character.
 * Pieces are laid one after another, the longest first.  Two neighbours are
   compatible if merging the characters of both gives exactly these two; a word
   whose neighbours are all compatible is encoded as merging would encode it.
@@ -39,6 +38,12 @@ CACHED_WORD_CHARS = 64
 
 _UNKNOWN = 0  # stands for a character that no piece contains
 
+# Ways to cut a text into words, the finest first.  Where a cut is made depends on
+# the two characters beside it only.
+_LETTERS = "A-Za-z\N{LATIN CAPITAL LETTER A WITH GRAVE}-\N{LATIN SMALL LETTER T WITH CURL}"
+_CUTS = [re.compile(pattern) for pattern in (
+    f"{SPACE}*(?:[{_LETTERS}]+|[^{SPACE}{_LETTERS}]+)|{SPACE}+", f"{SPACE}*[^{SPACE}]+|{SPACE}+", "(?s:.+)")]
+
 
 class _Remembered(dict):
     """Results of a function of one argument, forgotten when they are too many."""
@@ -73,18 +78,17 @@ class MergeEncoder:
         # A character may occur in pieces without being one.
         alone = sorted({c for piece in known for c in piece} - known.keys())
         self._texts = ["", *known, *alone]
-        number = {text: n for n, text in enumerate(self._texts)}
         self._ids = [(), *((i,) for i in known.values()), *map(self._bytes_of, alone)]
         self._sizes = [1, *map(len, self._texts[1:])]
+        self._longest_size = max(self._sizes)
+        number = {text: n for n, text in enumerate(self._texts) if text}
         self._shorter = [next((number[text[:n]] for n in range(len(text) - 1, 0, -1) if text[:n] in number), None) for text in self._texts]
-        self._endings = ahocorasick.Automaton()
+        self._automaton = ahocorasick.Automaton()
         for text, n in number.items():
-            if text:
-                self._endings.add_word(text[::-1], n)
-        self._endings.make_automaton()
-        # Words are encoded on their own if no piece goes on behind a blank.
-        joined = any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in known)
-        self._words = re.compile("(?s:.+)" if joined else f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+            self._automaton.add_word(text, n)
+        self._automaton.make_automaton()
+        # Parts that no piece reaches across are encoded on their own.
+        self._words = next(cut for cut in _CUTS if all(len(cut.findall(piece)) == 1 for piece in known))
         self._compatible = _Remembered(self._merge_to_themselves)
         self._encoded = _Remembered(self._encode_word, lambda word: len(word) <= CACHED_WORD_CHARS)
 
@@ -112,14 +116,15 @@ class MergeEncoder:
     def _encode_word(self, word: str) -> tuple[int, ...]:
         size, n_pieces = len(word), len(self._texts)
         sizes, shorter, compatible = self._sizes, self._shorter, self._compatible
-        longest = [_UNKNOWN] * (size + 1)
-        seen = -1
-        for end, piece in self._endings.iter(word[::-1]):
-            if end != seen:  # the longest of an end comes first
-                longest[size - 1 - end] = piece
-                seen = end
+
+        def longest_at(at: int) -> int | None:
+            for end, piece in matches(word[at:at + reach]):
+                return piece if end + 1 == sizes[piece] else _UNKNOWN
+            return _UNKNOWN if at < size else None
+
+        matches, reach = self._automaton.iter_long, self._longest_size
         failed, laid, at, last = bytearray(size // 8 + 1), [], 0, _UNKNOWN
-        piece = longest[0]
+        piece = longest_at(0)
         while at < size:
             if piece is None:  # nothing fits here: shorten the piece before
                 failed[at >> 3] |= 1 << (at & 7)
@@ -131,7 +136,7 @@ class MergeEncoder:
             end = at + sizes[piece]
             if compatible[last * n_pieces + piece] and not failed[end >> 3] >> (end & 7) & 1:
                 laid.append(piece)
-                at, last, piece = end, piece, longest[end]
+                at, last, piece = end, piece, longest_at(end)
             else:
                 piece = shorter[piece]
         if _UNKNOWN not in laid:
@@ -176,6 +181,6 @@ def decode_ids(docs: DataFrame, model: bytes, ids: str = "ids", into: str = "dec
     @F.arrow_udf("string")
     def decode(arrays: pa.Array) -> pa.Array:
         decoder = _encoder(model).processor
-        return pa.array([decoder.decode(a.as_py() or []) for a in arrays], pa.string())
+        return pa.array([decoder.decode(a.values.to_numpy().tolist()) if a.is_valid else "" for a in arrays], pa.string())
 
     return docs.withColumn(into, decode(ids))
