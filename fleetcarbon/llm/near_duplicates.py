@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetcarbon.llm.words import mix, ngrams, text_blocks
+from fleetcarbon.operators.joins import with_keys
 from fleetcarbon.session import checkpoint_root
 
 NGRAM_WORDS = 5
@@ -229,7 +230,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", n:
         "band", "value", "parts", F.pmod(F.xxhash64("key", F.lit(2)), F.col("parts")).cast("int").alias("part"), "key").checkpoint()
 
     wanted = classes.join(members.select("key").distinct(), "key", "left_semi")
-    sets = (texts.join(wanted.select("id").distinct(), "id", "left_semi")
+    sets = (with_keys(texts, wanted.select("id").distinct(), "id")
             .mapInArrow(collect_sets, "key binary, grams binary"))
     full = members.join(wanted.drop("size"), "key").join(sets, "key")
     packed = (full.groupBy("band", "value", "parts", "part").agg(F.collect_list(F.struct("id", "copies", "key", "grams", "bands")).alias("classes"))
