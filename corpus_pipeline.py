@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetcarbon.llm import decontamination, language, mixing, near_duplicates, sharding
-from fleetcarbon.operators.joins import bounded_broadcast
+from fleetcarbon.operators.joins import bounded_broadcast, without_keys
 from fleetcarbon.session import workspace
 from fleetcarbon.sources.tables import read_table
 
@@ -63,8 +63,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     linked = near_duplicates.near_duplicates(rows.select("row", "doc.text"), key="row").where("n_links > 0").select("row", "class_id")
     linked = linked.join(rows.select("row", "doc.doc_id"), "row").checkpoint()
     first = linked.groupBy("class_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first")).select("first.row")
-    repeated = linked.select("row").join(first, "row", "left_anti")
-    return rows.join(repeated, "row", "left_anti").select("doc.*")
+    repeated = linked.select("row").join(first, "row", "left_anti").checkpoint()
+    return without_keys(rows, repeated, "row").select("doc.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -72,7 +72,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     items = decontamination.split_items(read_table(spark, sf_dir, "benchmark"))
     rows = with_row_keys(spark, docs)
     leaks = decontamination.find_leaks(rows.select("row", "doc.text"), items, key="row")
-    return rows.join(leaks.select("row"), "row", "left_anti").select("doc.*")
+    return without_keys(rows, leaks.select("row").checkpoint(), "row").select("doc.*")
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
