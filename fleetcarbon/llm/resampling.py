@@ -129,7 +129,6 @@ def rank_highest(scored: DataFrame, key: str, percent: int) -> DataFrame:
     Rows are dealt out by ranges of the score and stored so.  Each range is
     numbered alone and starts where the ranges before it end.
     """
-    checkpoint_root(scored.sparkSession)
     order = [F.desc("score"), F.asc(key)]
     dealt = scored.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()).checkpoint()
     counts = dealt.groupBy("_range").agg(F.count_if("eligible").alias("_rows"))
@@ -152,9 +151,11 @@ def resample(docs: DataFrame, target: DataFrame, key: str = "doc_id", text: str
     have equal scores and take successive ranks; a null key is drawn like an empty
     one.  Other columns of ``docs`` are neither read nor returned.
     """
+    checkpoint_root(docs.sparkSession)
     docs = docs.select(F.col(key), F.col(text))
     gains = bucket_gains(bucket_counts(docs, text, longest, buckets), bucket_counts(target, target_text, longest, buckets))
     found = importance_weights(docs.withColumnRenamed(text, "_text"), gains, "_text", longest, "_found")
     scored = found.select(key, "_found.n_features", "_found.weight", (F.col("_found.weight") + gumbel_thousandths(F.col(key), seed)).alias("score"),
                           (F.col("_found.n_words") >= min_words).alias("eligible"))
-    return rank_highest(scored, key, percent).select(key, "n_features", "weight", "score", "rank")
+    # Dealing rows out by ranges reads them twice, so the texts are done with before.
+    return rank_highest(scored.checkpoint(), key, percent).select(key, "n_features", "weight", "score", "rank")
