@@ -19,9 +19,11 @@ from pyspark.sql import functions as F
 
 from fleetcarbon.llm.words import IS_SPACE, mix, ngrams, text_blocks
 from fleetcarbon.operators.joins import bounded_broadcast
+from fleetcarbon.session import checkpoint_root
 
 SYMBOLS = "#*$%&|<>"
 MAX_HOST_RATE = 0.6
+VERDICT_COLUMNS = ("host_rate", "worst_rule", "host_doubt", "host_rejected")
 
 _IS_SYMBOL = np.isin(np.arange(256), list(SYMBOLS.encode()))
 _MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines")
@@ -81,7 +83,7 @@ def quality_rules(doubt: Column | float = 0.0) -> dict[str, Column]:
     """Conditions on the measures of a text, by name, each true where it fails.
 
     ``doubt`` (0 to 1) moves every limit from the one that any text must keep to
-    the one for texts of a host without a good one.  A table whose cells are
+    the one for texts of a host that fails twice as often as all do.  A table whose cells are
     parted by ``|`` has about one symbol for two words and keeps both.
     """
     doubt = doubt if isinstance(doubt, Column) else F.lit(doubt)
@@ -101,34 +103,39 @@ def quality_rules(doubt: Column | float = 0.0) -> dict[str, Column]:
 
 def host_verdicts(judged: DataFrame, host: str, rules: dict[str, Column], max_rate: float = MAX_HOST_RATE) -> DataFrame:
     """One row per host: ``host``, ``n_docs``, ``host_rate`` (the largest of
-    its shrunk failure rates), ``worst_rule`` and ``host_rejected``.
+    its shrunk failure rates), ``worst_rule``, ``host_doubt`` and ``host_rejected``.
+
+    ``host_doubt`` (0 to 1) compares the host with all others: it is 0 if no rate
+    is above the mean of all rows, and 1 from twice that mean on.
 
     ``rules`` maps a name to a condition that is true where a row fails; null
     counts as passed.  Rows without a host belong to none.  The prior of a rule
     has the mean of all rows and the spread of the hosts' rates beyond what
     chance explains; equal hosts are drawn to that mean entirely.
     """
+    checkpoint_root(judged.sparkSession)
     totals = (judged.where(F.col(host).isNotNull()).groupBy(F.col(host).alias("host"))
-              .agg(F.count("*").alias("n_docs"), *[F.count_if(failed).alias(f"_f{i}") for i, failed in enumerate(rules.values())]))
-    rates = []
+              .agg(F.count("*").alias("n_docs"), *[F.count_if(failed).alias(f"_f{i}") for i, failed in enumerate(rules.values())])).checkpoint()
+    sums = [x for i in range(len(rules)) for x in (F.sum(f"_f{i}").alias(f"f{i}"), F.sum(F.col(f"_f{i}") ** 2 / F.col("n_docs")).alias(f"squares{i}"))]
+    over_all = totals.agg(F.sum("n_docs").alias("n"), F.count("*").alias("hosts"), *sums).first()
+    n, rates, excess = over_all["n"] or 1, [], F.lit(0.0)
     for i, name in enumerate(rules):
-        failed = F.col(f"_f{i}")
-        prior = totals.agg(F.sum("n_docs").alias("n"), F.sum(failed).alias("f"), F.count("*").alias("hosts"),
-                           F.sum(failed * failed / F.col("n_docs")).alias("squares")).first()
-        n, mean = prior["n"] or 1, (prior["f"] or 0) / (prior["n"] or 1)
+        failed, mean = F.col(f"_f{i}"), (over_all[f"f{i}"] or 0) / n
         noise = mean * (1 - mean)
-        between = ((prior["squares"] or 0) - n * mean * mean - (prior["hosts"] - 1) * noise) / n
+        between = ((over_all[f"squares{i}"] or 0) - n * mean * mean - (over_all["hosts"] - 1) * noise) / n
         strength = min(max(noise / between - 1, 1.0), float(n)) if between > 0 else float(n)
-        rates.append(F.struct(((failed + mean * strength) / (F.col("n_docs") + strength)).alias("rate"), F.lit(name).alias("rule")))
+        rate = (failed + mean * strength) / (F.col("n_docs") + strength)
+        rates.append(F.struct(rate.alias("rate"), F.lit(name).alias("rule")))
+        excess = F.greatest(excess, rate / mean - 1) if mean else excess
     worst = F.greatest(*rates) if len(rates) > 1 else rates[0]
     return (totals.withColumn("_worst", worst)
-            .select("host", "n_docs", F.col("_worst.rate").alias("host_rate"), F.col("_worst.rule").alias("worst_rule"),
+            .select("host", "n_docs", F.col("_worst.rate").alias("host_rate"), F.col("_worst.rule").alias("worst_rule"), F.least(excess, F.lit(1.0)).alias("host_doubt"),
                     (F.col("_worst.rate") > max_rate).alias("host_rejected")))
 
 
 def apply_host_verdicts(docs: DataFrame, verdicts: DataFrame, host: str) -> DataFrame:
-    """``docs`` with ``host_rate``, ``worst_rule`` and ``host_rejected`` of
-    their host; rows without a host are not rejected."""
-    own = verdicts.select(F.col("host").alias("_host"), "host_rate", "worst_rule", "host_rejected")
-    joined = docs.drop("host_rate", "worst_rule", "host_rejected").join(bounded_broadcast(own), F.col(host) == F.col("_host"), "left")
+    """``docs`` with ``host_rate``, ``worst_rule``, ``host_doubt`` and
+    ``host_rejected`` of their host; rows without a host are not rejected."""
+    own = verdicts.select(F.col("host").alias("_host"), *VERDICT_COLUMNS)
+    joined = docs.drop(*VERDICT_COLUMNS).join(bounded_broadcast(own), F.col(host) == F.col("_host"), "left")
     return joined.drop("_host").withColumn("host_rejected", F.coalesce("host_rejected", F.lit(False)))

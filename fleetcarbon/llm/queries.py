@@ -71,7 +71,7 @@ def chat_digests(turns: DataFrame) -> DataFrame:
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measures every document and keeps those within the limits, which are
-    tighter for a source most of whose documents fail.  ``base_failed`` tells
+    tighter for a source whose documents fail more often than all do.  ``base_failed`` tells
     the short and repetitive ones."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "source", "text")
     checkpoint_root(spark)
@@ -79,10 +79,9 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     rules = host_rules.quality_rules()
     verdicts = host_rules.host_verdicts(measured, "source", rules)
     judged = host_rules.apply_host_verdicts(measured, verdicts, "source")
-    # Only a host most of whose documents fail casts doubt on the others.
-    strict = host_rules.quality_rules(F.greatest(F.lit(0.0), 2 * F.col("host_rate") - 1))
+    strict = host_rules.quality_rules(F.coalesce("host_doubt", F.lit(0.0)))
     return (judged.withColumns({"base_failed": rules["short"] | rules["repetitive"], "kept": ~reduce(or_, strict.values())})
-            .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "host_rate"))
+            .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "host_rate", "host_doubt"))
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
