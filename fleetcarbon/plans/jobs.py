@@ -15,19 +15,22 @@ even when tasks are retried.
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fleetcarbon.operators import cleaning, facts, factors, loading, quality, reports
 from fleetcarbon.operators.joins import bounded_broadcast
-from fleetcarbon.schema import FLEETS, PICKUP, RAW_COLUMNS
+from fleetcarbon.schema import DROPOFF, FLEETS, KEPT_COLUMNS, PICKUP, RAW_COLUMNS
 from fleetcarbon.session import workspace
-from fleetcarbon.sources import landing, monthly_store, sinks, tables
+from fleetcarbon.sources import landing, sinks, tables
 
 log = logging.getLogger("fleetcarbon")
 
 PARTITIONS = ("fleet", "source_month")
+STORED_TRIPS = ", ".join([f"{PICKUP} timestamp_ntz", f"{DROPOFF} timestamp_ntz", *[f"{n} {t.simpleString()}" for n, t in KEPT_COLUMNS],
+                          "source_file string", "fleet string", "source_month string"])
 
 
 def _read_raw(spark: SparkSession, path: str, extra: tuple[str, ...] = ()) -> DataFrame:
@@ -92,26 +95,33 @@ def extend_raw_table(spark: SparkSession, listing: DataFrame, folder: str, table
 
     ``folder`` holds the files under their listed names; they may differ in
     columns and types, and those of other months are not opened.  Each file
-    replaces its month, in delivery order.  Only months (of source files) that
-    lose or gain trips are written.  Requested months without a readable file
-    are logged.
+    replaces its month, in delivery order.  The table is partitioned by fleet
+    and source month, and only months that lose or gain trips are written.
+    Requested months without a readable file are logged.  One run at a time may
+    write a table.
     """
     status = loading.month_status(spark, listing, first_month, last_month)
     for r in status.where("status <> 'loaded'").orderBy("fleet", "month").collect():
         log.warning("%s %s: %s (%d files)", r["fleet"], r["month"], r["status"], r["n_files"])
     files = loading.month_range(listing, first_month, last_month)
-    catalog, before = landing.delivery_catalog(files), F.lit(0).cast("bigint")
+    catalog = landing.delivery_catalog(files)
+    stored = sinks.read_stored(spark, table, STORED_TRIPS).withColumn("load_seq", F.lit(0).cast("bigint"))
     start, end = F.lit(f"{first_month}-01").cast("date"), F.lit(f"{last_month}-01").cast("date")
     dated = (F.col(PICKUP) >= start.cast("timestamp_ntz")) & (F.col(PICKUP) < F.add_months(end, 1).cast("timestamp_ntz"))
-    replaced = loading.survival_flag(monthly_store.read_months(spark, table).where(dated).withColumn("load_seq", before), catalog)
+    erased = loading.survival_flag(stored.where(dated), catalog).where(~F.col("kept"))
     # At most one per fleet and calendar month.
-    changed = {tuple(r) for r in replaced.where(~F.col("kept")).select("fleet", "source_month")
-               .union(catalog.select("fleet", "data_month")).distinct().collect()}
-    old = monthly_store.read_months(spark, table, changed).withColumn("load_seq", before)
-    new = landing.conform_delivered(files, folder).withColumnRenamed("data_month", "source_month")
-    rows = loading.survivors(old.unionByName(new), catalog)
-    monthly_store.replace_months(rows.select(*RAW_COLUMNS, "source_month"), table, changed)
-    return monthly_store.read_months(spark, table).select(*RAW_COLUMNS)
+    changed = {tuple(r) for r in erased.select(*PARTITIONS).union(
+        catalog.where("readable").select("fleet", F.col("data_month").cast("string"))).distinct().collect()}
+    rows = stored.where(sinks.within(PARTITIONS, changed))
+    new = landing.conform_delivered(files, folder)
+    if new is not None:
+        rows = rows.unionByName(new.withColumn("source_month", F.col("data_month").cast("string")).drop("data_month"))
+    # A table can't be overwritten while it is read.
+    staged = f"{table}-staged-{uuid.uuid4().hex}"
+    sinks.write_table(loading.survivors(rows, catalog).select(*RAW_COLUMNS, "source_month"), staged, PARTITIONS)
+    sinks.replace_partitions(sinks.read_stored(spark, staged, STORED_TRIPS), table, PARTITIONS, changed)
+    sinks.remove_folder(spark, staged)
+    return sinks.read_stored(spark, table, STORED_TRIPS).select(*RAW_COLUMNS)
 
 
 def append_batch(spark: SparkSession, d: str) -> DataFrame:

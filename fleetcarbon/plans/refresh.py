@@ -54,8 +54,7 @@ def _month(at: Column | str) -> Column:
 
 
 def _within(months: Months) -> Column:
-    """Rows of some partitions; Spark opens no others."""
-    return F.concat_ws("/", *PARTITIONS).isin(["/".join(m) for m in sorted(months)])
+    return sinks.within(PARTITIONS, months)
 
 
 def _months_of(rows: DataFrame) -> Months:

@@ -13,12 +13,14 @@ and doubles going to integer columns are rounded half to even.
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import urlsplit
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -139,6 +141,30 @@ def _delivered_name(folder: str) -> Column:
     return F.regexp_extract(below, r"^.*?\.parquet", 0)
 
 
+def _stored_schema(spark: SparkSession, path: str) -> T.StructType | str:
+    """The schema of a Parquet file, or why it can't be opened."""
+    try:
+        return spark.read.parquet(path).schema
+    except (PySparkException, Py4JJavaError) as failure:
+        if not any(sign in str(failure) for sign in UNREADABLE):
+            raise
+        return str(failure).splitlines()[0]
+
+
+def files_by_schema(spark: SparkSession, paths: list[str], fleet_of: Callable[[str], Fleet]
+                    ) -> tuple[dict[tuple[Fleet, T.StructType], list[str]], dict[str, str]]:
+    """The files at ``paths`` that can be read together, by fleet and schema, and
+    those that can't be opened, with the reason.  Meant for few files at a time."""
+    alike, unreadable = defaultdict(list), {}
+    with ThreadPoolExecutor(FOOTERS_AT_ONCE) as pool:
+        for path, schema in zip(paths, pool.map(lambda path: _stored_schema(spark, path), paths)):
+            if isinstance(schema, str):
+                unreadable[path] = schema
+            else:
+                alike[fleet_of(path), schema].append(path)
+    return dict(alike), unreadable
+
+
 def find_damaged(files: DataFrame, folder: str) -> set[str]:
     """Names of those ``files`` (rows of the listing) that can't be read from
     ``folder``, whatever the listing says: damaged, cut off or not there.
@@ -154,12 +180,8 @@ def find_damaged(files: DataFrame, folder: str) -> set[str]:
     filled = {r["name"] for r in rows.select(_delivered_name(folder).alias("name")).distinct().collect()}
 
     def opens(name: str) -> bool:
-        try:
-            return bool(spark.read.parquet(f"{folder}/{name}").columns)
-        except (PySparkException, Py4JJavaError) as failure:
-            if not any(sign in str(failure) for sign in UNREADABLE):
-                raise
-            return False
+        schema = _stored_schema(spark, f"{folder}/{name}")
+        return not isinstance(schema, str) and len(schema) > 0
 
     doubtful = sorted(names - filled)
     with ThreadPoolExecutor(FOOTERS_AT_ONCE) as pool:

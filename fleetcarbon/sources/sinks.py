@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -54,6 +54,11 @@ def read_stored(spark: SparkSession, path: str, schema: str | StructType) -> Dat
         return spark.createDataFrame([], schema)
 
 
+def within(partition_by: tuple[str, ...], values: Iterable[tuple[str, ...]]) -> Column:
+    """Rows of some partitions, whose columns are strings; Spark opens no others."""
+    return F.concat_ws("/", *partition_by).isin(["/".join(v) for v in sorted(values)])
+
+
 def replace_partitions(rows: DataFrame, path: str, partition_by: tuple[str, ...], changed: Iterable[tuple[str, ...]]) -> None:
     """Make ``rows`` all there is of the partitions ``changed``; others stay.
 

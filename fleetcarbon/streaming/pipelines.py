@@ -1,31 +1,26 @@
 """Streaming ingest, cleaning, monthly totals and rejection counts.
 
 The stream is the names of trip files as they land, a bounded number per
-micro-batch.  Each file is then read with its own schema and conformed against
-the delivery listing, so files that differ in columns and types need no common
-schema beforehand.  Rows of unlisted files never enter.  There is no month
-replacement here: a redelivered month appears once per delivery.
-
-What a job keeps of a file (its rows, or counts over them) is written to a new
-folder, and a log names the folders of each micro-batch once all are written.
-After a restart, a micro-batch that was cut off is done anew under new folders;
-readers take one complete attempt of each, so every file counts exactly once and
-nothing is deleted.  A file that can't be read is logged with its error, and
-taken in when it is delivered again under a new name.
-
-Totals are sums over the counts kept per file, so a row counts however late it
-arrives, and no state is held between micro-batches.
+micro-batch.  The files of a micro-batch are read together as far as their
+columns and types are the same, and conformed against the delivery listing, so
+they need no common schema beforehand.  Rows of unlisted files never enter.
+There is no month replacement here: a redelivered month appears once per
+delivery.
+
+What a micro-batch adds is a partition of the output table under its number.
+After a restart, Spark does a micro-batch that was cut off anew with the same
+files, and it overwrites its own partition, so every file counts exactly once.
+Running totals work alike: each micro-batch stores the totals of the one before
+plus its own, and the last partition is the result.  No lateness bound drops
+rows.
 """
 
 from __future__ import annotations
 
 import logging
-import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,13 +32,15 @@ from fleetcarbon.sources import landing, sinks, tables
 log = logging.getLogger("fleetcarbon")
 
 FILES_PER_TRIGGER = 16
-LOG_SCHEMA = "batch_id bigint, attempt string, file string, folder string, error string"
 FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+UNREADABLE_SCHEMA = "file string, error string, batch_id bigint"
+BATCH = ("batch_id",)
 
 
 @dataclass(frozen=True)
 class StreamPaths:
-    """Where a streaming job keeps its checkpoint and its output table."""
+    """Where a streaming job keeps its checkpoint and its output: the table
+    ``rows`` and the files left out, ``unreadable``."""
     checkpoint: str
     output: str
 
@@ -58,27 +55,45 @@ def _fleet_of(file: str) -> Fleet:
     return max(FLEETS, key=lambda f: file.rfind(f"/{f.table}"))
 
 
-def take_landed_files(spark: SparkSession, d: str, paths: StreamPaths, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def take_landed_files(spark: SparkSession, d: str, paths: StreamPaths, keep: Callable[[DataFrame], DataFrame],
+                      total: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Take in the files landed in ``d`` since the last run, and return what
-    ``keep`` makes of the conformed rows of every file so far."""
+    ``keep`` makes of the conformed rows of every file so far.
+
+    With ``total``, which sums up such rows under the same columns, only the
+    running totals are stored and returned.  A file that can't be opened is
+    logged and left out; it is taken in when delivered again under a new name.
+    """
     catalog = landing.delivery_catalog(tables.read_listing(spark, d))
 
     def kept(rows: DataFrame, fleet: Fleet) -> DataFrame:
         return keep(landing.conform_fleet(rows, fleet, catalog, keep=()))
 
+    first = FLEETS[0]
+    nothing = kept(spark.createDataFrame([], f"{first.pickup_col} timestamp_ntz, {first.dropoff_col} timestamp_ntz, source_file string"), first)
+    nothing = nothing.withColumn("batch_id", F.lit(0).cast("bigint"))
+
+    def stored() -> DataFrame:
+        return sinks.read_stored(spark, f"{paths.output}/rows", nothing.schema)
+
+    def last_totals(batches: DataFrame) -> DataFrame:
+        last = batches.agg(F.max("batch_id")).first()[0]
+        return batches.where(F.col("batch_id") == F.lit(last)).drop("batch_id")
+
     def take(batch: DataFrame, batch_id: int) -> None:
-        attempt, entries = uuid.uuid4().hex, []
-        for number, (file,) in enumerate(batch.collect()):  # FILES_PER_TRIGGER names at most
-            folder, error = f"{paths.output}/data/{attempt}/{number}", None
-            try:
-                kept(spark.read.parquet(file), _fleet_of(file)).write.parquet(folder)
-            except (PySparkException, Py4JJavaError) as failure:
-                if not any(sign in str(failure) for sign in landing.UNREADABLE):
-                    raise
-                folder, error = None, str(failure).splitlines()[0]
-                log.warning("skipped unreadable file %s: %s", file, error)
-            entries.append((batch_id, attempt, file, folder, error))
-        spark.createDataFrame(entries, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{paths.output}/files")
+        files = [r["path"] for r in batch.collect()]  # FILES_PER_TRIGGER names at most
+        alike, unreadable = landing.files_by_schema(spark, files, _fleet_of)
+        rows = nothing.drop("batch_id")
+        for (fleet, schema), names in alike.items():
+            rows = rows.unionByName(kept(spark.read.schema(schema).parquet(*names), fleet))
+        if total:
+            rows = total(rows.unionByName(last_totals(stored().where(F.col("batch_id") < batch_id))))
+        sinks.overwrite_partitions(rows.withColumn("batch_id", F.lit(batch_id)), f"{paths.output}/rows", BATCH)
+        for file, error in unreadable.items():
+            log.warning("skipped unreadable file %s: %s", file, error)
+        if unreadable:
+            entries = spark.createDataFrame([(*entry, batch_id) for entry in unreadable.items()], UNREADABLE_SCHEMA)
+            sinks.overwrite_partitions(entries.coalesce(1), f"{paths.output}/unreadable", BATCH)
 
     # A landed table may be one file or a folder of part files.
     names = ",".join(f"{f.table}*.parquet" for f in FLEETS)
@@ -86,24 +101,12 @@ def take_landed_files(spark: SparkSession, d: str, paths: StreamPaths, keep: Cal
      .option("maxFilesPerTrigger", FILES_PER_TRIGGER).load(f"{d.rstrip('/')}/{{{names}}}").select("path")
      .writeStream.foreachBatch(take).option("checkpointLocation", paths.checkpoint)
      .trigger(availableNow=True).start().awaitTermination())
-
-    first = FLEETS[0]
-    nothing = spark.createDataFrame([], f"{first.pickup_col} timestamp_ntz, {first.dropoff_col} timestamp_ntz, source_file string")
-    schema = kept(nothing, first).schema
-    folders = [r["folder"] for r in file_log(spark, paths).where("folder is not null").select("folder").collect()]
-    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+    return last_totals(stored()) if total else stored().drop("batch_id")
 
 
-def file_log(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    """One row per file taken in: ``batch_id``, ``attempt``, ``file``, the
-    ``folder`` of what was kept of it, or the ``error`` that made it unreadable."""
-    try:
-        entries = sinks.read_path(spark, f"{paths.output}/files")
-    except AnalysisException as missing:
-        if missing.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], LOG_SCHEMA)  # no file has landed yet
-    return entries.join(entries.groupBy("batch_id").agg(F.min("attempt").alias("attempt")), ["batch_id", "attempt"])
+def unreadable_files(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """The landed files that could not be opened, each with its ``error``."""
+    return sinks.read_stored(spark, f"{paths.output}/unreadable", UNREADABLE_SCHEMA)
 
 
 def report_unreadable(listing: DataFrame, path: str) -> None:
@@ -136,10 +139,13 @@ def clean_append(spark: SparkSession, d: str, paths: StreamPaths | None = None)
 def monthly_totals(spark: SparkSession, d: str, paths: StreamPaths | None = None) -> DataFrame:
     """Trips and CO2 per fleet and pickup month over the landed rows."""
     enriched = _enriched(spark, d)
-    per_file = take_landed_files(spark, d, paths or StreamPaths.fresh(spark, "streaming_monthly_totals"),
-                                 lambda rows: reports.monthly_counts_and_totals(enriched(rows)))
-    return per_file.groupBy("taxi_type", "month").agg(
-        F.sum("n_trips").alias("n_trips"), F.sum("total_co2_kg").alias("total_co2_kg"))
+
+    def total(counts: DataFrame) -> DataFrame:
+        return counts.groupBy("taxi_type", "month").agg(
+            F.sum("n_trips").alias("n_trips"), F.sum("total_co2_kg").alias("total_co2_kg"))
+
+    return take_landed_files(spark, d, paths or StreamPaths.fresh(spark, "streaming_monthly_totals"),
+                             lambda rows: reports.monthly_counts_and_totals(enriched(rows)), total)
 
 
 def funnel_from_counts(counts: DataFrame) -> DataFrame:
@@ -167,4 +173,8 @@ def rejection_funnel(spark: SparkSession, d: str, paths: StreamPaths | None = No
         return (rows.select("fleet", cleaning.first_failing_rule().alias("rule"))
                 .groupBy("fleet", "rule").agg(F.count(F.lit(1)).alias("n")))
 
-    return funnel_from_counts(take_landed_files(spark, d, paths or StreamPaths.fresh(spark, "streaming_rejection_funnel"), counts))
+    def total(counted: DataFrame) -> DataFrame:
+        return counted.groupBy("fleet", "rule").agg(F.sum("n").alias("n"))
+
+    return funnel_from_counts(take_landed_files(
+        spark, d, paths or StreamPaths.fresh(spark, "streaming_rejection_funnel"), counts, total))

@@ -8,7 +8,6 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from fleetcarbon.plans import jobs
-from fleetcarbon.sources import monthly_store
 from fleetcarbon.sources.tables import LISTING_SCHEMA
 
 
@@ -34,10 +33,16 @@ def test_a_second_load_extends_the_first(spark, tmp_path):
         rows = jobs.extend_raw_table(spark, listing, str(tmp_path), table, first, last).collect()
         return sorted((r["trip_distance"], r["passenger_count"], r["airport_fee"]) for r in rows)
 
+    def written() -> dict[str, set[str]]:
+        return {month.name: {part.name for part in month.glob("part-*")} for month in (tmp_path / "raw/fleet=yellow").iterdir()}
+
     assert load("2020-01", "2020-01") == [(1.0, 1, None), (2.0, 2, None)]
     # February removes the stray trip of January's file, so both months change.
     assert load("2020-02", "2020-03") == [(1.0, 1, None), (3.0, 1, 1.25), (4.0, 2, None), (5.0, None, None)]
     # Loaded again, what lies outside the file's own month is there twice.
+    before = written()
     again = load("2020-02", "2020-02")
     assert [distance for distance, _, _ in again] == [1.0, 3.0, 4.0, 4.0, 5.0, 5.0]
-    assert {m["source_month"].month: m["run"] for m in monthly_store.month_log(spark, table)} == {1: 2, 2: 3}
+    after = written()
+    assert {month for month in after if after[month] != before[month]} == {"source_month=2020-02-01"}
+    assert not list(tmp_path.glob("raw-staged*"))

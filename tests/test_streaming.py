@@ -6,8 +6,11 @@ import datetime as dt
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 
 from fleetcarbon.plans import jobs
+from fleetcarbon.sources import sinks
 from fleetcarbon.sources.tables import LISTING_SCHEMA
 from fleetcarbon.streaming import pipelines
 
@@ -35,7 +38,7 @@ def test_every_readable_row_arrives_once(spark, tmp_path):
     for _ in range(2):  # also after a restart
         rows = pipelines.raw_ingest(spark, str(landed), paths).collect()
         assert sorted((r["passenger_count"], r["airport_fee"] or 0) for r in rows) == [(1, 0), (1, 1.25), (2, 0), (2, 0)]
-    failed = pipelines.file_log(spark, paths).where("error is not null").collect()
+    failed = pipelines.unreadable_files(spark, paths).collect()
     assert [r["file"].rpartition("/")[2] for r in failed] == ["yellow_trips_3.parquet"]
 
 
@@ -48,3 +51,28 @@ def test_tables_of_part_files_arrive_like_single_files(spark, small_dir, tmp_pat
         rows = pipelines.raw_ingest(spark, str(tmp_path), paths)
         loaded = jobs.append_batch(spark, small_dir).drop("load_seq")
         assert rows.count() == loaded.count() and rows.exceptAll(loaded).isEmpty()
+
+
+def test_a_batch_cut_off_after_writing_counts_once(spark, small_dir, tmp_path, monkeypatch):
+    write, whole = sinks.overwrite_partitions, pipelines.monthly_totals(spark, small_dir)
+    for name in ("yellow_trips", "green_trips", "trip_files", "vehicle_emission_sheet"):
+        spark.read.parquet(f"{small_dir}/{name}.parquet").repartition(2).write.parquet(str(tmp_path / f"{name}.parquet"))
+    monkeypatch.setattr(pipelines, "FILES_PER_TRIGGER", 2)
+    paths = pipelines.StreamPaths(str(tmp_path / "checkpoint"), str(tmp_path / "output"))
+
+    def write_and_stop(rows, path, partition_by):
+        write(rows, path, partition_by)
+        if "batch_id=1" in {p.name for p in (tmp_path / "output/rows").iterdir()}:
+            raise RuntimeError("stopped")
+
+    monkeypatch.setattr(sinks, "overwrite_partitions", write_and_stop)
+    with pytest.raises(StreamingQueryException):
+        pipelines.monthly_totals(spark, str(tmp_path), paths)
+    monkeypatch.setattr(sinks, "overwrite_partitions", write)
+    for _ in range(2):
+        totals = {(r["taxi_type"], r["month"]): r for r in pipelines.monthly_totals(spark, str(tmp_path), paths).collect()}
+        expected = whole.collect()
+        assert len(totals) == len(expected) > 0
+        for r in expected:
+            found = totals[r["taxi_type"], r["month"]]
+            assert found["n_trips"] == r["n_trips"] and found["total_co2_kg"] == pytest.approx(r["total_co2_kg"])
