@@ -84,10 +84,8 @@ def read_back(formatted: Column, template: ChatTemplate | None = None) -> Column
     marker = r"<\|\w+\|>"
     if any(p not in (ROLE, TEXT) for p in template.turn[1::2]) or len(template.turn) != 5:
         raise ValueError("a turn can be read back if it is marker, role, marker, text, marker")
-    parts = F.split(formatted, marker)
-    at = [template.turn.index(ROLE), template.turn.index(TEXT)]
     # Splitting leaves an empty part before each turn's first marker.
-    turns = F.sequence(F.lit(0), ((F.size(parts) - 1) / 3).cast("int") - 1)
-    return F.transform(turns, lambda i: F.struct(*[
-        unescape(F.element_at(parts, (i * 3 + (1 if place == min(at) else 2) + 1).cast("int"))).alias(name)
-        for place, name in zip(at, ("role", "text"))]))
+    parts = F.split(formatted, marker)
+    first, second = F.filter(parts, lambda _, i: i % 3 == 1), F.filter(parts, lambda _, i: i % 3 == 2)
+    roles, texts = (first, second) if template.turn.index(ROLE) < template.turn.index(TEXT) else (second, first)
+    return F.zip_with(roles, texts, lambda role, text: F.struct(unescape(role).alias("role"), unescape(text).alias("text")))

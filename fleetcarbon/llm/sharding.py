@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 # Rows of a shard are numbered in cells of about this many rows.
 CELL_ROWS = 100_000
+FEWEST_JUMPS = 4
 _DRAWS = 1 << 52
 
 
@@ -21,7 +22,8 @@ def jump_shard(key: Column, shards: int) -> Column:
 
     From shard b the key jumps to floor((b + 1) / r), where r is drawn evenly
     from (0, 1] by a hash of the key and b.  A jump always goes up, so there are
-    fewer than ``shards`` of them, and about log(``shards``) on average.
+    fewer than ``shards`` of them, and about log(``shards``) on average.  They are
+    made in stretches of doubling length until the key has reached its shard.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
@@ -31,8 +33,12 @@ def jump_shard(key: Column, shards: int) -> Column:
         up = F.least(F.floor((at["next"] + 1) / draw), F.lit(shards).cast("bigint"))
         return F.when(at["next"] < shards, F.struct(at["next"].alias("last"), up.alias("next"))).otherwise(at)
 
+    def jumps(at: Column, most: Column) -> Column:
+        return F.aggregate(F.sequence(F.lit(1), F.when(at["next"] < shards, most).otherwise(F.lit(1))), at, jump)
+
     start = F.struct(F.lit(0).cast("bigint").alias("last"), F.lit(0).cast("bigint").alias("next"))
-    return F.aggregate(F.sequence(F.lit(1), F.lit(shards)), start, jump, lambda at: at["last"].cast("int"))
+    stretches = [FEWEST_JUMPS << i for i in range(shards.bit_length())]
+    return F.aggregate(F.array(*map(F.lit, stretches)), start, jumps, lambda at: at["last"].cast("int"))
 
 
 def number_rows(placed: DataFrame, key: str, order: tuple[str, ...] = (), shard: str = "shard") -> DataFrame:

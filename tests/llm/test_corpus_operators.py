@@ -6,12 +6,14 @@ All texts, conversations and archive records here are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import random
 
+import xxhash
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from fleetcarbon.llm import chat, decontamination, language, mixing, near_duplicates, revisits, sharding
+from fleetcarbon.llm import chat, decontamination, language, mixing, near_duplicates, queries, revisits, sharding
 
 
 def words(seed, n):
@@ -159,6 +161,20 @@ def test_one_more_shard_takes_its_share_only(spark):
     assert len(sizes) == 16 and max(sizes) < 1.2 * min(sizes)
 
 
+def test_keys_jump_as_in_a_plain_loop(spark):
+    def shard_of(key: int, shards: int) -> int:
+        at = last = 0
+        while at < shards:
+            last, mixed = at, xxhash.xxh64_intdigest(key.to_bytes(8, "little"), 42)
+            mixed = xxhash.xxh64_intdigest(at.to_bytes(8, "little"), mixed)
+            at = int((at + 1) / ((mixed % 2**52 + 1) / 2**52))
+        return last
+
+    for shards in (1, 3, 16, 5000):
+        placed = spark.range(500).select("id", sharding.jump_shard(F.col("id"), shards).alias("shard")).collect()
+        assert [r["shard"] for r in placed] == [shard_of(r["id"], shards) for r in placed]
+
+
 def test_slots_have_no_gaps(spark, monkeypatch):
     monkeypatch.setattr(sharding, "CELL_ROWS", 10)
     rows = spark.range(1000).select((F.col("id") % 300).alias("doc_id")).withColumn("shard", sharding.jump_shard(F.col("doc_id"), 4))
@@ -179,6 +195,21 @@ def test_chats_read_back_what_was_written(spark):
     assert [s["loss"] for s in back[1]["segments"]].count(True) == 4
 
 
+def test_chat_digests_equal_the_turns(spark):
+    # Made-up turns that hold control strings.
+    turns = [(c, i, "user" if i % 2 == 0 else "assistant", f"{i}<|text|> \\ <\\|{c}") for c in range(3) for i in range(c * 30 + 2)]
+    turns += [(0, 2, "user", None), (0, 3, "assistant", None)]
+    rows = {r["conv_id"]: r for r in queries.chat_digests(
+        spark.createDataFrame(turns, "conv_id int, turn int, role string, text string").repartition(5)).collect()}
+    sha = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    for conversation, row in rows.items():
+        told = [(role, text or "") for c, _, role, text in turns if c == conversation]
+        trained = "".join(text for role, text in told if role == "assistant")
+        assert row["n_turns"] == len(told) and row["turns_sha256"] == sha("".join(f"{role}\n{text}\n" for role, text in told))
+        assert row["loss_chars"] == len(trained) and row["loss_sha256"] == sha(trained)
+    assert len(rows) == 3
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     day = lambda d, h=0: dt.datetime(2024, 5, d, h)
     records = [
