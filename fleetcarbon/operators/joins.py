@@ -38,7 +38,7 @@ def bounded_broadcast(side: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Da
 FILTER_ROWS = 1 << 20
 
 
-def _suspected(rows: DataFrame, keys: DataFrame, key: str) -> tuple[DataFrame, Column]:
+def suspected_rows(rows: DataFrame, keys: DataFrame, key: str) -> tuple[DataFrame, Column]:
     """``rows`` with the bits that a Bloom filter of ``keys`` holds for them, and
     a condition that is true for all rows whose key is there, and for few others."""
     place = F.pmod(F.xxhash64(key), F.lit(FILTER_ROWS))
@@ -54,7 +54,7 @@ def with_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     For wide rows few of which match: a filter of fixed size goes to every task,
     and only rows that pass it are shuffled for the exact join.
     """
-    found, suspected = _suspected(rows, keys, key)
+    found, suspected = suspected_rows(rows, keys, key)
     return found.where(suspected).drop("_bits").join(keys, key, "left_semi")
 
 
@@ -62,6 +62,6 @@ def without_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     """The ``rows`` whose ``key`` is not among ``keys``; like :func:`with_keys`,
     only suspected rows are shuffled, and the others pass straight on.  ``rows``
     are read twice."""
-    found, suspected = _suspected(rows, keys, key)
+    found, suspected = suspected_rows(rows, keys, key)
     cleared, doubtful = found.where(~suspected).drop("_bits"), found.where(suspected).drop("_bits")
     return cleared.unionByName(doubtful.join(keys, key, "left_anti"))

@@ -20,7 +20,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from fleetcarbon.operators import cleaning, facts, factors, loading, quality, reports
+from fleetcarbon.operators import cleaning, dedup, facts, factors, loading, quality, reports
 from fleetcarbon.operators.joins import bounded_broadcast
 from fleetcarbon.schema import DROPOFF, FLEETS, KEPT_COLUMNS, PICKUP, RAW_COLUMNS
 from fleetcarbon.session import workspace
@@ -88,6 +88,21 @@ def load_raw_trips(spark: SparkSession, d: str,
     return out_df
 
 
+def tolerant_load(spark: SparkSession, d: str, first_month: str = "2015-01", last_month: str = "2024-12") -> DataFrame:
+    """Store the rows of every readable file for a range of months, and report
+    for each fleet and month whether it was loaded, missing or unreadable.
+
+    Rows are counted in the stored table by its partitions, from file footers.
+    Fails if months were requested and none can be loaded.
+    """
+    table = f"{workspace(spark, 'tolerant_load')}/raw_trips"
+    status = loading.month_status(spark, tables.read_listing(spark, d), first_month, last_month)
+    rows = loading.month_range_rows(spark, d, first_month, last_month)
+    stored = spark.read.schema(rows.schema).parquet(sinks.write_table(rows, table, PARTITIONS))
+    counts = stored.groupBy("fleet", F.col("source_month").alias("month")).agg(F.count("*").alias("n_rows"))
+    return status.join(bounded_broadcast(counts), ["fleet", "month"], "left").fillna(0, ["n_rows"])
+
+
 def extend_raw_table(spark: SparkSession, listing: DataFrame, folder: str, table: str,
                      first_month: str = "2015-01", last_month: str = "2024-12") -> DataFrame:
     """Load the files delivered for a range of months into ``table``, on top of
@@ -289,6 +304,13 @@ def clean_fleet_trips(spark: SparkSession, d: str) -> DataFrame:
     return clean
 
 
+def dedup_trips(spark: SparkSession, d: str) -> DataFrame:
+    """Store the loaded rows and return one row per distinct trip.  Later jobs
+    take repeated trips as they are unless they are given these rows."""
+    path = sinks.write_table(loading.loaded_rows(spark, d), f"{workspace(spark, 'dedup_trips')}/raw_trips")
+    return dedup.dedup_trips(sinks.read_path(spark, path))
+
+
 def quarantine_rejected_trips(spark: SparkSession, d: str) -> DataFrame:
     """Keep rejected trips: one pass writes every loaded row into a table
     partitioned by fleet and disposition ('kept' or the first failing
@@ -469,26 +491,26 @@ def _pickup_in_months(pairs) -> Column:
     return cond
 
 
+def store_by_schema(listing: DataFrame, trips: dict[str, DataFrame], table: str) -> DataFrame:
+    """Store each schema group's rows with only the columns its files have, in
+    month order, and return the table widened to all columns: older rows read
+    NULL for those added later.  A group's scan skips the files of the others."""
+    spark, catalog = listing.sparkSession, landing.delivery_catalog(listing)
+    for i, g in enumerate(landing.schema_groups(listing).orderBy("first_month").collect()):
+        alike = listing.where((F.col("fleet") == g["fleet"]) & (F.col("column_names") == F.array(*map(F.lit, g["column_names"])))
+                              & (F.col("column_types") == F.array(*map(F.lit, g["column_types"]))))
+        files = catalog.join(alike.select("file_name"), "file_name", "left_semi")
+        rows = landing.conform_all({g["fleet"]: trips[g["fleet"]]}, files, keep=(), some_files=True)
+        held = {name.lower() for name in g["column_names"]} | {"fleet", "source_file", PICKUP, DROPOFF}
+        sinks.write_table(rows.select(*[c for c in rows.columns if c.lower() in held]), f"{table}/schema_group={i}")
+    return sinks.read_path(spark, table, merge_schema=True).drop("schema_group")
+
+
 def evolve_schema(spark: SparkSession, d: str) -> DataFrame:
-    """Store each schema group's rows with only the columns its files have,
-    group by group in month order, read the table back with schema merging
-    (older rows read NULL for columns added later) and report per fleet and
-    target column when it appeared and how many readable files lack it."""
-    base = workspace(spark, "evolve_schema")
+    """Store the trips in a table that gains columns as the files do, and report
+    per fleet and target column when it appeared and how many readable files lack it."""
     listing = tables.read_listing(spark, d)
-    catalog = landing.delivery_catalog(listing)
-    trips = loading.trips_by_fleet(spark, d)
-    groups = landing.schema_groups(listing).orderBy("first_month").collect()
-    for i, g in enumerate(groups):
-        lower = {n.lower() for n in g["column_names"]}
-        files = catalog.join(listing.where((F.col("fleet") == g["fleet"])
-                                           & (F.col("column_names") == F.array(*[F.lit(n) for n in g["column_names"]]))
-                                           & (F.col("column_types") == F.array(*[F.lit(t) for t in g["column_types"]])))
-                             .select("file_name"), "file_name", "left_semi")
-        rows = landing.conform_all({g["fleet"]: trips[g["fleet"]]}, files, keep=())
-        present = [c for c in rows.columns if c.lower() in lower or c in ("fleet", "source_file", PICKUP, "dropoff_datetime")]
-        sinks.write_table(rows.select(*present), f"{base}/raw_trips/fleet_group={i}", mode="append")
-    widened = sinks.read_path(spark, f"{base}/raw_trips", merge_schema=True)
+    widened = store_by_schema(listing, loading.trips_by_fleet(spark, d), f"{workspace(spark, 'evolve_schema')}/raw_trips")
     missing = [c for c in RAW_COLUMNS if c not in widened.columns]
     if missing:
         log.warning("stored table lacks columns no file carries: %s", missing)

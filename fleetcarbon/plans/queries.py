@@ -113,11 +113,6 @@ def load_history(spark: SparkSession, d: str) -> DataFrame:
     return loading.load_history(loading.conformed_rows(spark, d, catalog), catalog)
 
 
-def tolerant_load(spark: SparkSession, d: str) -> DataFrame:
-    """Per requested fleet-month: loaded, missing or unreadable, with files and rows."""
-    return loading.load_status(spark, tables.read_listing(spark, d), loading.trips_by_fleet(spark, d))
-
-
 # ---------------------------------------------------------------- cleaning
 
 def _single_rule(name: str):
@@ -156,11 +151,6 @@ def quarantine_rows(spark: SparkSession, d: str) -> DataFrame:
     return cleaning.quarantine(loaded(spark, d))
 
 
-def dedup_trips(spark: SparkSession, d: str) -> DataFrame:
-    """One row per distinct trip."""
-    return dedup.dedup_trips(loaded(spark, d))
-
-
 def duplicate_summary(spark: SparkSession, d: str) -> DataFrame:
     """Per fleet, rows, distinct trips, repeated rows and repeated trips."""
     return dedup.duplicate_summary(loaded(spark, d))

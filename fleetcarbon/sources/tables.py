@@ -7,7 +7,7 @@ the rest at the scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from fleetcarbon.schema import Fleet
 
@@ -56,8 +56,24 @@ def read_factor_sheet(spark: SparkSession, base_dir: str) -> DataFrame:
     return sheet.select(*FACTOR_SHEET_COLUMNS)
 
 
+def _csv_reader(spark: SparkSession) -> DataFrameReader:
+    # Without pruning, every line's fields are counted, whatever columns are asked for.
+    return (spark.read.option("header", True).option("inferSchema", False).option("columnPruning", False)
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
+
+
 def read_factor_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A headered factor CSV file as text columns (no type inference, no trimming)."""
-    return (spark.read.option("header", True).option("inferSchema", False)
-            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-            .csv(path))
+    """A headered factor CSV file as text columns (no type inference, no trimming).
+
+    A line with more or fewer fields than the header fails the query;
+    :func:`malformed_lines` finds them all.
+    """
+    return _csv_reader(spark).option("mode", "FAILFAST").csv(path)
+
+
+def malformed_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of a headered CSV file that have more or fewer fields than its
+    header, whole as ``malformed_line``, and their fields as far as they go."""
+    header = ", ".join(f"`{name}` string" for name in _csv_reader(spark).csv(path).columns)
+    lines = _csv_reader(spark).schema(f"{header}, malformed_line string").option("columnNameOfCorruptRecord", "malformed_line").csv(path)
+    return lines.where("malformed_line is not null")

@@ -14,8 +14,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetcarbon.functions import columns as C
-from fleetcarbon.operators import cleaning, facts, factors, reports
-from fleetcarbon.schema import RAW_COLUMNS
+from fleetcarbon.operators import cleaning, dedup, facts, factors, joins, reports
+from fleetcarbon.schema import RAW_COLUMNS, TRIP_IDENTITY
 
 BASE = dict(fleet="yellow", pickup_datetime=dt.datetime(2024, 3, 4, 10, 0), dropoff_datetime=dt.datetime(2024, 3, 4, 10, 30),
             passenger_count=1, trip_distance=10.0)
@@ -174,3 +174,16 @@ def test_largest_trip_prefers_earliest_pickup(spark):
 
 def test_raw_columns_order():
     assert RAW_COLUMNS[0] == "fleet" and RAW_COLUMNS[-1] == "source_file" and len(RAW_COLUMNS) == 21
+
+
+def test_only_suspected_repeats_are_compared_in_full(spark, monkeypatch):
+    # Made-up trips: zeros of both signs, NaN, and NULLs in different places.
+    trips = [(0.0, 1, None), (-0.0, 1, None), (float("nan"), 1, None), (float("nan"), 1, None), (2.0, 1, None), (2.0, None, 1), (3.0, 1, 1)]
+    rows = spark.createDataFrame(trips, "trip_distance double, VendorID int, passenger_count int")
+    rows = rows.select(F.lit("yellow").alias("fleet"), F.lit("file").alias("source_file"), *[
+        F.col(c) if c in rows.columns else F.lit(None).cast("string").alias(c) for c in TRIP_IDENTITY])
+    for size in (1, 1 << 20):  # a filter that lets all pass, and one that lets few
+        monkeypatch.setattr(joins, "FILTER_ROWS", size)
+        distinct = [(r["trip_distance"], r["VendorID"], r["passenger_count"]) for r in dedup.dedup_trips(rows.repartition(3)).collect()]
+        assert sorted(map(str, distinct)) in [sorted(map(str, [zero, *trips[3:]])) for zero in trips[:2]]
+    assert dedup.dedup_trips(rows.limit(0)).isEmpty()

@@ -47,7 +47,6 @@ CASES = {
     "half_co2_routes": (Q.half_co2_routes, S.HALF_CO2_ROUTES_SQL),
     "fleet_audit": (Q.fleet_audit, S.FLEET_AUDIT_SQL),
     "weekday_label": (Q.weekday_label, S.WEEKDAY_LABEL_SQL),
-    "dedup_trips": (Q.dedup_trips, S.DEDUP_TRIPS_SQL),
     "duplicate_summary": (Q.duplicate_summary, S.DUPLICATE_SUMMARY_SQL),
     "row_counts": (Q.row_counts, S.ROW_COUNTS_SQL),
     "interval_math": (Q.interval_math, S.INTERVAL_MATH_SQL),
@@ -59,7 +58,6 @@ CASES = {
     "month_range_scan": (Q.month_range_scan, S.MONTH_RANGE_SCAN_SQL),
     "typed_casts": (Q.typed_casts, S.TYPED_CASTS_SQL),
     "zone_emissions": (Q.zone_emissions, S.ZONE_EMISSIONS_SQL),
-    "tolerant_load": (Q.tolerant_load, S.TOLERANT_LOAD_SQL),
     "load_history": (Q.load_history, S.LOAD_HISTORY_SQL),
     "schema_drift_report": (Q.schema_drift_report, S.SCHEMA_DRIFT_REPORT_SQL),
     "check_not_null": (Q.check_not_null, S.CHECK_NOT_NULL_SQL),

@@ -6,9 +6,12 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from fleetcarbon.operators import loading
 from fleetcarbon.plans import equivalent_sql as S
 from fleetcarbon.plans import jobs as J
 from fleetcarbon.plans import queries as Q
+from fleetcarbon.schema import RAW_COLUMNS
+from fleetcarbon.sources import tables
 from fleetcarbon.streaming import pipelines as P
 from tests.compare import assert_same_bag, duck, duck_rows, spark_rows
 
@@ -29,6 +32,8 @@ JOB_CASES = {
     "streaming_clean_append": (P.clean_append, S.STREAMING_CLEAN_APPEND_SQL),
     "streaming_monthly_totals": (P.monthly_totals, S.STREAMING_MONTHLY_TOTALS_SQL),
     "streaming_rejection_funnel": (P.rejection_funnel, S.STREAMING_REJECTION_FUNNEL_SQL),
+    "tolerant_load": (J.tolerant_load, S.TOLERANT_LOAD_SQL),
+    "dedup_trips": (J.dedup_trips, S.DEDUP_TRIPS_SQL),
     "evolve_schema": (J.evolve_schema, S.EVOLVE_SCHEMA_SQL),
     "data_quality_report": (J.data_quality_report, S.DATA_QUALITY_REPORT_SQL),
 }
@@ -221,3 +226,12 @@ def test_month_replacement_empties_a_partition_left_without_rows(spark, tmp_path
     J._replace_months(spark, table, batch_files, batch_rows, str(tmp_path / "staging"))
     left = sinks.read_path(spark, table).select(*RAW_COLUMNS).collect()
     assert [r["source_file"] for r in left] == ["april.parquet"]
+
+
+def test_rows_stored_before_a_column_was_added_read_null(spark, odd_dir, tmp_path):
+    trips, listing = loading.trips_by_fleet(spark, odd_dir), tables.read_listing(spark, odd_dir)
+    widened = J.store_by_schema(listing, trips, str(tmp_path / "raw"))
+    expected = loading.conformed_rows(spark, odd_dir).select(*RAW_COLUMNS)
+    assert set(widened.columns) == set(RAW_COLUMNS) and widened.where("airport_fee is null").count() > 0
+    widened = widened.select(*RAW_COLUMNS)
+    assert widened.count() == expected.count() and widened.exceptAll(expected).isEmpty()

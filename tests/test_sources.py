@@ -23,6 +23,15 @@ def test_factor_csv_round_trip_keeps_text_untouched(spark, tmp_path):
     assert all(isinstance(v, str) or v is None for r in rows for v in r)
 
 
+def test_lines_with_too_few_or_many_fields_are_reported(spark, tmp_path):
+    # A made-up sheet with two broken lines.
+    path = tmp_path / "factors.csv"
+    path.write_text("vehicle_type,co2_grams_per_mile,year\nyellow,380,2017\ngreen,350\nev,0,,2024\nnone,,\n")
+    assert sorted(r["malformed_line"] for r in tables.malformed_lines(spark, str(path)).collect()) == ["ev,0,,2024", "green,350"]
+    with pytest.raises(Exception, match="MALFORMED"):
+        tables.read_factor_csv(spark, str(path)).select("vehicle_type").collect()
+
+
 def _listing(spark, rows):
     return spark.createDataFrame(rows, "file_name string, fleet string, data_month date, delivered_at timestamp_ntz, "
                                        "size_bytes bigint, readable boolean, column_names array<string>, "
