@@ -259,12 +259,3 @@ def month_status(spark: SparkSession, listing: DataFrame, first_month: str = "20
               .when(F.col("n_files") > 0, F.lit("unreadable"))
               .otherwise(F.lit("missing")))
     return found.select("fleet", "month", status.alias("status"), F.coalesce("n_files", F.lit(0)).cast("bigint").alias("n_files"))
-
-
-def load_status(spark: SparkSession, listing: DataFrame, trips_by: dict[str, DataFrame],
-                first_month: str = "2015-01", last_month: str = "2024-12") -> DataFrame:
-    """:func:`month_status` with ``n_rows``, the rows of the readable files."""
-    status = month_status(spark, listing, first_month, last_month)
-    rows = late_rows(trips_by, landing.delivery_catalog(listing)).groupBy("fleet", F.col("data_month").alias("month")).agg(
-        F.sum("n_rows").alias("n_rows"))
-    return status.join(rows, ["fleet", "month"], "left").withColumn("n_rows", F.coalesce("n_rows", F.lit(0)).cast("bigint"))

@@ -32,6 +32,9 @@ PARTITIONS = ("fleet", "source_month")
 STORED_TRIPS = ", ".join([f"{PICKUP} timestamp_ntz", f"{DROPOFF} timestamp_ntz", *[f"{n} {t.simpleString()}" for n, t in KEPT_COLUMNS],
                           "source_file string", "fleet string", "source_month string"])
 
+TOTALS_BY = ("taxi_type", "month")
+STORED_TOTALS = "n_trips bigint, total_co2_kg double, taxi_type string, month string"
+
 
 def _read_raw(spark: SparkSession, path: str, extra: tuple[str, ...] = ()) -> DataFrame:
     return sinks.read_path(spark, path).select(*RAW_COLUMNS, *extra)
@@ -43,6 +46,12 @@ def _lookup(spark: SparkSession, d: str) -> DataFrame:
 
 # ---------------------------------------------------------------- loading
 
+def _report_months(status: DataFrame) -> None:
+    """Log the requested months that can't be loaded."""
+    for r in status.where("status <> 'loaded'").orderBy("fleet", "month").collect():
+        log.warning("%s %s: %s (%d files)", r["fleet"], r["month"], r["status"], r["n_files"])
+
+
 def load_emission_factors(spark: SparkSession, d: str) -> DataFrame:
     """Write the per-fleet factor lookup and test both columns for NULL."""
     base = workspace(spark, "load_emission_factors")
@@ -57,22 +66,19 @@ def load_emission_factors(spark: SparkSession, d: str) -> DataFrame:
 
 def load_raw_trips(spark: SparkSession, d: str,
                    first_month: str = "2015-01", last_month: str = "2024-12") -> DataFrame:
-    """Load every readable delivery into one raw table per fleet.
+    """Load the readable files delivered for a range of months into one raw
+    table per fleet.
 
-    Reports each requested month as loaded, missing or unreadable (and
-    fails when none loaded), replays month replacements in delivery order,
-    writes ``raw_<fleet>_all`` partitioned by source month and logs the raw
-    and lookup row counts.
+    Logs requested months that are missing or unreadable (and fails when none
+    can be loaded), replays month replacements in delivery order, writes
+    ``raw_<fleet>_all`` partitioned by source month and logs the raw and lookup
+    row counts.  Files of other months are neither read nor replace anything.
     """
     base = workspace(spark, "load_raw_trips")
     listing = tables.read_listing(spark, d)
-    trips = loading.trips_by_fleet(spark, d)
-    status = loading.load_status(spark, listing, trips, first_month, last_month)
-    status_path = sinks.write_table(status, f"{base}/load_status")
-    for r in sinks.read_path(spark, status_path).where("status <> 'loaded'").orderBy("fleet", "month").collect():
-        log.warning("%s %s: %s (%d files)", r["fleet"], r["month"], r["status"], r["n_files"])
-    catalog = landing.delivery_catalog(listing)
-    loaded = loading.survivors(landing.conform_all(trips, catalog), catalog)
+    _report_months(loading.month_status(spark, listing, first_month, last_month))
+    catalog = landing.delivery_catalog(loading.month_range(listing, first_month, last_month))
+    loaded = loading.survivors(landing.conform_all(loading.trips_by_fleet(spark, d), catalog, some_files=True), catalog)
     paths = {}
     for f in FLEETS:
         rows = loaded.where(F.col("fleet") == f.name).select(*RAW_COLUMNS, F.col("data_month").alias("source_month"))
@@ -115,9 +121,7 @@ def extend_raw_table(spark: SparkSession, listing: DataFrame, folder: str, table
     Requested months without a readable file are logged.  One run at a time may
     write a table.
     """
-    status = loading.month_status(spark, listing, first_month, last_month)
-    for r in status.where("status <> 'loaded'").orderBy("fleet", "month").collect():
-        log.warning("%s %s: %s (%d files)", r["fleet"], r["month"], r["status"], r["n_files"])
+    _report_months(loading.month_status(spark, listing, first_month, last_month))
     files = loading.month_range(listing, first_month, last_month)
     catalog = landing.delivery_catalog(files)
     stored = sinks.read_stored(spark, table, STORED_TRIPS).withColumn("load_seq", F.lit(0).cast("bigint"))
@@ -179,7 +183,8 @@ def overwrite_month_partitions(spark: SparkSession, d: str, cutoff: str = "2025-
 def _replace_months(spark: SparkSession, table: str, batch_files: DataFrame, batch_rows: DataFrame,
                     staging: str) -> None:
     """Apply batch files to a stored raw table as month replacements,
-    rewriting only the partitions they touch.
+    rewriting only the partitions they touch.  Batch files without rows, which
+    leave their month empty, are logged.
 
     Touched partitions are those holding rows the batch erases (pickup in a
     batch file's month) and those of the batch files' own months.  Batch
@@ -201,10 +206,14 @@ def _replace_months(spark: SparkSession, table: str, batch_files: DataFrame, bat
         one = (F.col("fleet") == F.lit(fleet)) & (F.col("source_month") == F.lit(month))
         in_touched = one if in_touched is None else in_touched | one
     old = stored.where(in_touched).withColumn("load_seq", F.lit(0).cast("bigint"))
-    new = batch_rows.select(*RAW_COLUMNS, F.col("data_month").alias("source_month"), "load_seq")
+    filled = Observation()
+    new = (batch_rows.observe(filled, F.array_join(F.collect_set("source_file"), "\n").alias("files"))
+           .select(*RAW_COLUMNS, F.col("data_month").alias("source_month"), "load_seq"))
     result = loading.survivors(old.select(*RAW_COLUMNS, "source_month", "load_seq").unionByName(new), batch_files)
     result = result.select(*RAW_COLUMNS, "source_month")
     sinks.write_table(result, staging, PARTITIONS)
+    for r in batch_files.where(~F.col("file_name").isin(filled.get["files"].split("\n"))).orderBy("fleet", "data_month").collect():
+        log.warning("%s %s: %s has no rows", r["fleet"], r["data_month"], r["file_name"])
     staged = spark.read.schema(result.schema).parquet(staging)
     sinks.overwrite_partitions(staged, table, PARTITIONS)
     # Dynamic overwrite leaves a partition alone when it gets no rows; a
@@ -255,10 +264,8 @@ def resume_load(spark: SparkSession, d: str, resume: dict[str, str] | None = Non
         start = F.to_date(F.lit(f"{resume[f.name]}-01"))
         part = catalog.where((F.col("fleet") == f.name) & (F.col("data_month") >= start))
         chosen = part if chosen is None else chosen.unionByName(part)
-        status = loading.load_status(spark, listing.where(F.col("fleet") == f.name),
-                                     {f.name: trips[f.name]}, resume[f.name], "2024-12")
-        for r in status.where(f"fleet = '{f.name}' AND status <> 'loaded'").collect():
-            log.warning("%s %s: %s", r["fleet"], r["month"], r["status"])
+        status = loading.month_status(spark, listing.where(F.col("fleet") == f.name), resume[f.name], "2024-12")
+        _report_months(status.where(F.col("fleet") == f.name))
     if chosen is not None:
         _replace_months(spark, table, chosen, landing.conform_all(trips, chosen, some_files=True), f"{base}/staging")
     return _read_raw(spark, table)
@@ -416,15 +423,13 @@ def materialize(spark: SparkSession, d: str, view: str = "fct_trips_enriched") -
     """Store a fresh fact table and publish it, and the query behind it, as
     views; the view name then refers to this table only.
 
-    Each run writes a new table under its own folder and repoints the view,
-    so an earlier table of the same name is replaced whole for every reader
-    of the view, and no stored file is deleted.
+    An earlier table of the same name is replaced whole, see
+    :func:`fleetcarbon.sources.sinks.replace_table`.
     """
     path = f"{workspace(spark, 'materialize')}/{view}"
     fact = facts.build_fact(cleaning.clean_trips(loading.loaded_rows(spark, d)), _lookup(spark, d))
     sinks.publish_view(fact, f"{view}_query")
-    sinks.write_table(fact, path)
-    return sinks.publish_view(sinks.read_path(spark, path), view)
+    return sinks.replace_table(fact, path, view)
 
 
 def data_quality_report(spark: SparkSession, d: str) -> DataFrame:
@@ -437,12 +442,11 @@ def data_quality_report(spark: SparkSession, d: str) -> DataFrame:
 def merge_monthly_totals(spark: SparkSession, d: str, cutoff: str = "2025-01-01 00:00:00") -> DataFrame:
     """Keep monthly fleet totals current after redeliveries.
 
-    Totals are first stored from the deliveries before ``cutoff``.  The
-    later deliveries are applied as month replacements; only the (fleet,
-    month) pairs they touch - their own months and the pickup months of
-    their rows - are recomputed from the updated trips, read with those
-    months as a broadcast filter.  The merge updates, inserts, and deletes
-    months left without trips.
+    Totals are first stored from the deliveries before ``cutoff``, partitioned
+    by fleet and month.  The later deliveries are applied as month replacements;
+    only the months they touch - their own and the pickup months of their rows -
+    are recomputed from the updated trips, and only their partitions are written.
+    Months left without trips lose their totals.
     """
     base = workspace(spark, "merge_monthly_totals")
     catalog = loading.catalog_of(spark, d)
@@ -453,30 +457,28 @@ def merge_monthly_totals(spark: SparkSession, d: str, cutoff: str = "2025-01-01
     after = catalog.where(F.col("delivered_at") >= at)
 
     def totals_of(loaded: DataFrame) -> DataFrame:
-        return reports.monthly_counts_and_totals(facts.build_fact(cleaning.clean_trips(loaded), lookup))
+        totals = reports.monthly_counts_and_totals(facts.build_fact(cleaning.clean_trips(loaded), lookup))
+        return totals.withColumn("month", F.date_format("month", "yyyy-MM"))
 
     base_loaded = loading.survivors(landing.conform_all(trips, before), before)
-    stored_path = sinks.write_table(totals_of(base_loaded), f"{base}/monthly_totals_v1")
-    stored = sinks.read_path(spark, stored_path)
+    # One row per fleet and month.
+    table = sinks.write_table(totals_of(base_loaded).coalesce(1), f"{base}/monthly_totals", TOTALS_BY)
 
     batch_rows = landing.conform_all(trips, after, some_files=True)
     touched = (after.select(F.upper("fleet").alias("taxi_type"), F.col("data_month").cast("timestamp_ntz").alias("month"))
                .unionByName(batch_rows.select(F.upper("fleet").alias("taxi_type"),
                                               loading.pickup_month().cast("timestamp_ntz").alias("month")))
                .where(facts.in_window("month")).distinct())
-    touched_path = sinks.write_table(touched, f"{base}/touched_months")
-    touched = sinks.read_path(spark, touched_path)
-
-    updated = loading.replay_after(base_loaded, batch_rows, after)
     # The touched (fleet, month) pairs are few - bounded by fleets times
     # calendar months - so they become pickup ranges that reach the Parquet
     # scan: only row groups of touched months are read again.
-    pairs = touched.select("taxi_type", "month").collect()
-    in_touched = updated.where(_pickup_in_months(pairs) if pairs else F.lit(False))
-    recomputed = totals_of(in_touched)
-    kept = stored.join(bounded_broadcast(touched), ["taxi_type", "month"], "left_anti")
-    merged = kept.unionByName(recomputed)
-    return sinks.read_path(spark, sinks.write_table(merged, f"{base}/monthly_totals_v2"))
+    pairs = [tuple(r) for r in touched.collect()]
+    if pairs:
+        in_touched = loading.replay_after(base_loaded, batch_rows, after).where(_pickup_in_months(pairs))
+        changed = [(taxi_type, f"{month:%Y-%m}") for taxi_type, month in pairs]
+        sinks.replace_partitions(totals_of(in_touched).coalesce(1), table, TOTALS_BY, changed)
+    return sinks.read_stored(spark, table, STORED_TOTALS).select(
+        "taxi_type", F.to_date("month", "yyyy-MM").cast("timestamp_ntz").alias("month"), "n_trips", "total_co2_kg")
 
 
 def _pickup_in_months(pairs) -> Column:

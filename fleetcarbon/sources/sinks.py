@@ -8,6 +8,7 @@ partition overwrite, so partitions a batch does not write are untouched.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from weakref import WeakKeyDictionary
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -86,3 +87,23 @@ def remove_folder(spark: SparkSession, path: str) -> None:
 def publish_view(df: DataFrame, name: str) -> DataFrame:
     df.createOrReplaceTempView(name)
     return df
+
+
+# The folder behind each view that replace_table has made, by session.
+_stored_views: WeakKeyDictionary[SparkSession, dict[str, str]] = WeakKeyDictionary()
+
+
+def replace_table(df: DataFrame, path: str, name: str) -> DataFrame:
+    """Store ``df`` in the new folder ``path`` and let the view ``name`` refer to it.
+
+    If this session has stored a table for that view before, its files are
+    removed once the new ones are complete, so that one copy is left.  ``df`` may
+    read the earlier table; results still to be computed from it can't be
+    afterwards.  Tables of other runs stay.
+    """
+    stored = publish_view(read_path(df.sparkSession, write_table(df, path)), name)
+    views = _stored_views.setdefault(df.sparkSession, {})
+    earlier, views[name] = views.get(name), path
+    if earlier:
+        remove_folder(df.sparkSession, earlier)
+    return stored

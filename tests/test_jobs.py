@@ -3,6 +3,10 @@ laws they promise (idempotence, kept plus quarantined equals loaded)."""
 
 from __future__ import annotations
 
+import logging
+import os
+from urllib.parse import urlsplit
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,7 +15,7 @@ from fleetcarbon.plans import equivalent_sql as S
 from fleetcarbon.plans import jobs as J
 from fleetcarbon.plans import queries as Q
 from fleetcarbon.schema import RAW_COLUMNS
-from fleetcarbon.sources import tables
+from fleetcarbon.sources import sinks, tables
 from fleetcarbon.streaming import pipelines as P
 from tests.compare import assert_same_bag, duck, duck_rows, spark_rows
 
@@ -54,9 +58,41 @@ def test_streams_resume_without_repeats(spark, small_dir):
 
 
 def test_materialize_twice_keeps_one_copy(spark, small_dir):
-    J.materialize(spark, small_dir)
-    J.materialize(spark, small_dir)
-    assert spark.table("fct_trips_enriched").count() == Q.enrich_trips(spark, small_dir).count()
+    first = J.materialize(spark, small_dir).inputFiles()
+    second = J.materialize(spark, small_dir)
+    assert spark.table("fct_trips_enriched").count() == second.count() == Q.enrich_trips(spark, small_dir).count()
+    stored = [urlsplit(file).path for file in (*first, *second.inputFiles())]
+    assert [os.path.exists(file) for file in stored] == [False] * len(first) + [True] * (len(stored) - len(first))
+
+
+def test_a_stored_table_can_be_replaced_by_one_made_from_it(spark, tmp_path):
+    sinks.replace_table(spark.range(3), str(tmp_path / "a"), "counted_up")
+    more = spark.table("counted_up").union(spark.range(3, 5))
+    assert sinks.replace_table(more, str(tmp_path / "b"), "counted_up").count() == 5
+    assert os.listdir(tmp_path) == ["b"]
+
+
+def test_loading_some_months_reads_and_replaces_only_these(spark, small_dir):
+    some = J.load_raw_trips(spark, small_dir, "2019-03", "2019-05")
+    catalog = loading.month_range(loading.catalog_of(spark, small_dir), "2019-03", "2019-05")
+    expected = loading.survivors(loading.conformed_rows(spark, small_dir, catalog), catalog).select(*RAW_COLUMNS)
+    names = {r["file_name"] for r in catalog.collect()}
+    assert {r["source_file"] for r in some.select("source_file").distinct().collect()} <= names
+    assert_same_bag(spark_rows(some), spark_rows(expected))
+    assert some.count() > 0
+
+
+def test_merging_totals_writes_only_touched_months(spark, small_dir):
+    files = J.merge_monthly_totals(spark, small_dir).inputFiles()
+    # Part files are named after the write that made them.
+    writes = {}
+    for file in files:
+        month, part = file.split("/")[-2:]
+        writes.setdefault(part.split("-", 2)[2].split(".")[0], set()).add(month)
+    late = loading.catalog_of(spark, small_dir).where("delivered_at >= '2025-01-01'")
+    redelivered = {f"month={r['data_month']:%Y-%m}" for r in late.collect()}
+    rewritten, kept = sorted(writes.values(), key=len)
+    assert redelivered <= rewritten and len(rewritten) < len(kept)
 
 
 def test_overwrite_month_partitions_is_idempotent(spark, small_dir):
@@ -146,11 +182,7 @@ def test_stream_ingests_files_as_they_land(spark, small_dir, tmp_path):
 
 
 def test_month_replacement_rewrites_only_touched_partitions(spark, small_dir, tmp_path):
-    import os
-
-    from fleetcarbon.operators import loading
-    from fleetcarbon.schema import RAW_COLUMNS
-    from fleetcarbon.sources import landing, sinks
+    from fleetcarbon.sources import landing
 
     catalog = loading.catalog_of(spark, small_dir)
     trips = loading.trips_by_fleet(spark, small_dir)
@@ -198,12 +230,9 @@ def test_monthly_totals_add_up_to_the_fact_total(spark, small_dir):
     assert abs(pivot - fact_total) <= 1e-9 * abs(fact_total)
 
 
-def test_month_replacement_empties_a_partition_left_without_rows(spark, tmp_path):
+def test_month_replacement_empties_a_partition_left_without_rows(spark, tmp_path, caplog):
     import datetime as dt
 
-    from fleetcarbon.schema import RAW_COLUMNS
-    from fleetcarbon.sources import sinks
-
     # Made-up rows: the 2023-05 partition holds one late trip dated June; a
     # later, empty delivery for June erases it and leaves May with no rows.
     cols = ", ".join(f"{c} {t}" for c, t in [
@@ -223,7 +252,9 @@ def test_month_replacement_empties_a_partition_left_without_rows(spark, tmp_path
     batch_files = spark.createDataFrame([("june.parquet", "yellow", dt.date(2023, 6, 1), 10)],
                                         "file_name string, fleet string, data_month date, load_seq bigint")
     batch_rows = spark.createDataFrame([], cols + ", data_month date, load_seq bigint")
-    J._replace_months(spark, table, batch_files, batch_rows, str(tmp_path / "staging"))
+    with caplog.at_level(logging.WARNING, "fleetcarbon"):
+        J._replace_months(spark, table, batch_files, batch_rows, str(tmp_path / "staging"))
+    assert caplog.messages == ["yellow 2023-06-01: june.parquet has no rows"]
     left = sinks.read_path(spark, table).select(*RAW_COLUMNS).collect()
     assert [r["source_file"] for r in left] == ["april.parquet"]
 

@@ -38,13 +38,12 @@ def _listing(spark, rows):
                                        "column_types array<string>")
 
 
-def test_load_status_fails_when_no_month_loads(spark, small_dir):
+def test_load_fails_when_no_month_can_be_loaded(spark):
     # A made-up listing whose only file is unreadable.
     listing = _listing(spark, [("landing/x/yellow_tripdata_2015-01.parquet", "yellow", dt.date(2015, 1, 1),
                                 dt.datetime(2015, 2, 1), 10, False, ["VendorID"], ["int64"])])
-    trips = loading.trips_by_fleet(spark, small_dir)
     with pytest.raises(loading.NoMonthLoaded):
-        loading.load_status(spark, listing, trips, "2015-01", "2015-03")
+        loading.month_status(spark, listing, "2015-01", "2015-03")
 
 
 def test_schema_drift_lists_missing_extra_and_case(spark):
