@@ -5,9 +5,10 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from fleetcarbon.operators import loading
-from fleetcarbon.sources import landing, tables
+from fleetcarbon.sources import landing, sinks, tables
 
 
 def test_factor_csv_round_trip_keeps_text_untouched(spark, tmp_path):
@@ -59,3 +60,13 @@ def test_schema_drift_lists_missing_extra_and_case(spark):
     assert r["missing_columns"] == ["congestion_surcharge"]
     assert r["extra_columns"] == ["zone_toll_fee"]
     assert r["case_mismatch"] == ["Airport_fee"]
+
+
+def test_a_partitioned_write_brings_the_rows_of_a_partition_together(spark, tmp_path):
+    # Each of four tasks holds rows of every month.
+    rows = spark.range(0, 1200, 1, 4).withColumn("month", F.concat(F.lit("2020-0"), F.col("id") % 3 + 1))
+    stored = sinks.read_path(spark, sinks.write_table(rows, str(tmp_path / "table"), ("month",)))
+    assert len(stored.inputFiles()) == 3
+    assert sorted(r["id"] for r in stored.collect()) == list(range(1200))
+    sinks.replace_partitions(rows, str(tmp_path / "table"), ("month",), [])
+    assert len(sinks.read_path(spark, str(tmp_path / "table")).inputFiles()) == 3
