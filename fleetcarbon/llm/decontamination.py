@@ -48,6 +48,7 @@ ITEM_BLOCKS = 64
 SHORT_WORDS = 31
 
 _K1, _B = 1.2, 0.75
+_TEXTS_AT_ONCE = 512  # are copied without their punctuation
 _SEPARATOR = np.array([c < 128 and not chr(c).isalnum() for c in range(256)])
 _INVISIBLE = r"[\x{AD}\x{200C}-\x{200F}\x{2060}\x{FEFF}]"
 _WIDE_SEPARATOR = r"[^\x00-\x7F\pL\pM\pN]+"
@@ -57,12 +58,13 @@ _UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Bopomofo}\p{Thai}\p{Lao}\p{Khm
 def _terms(texts: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, np.ndarray, np.ndarray, int]]:
     """First row, word hashes, the text of each and the number of texts, for
     some successive texts at a time."""
-    texts = pc.utf8_lower(texts)
-    for pattern, blank in ((_INVISIBLE, ""), (_WIDE_SEPARATOR, " "), (_UNSPACED, r" \1 ")):
-        texts = pc.replace_substring_regex(texts, pattern, blank)
-    for block in text_blocks(texts):
-        starts, ends = block.words(_SEPARATOR)
-        yield block.first_row, block.span_hashes(starts, ends), block.row_of(starts), len(block)
+    for first in range(0, len(texts), _TEXTS_AT_ONCE):
+        part = pc.utf8_lower(texts.slice(first, _TEXTS_AT_ONCE))
+        for pattern, blank in ((_INVISIBLE, ""), (_WIDE_SEPARATOR, " "), (_UNSPACED, r" \1 ")):
+            part = pc.replace_substring_regex(part, pattern, blank)
+        for block in text_blocks(part):
+            starts, ends = block.words(_SEPARATOR)
+            yield first + block.first_row, block.span_hashes(starts, ends), block.row_of(starts), len(block)
 
 
 def split_items(items: DataFrame, text: str = "text") -> DataFrame:

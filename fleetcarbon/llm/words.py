@@ -17,8 +17,8 @@ import pyarrow.compute as pc
 
 SPACE_BYTES = b" \t\n\v\f\r"
 # Texts are taken in blocks of about this many bytes, which bounds the memory
-# of a task; a longer text is a block of its own.
-BLOCK_BYTES = 1 << 20
+# of a task to some dozens of times as much; a longer text is a block of its own.
+BLOCK_BYTES = 1 << 18
 
 IS_SPACE = np.isin(np.arange(256), list(SPACE_BYTES))
 _BYTE_CODES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
