@@ -39,6 +39,17 @@ def test_pieces_equal_the_library(model):
         assert encoder.encode(text).tolist() == library.encode(text), repr(text)
 
 
+def test_texts_encoded_together_equal_the_library(model, monkeypatch):
+    # So little is remembered that words are forgotten and met again.
+    monkeypatch.setattr(subwords, "CHARS_AT_ONCE", 100)
+    monkeypatch.setattr(subwords, "CACHED_RESULTS", 16)
+    rng = random.Random(12)
+    texts = ["".join(rng.choices(["th", "tion", "er", "é", "漢", "\U0001F600", "\x00", " ", "  ", ".", "7"], k=rng.randint(0, 40))) for _ in range(500)]
+    texts += [t or "" for t in ODD_TEXTS]
+    encoded = subwords.MergeEncoder(model).encode_all(texts)
+    assert [ids.tolist() for ids in encoded] == SentencePieceProcessor(model_proto=model).encode(texts)
+
+
 def test_encoding_round_trip_in_spark(spark, model):
     docs = spark.createDataFrame([(i, t, "kept") for i, t in enumerate(ODD_TEXTS)], "doc_id bigint, text string, ids string").repartition(3)
     rows = subwords.decode_ids(subwords.encode_texts(docs, model), model).collect()
