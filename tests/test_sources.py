@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from fleetcarbon.operators import loading
@@ -70,3 +71,15 @@ def test_a_partitioned_write_brings_the_rows_of_a_partition_together(spark, tmp_
     assert sorted(r["id"] for r in stored.collect()) == list(range(1200))
     sinks.replace_partitions(rows, str(tmp_path / "table"), ("month",), [])
     assert len(sinks.read_path(spark, str(tmp_path / "table")).inputFiles()) == 3
+
+
+def test_a_partitioned_write_keeps_files_open_instead_of_sorting(spark, tmp_path, monkeypatch):
+    setting, seen, write = "spark.sql.maxConcurrentOutputFileWriters", [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda writer, path: seen.append(spark.conf.get(setting)) or write(writer, path))
+    monkeypatch.setattr(sinks, "OPEN_FILES", 2)  # fewer than there are months
+    before = spark.conf.get(setting)
+    rows = spark.range(700).withColumn("month", F.concat(F.lit("2020-0"), F.col("id") % 7 + 1))
+    table = sinks.write_table(rows, str(tmp_path / "table"), ("month",))
+    sinks.overwrite_partitions(rows.where("month > '2020-03'"), table, ("month",))
+    assert seen == ["2", "2"] and spark.conf.get(setting) == before
+    assert sorted(map(tuple, sinks.read_stored(spark, table, rows.schema).collect())) == sorted(map(tuple, rows.collect()))
