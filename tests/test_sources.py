@@ -83,3 +83,12 @@ def test_a_partitioned_write_keeps_files_open_instead_of_sorting(spark, tmp_path
     sinks.overwrite_partitions(rows.where("month > '2020-03'"), table, ("month",))
     assert seen == ["2", "2"] and spark.conf.get(setting) == before
     assert sorted(map(tuple, sinks.read_stored(spark, table, rows.schema).collect())) == sorted(map(tuple, rows.collect()))
+
+
+def test_partitions_are_replaced_without_moving_stored_rows(spark, tmp_path):
+    rows = spark.range(0, 1200, 1, 4).withColumn("month", F.concat(F.lit("2020-0"), F.col("id") % 3 + 1))
+    table = sinks.write_table(rows, str(tmp_path / "table"), ("month",))
+    sinks.replace_partitions(rows.where("month > '2020-01'"), table, ("month",), [("2020-01",), ("2020-02",)], gather=False)
+    stored = sinks.read_stored(spark, table, rows.schema)
+    assert len(stored.where("month = '2020-02'").inputFiles()) >= 4  # one from each task
+    assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, rows.where("month > '2020-01'").collect()))
